@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewarden.functions.text import value_as_text
-from tidewarden.spec import AuditNames, ColumnMapping, Run
+from tidewarden.spec import AuditNames, Codes, ColumnMapping, LoadFailed, Run
 
 FULL, INSERT_ONLY, UPDATE_ONLY = "full", "insert_only", "update_only"
 ACTION = "_action"
@@ -56,6 +56,20 @@ def _feed_side(kept: DataFrame, present: DataFrame | None, key: list[str], mappi
             .withColumn("_present", F.lit(True)))
 
 
+def check_mapping(mappings: list[ColumnMapping], key: list[str], required: list[str]) -> None:
+    """Reject a mapping that leaves a key (1017) or a required column (1016) unmapped.
+
+    Runs on the declarations alone, before any data is read.
+    """
+    mapped = {m.name.lower() for m in mappings if m.source}
+    for k in key:
+        if k.lower() not in mapped:
+            raise LoadFailed(Codes.KEY_NOT_MAPPED, f"key column {k} is not mapped")
+    missing = [c for c in required if c.lower() not in mapped]
+    if missing:
+        raise LoadFailed(Codes.REQUIRED_NOT_MAPPED, "required columns not mapped: " + ", ".join(missing), missing)
+
+
 def merge(stored: DataFrame, kept: DataFrame, key: list[str], mappings: list[ColumnMapping], run: Run,
           mode: str = FULL, present: DataFrame | None = None, audit: AuditNames = AuditNames()) -> MergeResult:
     """Merge ``kept`` feed rows into ``stored`` master rows.

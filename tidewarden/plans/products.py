@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tidewarden.functions.parse import clean_text, parse_bigint, parse_date, parse_decimal, parse_double, \
     parse_int32, parse_timestamp
 from tidewarden.operators import quality as Q
-from tidewarden.operators.merge import FULL, INSERT_ONLY, UPDATE_ONLY, MergeResult, merge, outcome_counts
+from tidewarden.operators.merge import FULL, check_mapping, INSERT_ONLY, UPDATE_ONLY, MergeResult, merge, outcome_counts
 from tidewarden.plans.common import read_landed
 from tidewarden.session import new_work_dir
 from tidewarden.sources.text import FixedField, FixedLayout, cut_fixed_width, file_date_from_name
@@ -319,3 +319,28 @@ def new_rows_limit(spark: SparkSession, data_dir: str, max_rows: int = 2000, max
                       F.when(new_rows > max_rows, F.lit(Codes.MAX_NEW_ROWS))
                       .when(new_rows.cast("decimal(38,0)") > F.col("active_rows").cast("decimal(38,0)") * frac,
                             F.lit(Codes.MAX_NEW_FRACTION)).alias("error_code"))
+
+
+# Columns a snapshot load must map: the key and every column the master
+# declares NOT NULL without a default.
+REQUIRED_COLUMNS = ["product_code", "product_name", "category", "unit_price", "launch_ts"]
+
+
+def unmapped_required(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A load whose mapping leaves ``category`` unmapped is rejected (1016) before reading data.
+
+    The master is left exactly as stored; the rejection is recorded in the load log.
+    """
+    mappings = [m for m in default_mappings() if m.name != "category"]
+    stored = master(spark, data_dir)
+    root = new_work_dir(spark, "product_unmapped")
+    try:
+        check_mapping(mappings, KEY, REQUIRED_COLUMNS)
+        checked = checked_feed(spark, data_dir, date(2024, 1, 1))
+        stored = snapshot_merge(stored, checked, load_run(date(2024, 1, 1)), FULL, mappings).table()
+        outcome = ("applied", None, "")
+    except LoadFailed as e:
+        outcome = ("rejected", e.code, str(e))
+    spark.createDataFrame([outcome], "outcome string, error_code int, message string").write.mode("append").parquet(
+        os.path.join(root, "load_log"))
+    return stored.select(*MASTER_COLUMNS)

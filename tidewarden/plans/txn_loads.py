@@ -21,6 +21,7 @@ from tidewarden.plans import txn as T
 from tidewarden.plans.common import read_landed
 from tidewarden.session import new_work_dir
 from tidewarden.sinks.catalog import register_table
+from tidewarden.sinks.files import store_table
 from tidewarden.spec import Codes, Severity
 
 TABLE_SCHEMA = "periodo string, empresa string, app string, producto string, cantidad int, precio int, idtx string"
@@ -215,3 +216,65 @@ def load_month(spark: SparkSession, data_dir: str, month: str, table: str) -> No
     loads = check_daily_loads(rows.drop("file_name"), scope="load_month")
     kept = loads.kept.select("load_month", *T.FIELDS)
     write_partitioned(kept, table, ["load_month"], mode="overwrite", dynamic=True)
+
+
+def write_file_count(spark: SparkSession, data_dir: str, files: int = 8) -> DataFrame:
+    """The conformed rows written as a table of exactly ``files`` data files, then read back."""
+    path = os.path.join(new_work_dir(spark, "txn_files"), "table")
+    store_table(T.conformed(spark, data_dir), path, "parquet", num_files=files)
+    back = spark.read.parquet(path)
+    written = back.select(F.input_file_name()).distinct().count()
+    if written != files:
+        raise RuntimeError(f"expected {files} data files, found {written}")
+    return back
+
+
+def selective_partition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quantities of one day's partition patched from each re-delivered file, after key checks.
+
+    The target is the daily table built from the original files. Every
+    re-delivered file names its partition by the date in its name; its rows
+    (repeated lines collapsed) map periodo, idtx and cantidad. A file with a
+    key listed twice fails with 1046; a key missing from the partition, or a
+    day other than the partition's, fails with 1045. Checks only depend on
+    the stored keys, which patches never change, so all files are judged at
+    once; applied files then set each key's quantity in file order.
+    """
+    rows = T.conformed(spark, data_dir)
+    loads, final = partition_replace_state(spark, data_dir, ~T.is_redelivery())
+    root = new_work_dir(spark, "txn_daily_patch")
+    table = os.path.join(root, "table")
+    write_partitioned(final, table, T.PARTITIONS)
+    target = read_sales_table(spark, table)
+
+    patch = (T.collapse(rows.where(T.is_redelivery()), ["file_name"])
+             .select("file_name", "periodo", "idtx", "cantidad",
+                     F.regexp_extract("file_name", r"^txn_(\d{8})_", 1).alias("partition_value")))
+    outcomes = selective_checks(patch, target)
+    outcomes.write.mode("append").parquet(os.path.join(root, "patch_outcomes"))
+    applied = patch.join(outcomes.where(F.col("outcome") == "applied").select("file_name"), "file_name", "left_semi")
+    last = replay_keyed_merge(applied, T.KEY, "file_name").select(*T.KEY, F.col("cantidad").alias("_new"),
+                                                                  F.lit(True).alias("_patched"))
+    days = patch.select(F.col("partition_value").alias("periodo")).distinct()
+    touched = target.join(days, "periodo", "left_semi")
+    patched = (touched.join(last, T.KEY, "left")
+               .withColumn("cantidad", F.when(F.col("_patched").isNotNull(), F.col("_new")).otherwise(F.col("cantidad")))
+               .select(*T.FIELDS))
+    staged = os.path.join(root, "staged")
+    patched.write.parquet(staged)
+    write_partitioned(spark.read.parquet(staged), table, T.PARTITIONS, mode="overwrite", dynamic=True)
+    return read_sales_table(spark, table).join(days, "periodo", "left_semi")
+
+
+def selective_checks(patch: DataFrame, target: DataFrame) -> DataFrame:
+    """Outcome per patch file: 1046 for a key listed twice, then 1045 for a key not in its partition."""
+    dup = (patch.where(F.col("periodo").isNotNull() & F.col("idtx").isNotNull())
+           .groupBy("file_name", *T.KEY).count().groupBy("file_name").agg(F.max(F.col("count") > 1).alias("_dup")))
+    known = target.select(*T.KEY).distinct().withColumn("_known", F.lit(True))
+    unknown = (patch.join(known, T.KEY, "left").groupBy("file_name").agg(
+        F.bool_or(F.col("_known").isNull() | ~F.col("periodo").eqNullSafe(F.col("partition_value"))).alias("_unknown")))
+    return (unknown.join(dup, "file_name", "left")
+            .select("file_name",
+                    F.when(F.coalesce("_dup", F.lit(False)), F.lit(Codes.DUPLICATE_KEY))
+                    .when(F.col("_unknown"), F.lit(Codes.UNKNOWN_KEY)).alias("error_code"))
+            .withColumn("outcome", F.coalesce(F.col("error_code").cast("string"), F.lit("applied"))))
