@@ -223,7 +223,7 @@ def _verdict(r: Rule, total: Column, failed: Column) -> Column:
         cond = cond | (failed > F.lit(r.tolerance_rows))
     if r.tolerance_fraction is not None:
         frac = F.lit(Decimal(str(r.tolerance_fraction)))
-        cond = cond | (failed.cast("decimal(38,0)") > total.cast("decimal(38,0)") * frac)
+        cond = cond | (failed.cast("decimal(20,0)") > total.cast("decimal(20,0)") * frac)
     return cond
 
 

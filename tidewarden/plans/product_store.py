@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass, field
 from datetime import date, datetime, timezone
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,7 +91,7 @@ class MasterStore:
             counts = (result.merged.agg(F.count_if(F.col("_action") == "insert").alias("new"))
                       .crossJoin(stored.agg(F.count_if(F.col("mdm_statusreg") == 1).alias("active")))
                       .collect()[0])
-            if counts.active > 0 and counts.new > max_new_fraction * counts.active:
+            if counts.active > 0 and Decimal(counts.new) > Decimal(str(max_new_fraction)) * counts.active:
                 raise LoadFailed(Codes.MAX_NEW_FRACTION, f"{counts.new} new rows for {counts.active} active rows",
                                  when)
         self.table.commit(result.table(), event, run.process, run.run_time)

@@ -317,7 +317,7 @@ def new_rows_limit(spark: SparkSession, data_dir: str, max_rows: int = 2000, max
     frac = F.lit(Decimal(str(max_fraction)))
     return out.select("snapshot_date", new_rows.alias("new_rows"), "active_rows",
                       F.when(new_rows > max_rows, F.lit(Codes.MAX_NEW_ROWS))
-                      .when(new_rows.cast("decimal(38,0)") > F.col("active_rows").cast("decimal(38,0)") * frac,
+                      .when(new_rows.cast("decimal(20,0)") > F.col("active_rows").cast("decimal(20,0)") * frac,
                             F.lit(Codes.MAX_NEW_FRACTION)).alias("error_code"))
 
 

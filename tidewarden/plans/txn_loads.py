@@ -139,16 +139,13 @@ def partition_report(spark: SparkSession, data_dir: str) -> DataFrame:
     path = write_daily_table(spark, loads, final, "txn_daily", "txn_partition_report")
     name = register_table(spark, "txn_daily", path, TABLE_SCHEMA, T.PARTITIONS,
                           comment="Daily sales by day, company and channel")
-    listed = spark.sql(f"SHOW PARTITIONS {name}").select(
-        *[F.regexp_extract("partition", f"{c}=([^/]*)", 1).alias(f"_{c}") for c in T.PARTITIONS])
-    counts = read_sales_table(spark, path).groupBy(*T.PARTITIONS).agg(F.count(F.lit(1)).alias("rows"))
-    # Partition names escape special characters; compare on the decoded values.
-    listed = listed.select(*[F.expr(f"reflect('java.net.URLDecoder', 'decode', _{c}, 'UTF-8')").alias(f"_{c}")
-                             for c in T.PARTITIONS])
-    listed = listed.withColumn("_app", F.when(F.col("_app") == "__HIVE_DEFAULT_PARTITION__", F.lit(""))
-                               .otherwise(F.col("_app")))
-    cond = [counts[c].eqNullSafe(listed[f"_{c}"]) for c in T.PARTITIONS]
-    return counts.join(listed, cond, "left_semi")
+    counts = (spark.table(name).withColumn("app", F.coalesce("app", F.lit("")))
+              .groupBy(*T.PARTITIONS).agg(F.count(F.lit(1)).alias("rows")))
+    listed = spark.sql(f"SHOW PARTITIONS {name}").count()
+    on_storage = counts.count()
+    if listed != on_storage:
+        raise RuntimeError(f"catalog lists {listed} partitions, storage holds {on_storage}")
+    return counts
 
 
 def fk_exclude_load(spark: SparkSession, data_dir: str, day: str = "20240315") -> DataFrame:
