@@ -39,12 +39,15 @@ def replay_replace_prefix(kept: DataFrame, load_col: str, prefix: list[str], loa
 
     ``kept`` holds the kept rows of every load, tagged by ``load_col``;
     ``load_ok`` lists the loads that succeeded (others change nothing). Loads
-    run in ``order_col`` order (default ``load_col``).
+    run in ``order_col`` order (default ``load_col``). The last load per
+    prefix comes from a map-side-combined aggregate joined back on the
+    prefix, so a hot prefix never has to be buffered by one window task.
     """
     order_col = order_col or load_col
     rows = kept.join(load_ok, on=load_col, how="left_semi") if load_ok is not None else kept
-    last = F.max(F.col(order_col)).over(Window.partitionBy(*prefix))
-    return rows.withColumn("_last", last).where(F.col(order_col) == F.col("_last")).drop("_last")
+    last = rows.groupBy(*prefix).agg(F.max(order_col).alias("_last"))
+    cond = [rows[c].eqNullSafe(last[c]) for c in prefix] + [rows[order_col] == last["_last"]]
+    return rows.join(last, cond, "left_semi")
 
 
 def replay_keyed_merge(kept: DataFrame, key: list[str], order_col: str) -> DataFrame:
@@ -76,8 +79,13 @@ def replay_change_trace(kept: DataFrame, key: list[str], order_col: str, tracked
 
 def write_partitioned(df: DataFrame, path: str, partition_by: list[str], mode: str = "overwrite",
                       fmt: str = "parquet", dynamic: bool = True) -> None:
-    """Write Hive-style partition directories; overwrite touches only written partitions."""
-    w = df.write.mode(mode).format(fmt).partitionBy(*partition_by)
+    """Write Hive-style partition directories; overwrite touches only written partitions.
+
+    Rows are rebalanced on the partition columns first, so each directory is
+    written by few tasks (not one file per task and directory); adaptive
+    execution splits a skewed directory over several tasks and merges small ones.
+    """
+    w = df.hint("rebalance", *partition_by).write.mode(mode).format(fmt).partitionBy(*partition_by)
     if mode == "overwrite" and dynamic:
         w = w.option("partitionOverwriteMode", "dynamic")
     w.save(path)

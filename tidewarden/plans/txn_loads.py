@@ -36,13 +36,23 @@ class DailyLoads:
     guard: DataFrame  # per load: kept rows, periodo values, error 1015
 
 
-def check_daily_loads(rows: DataFrame, extra_rules: list[Q.Rule] = (), scope: str = "file_name") -> DailyLoads:
-    """Collapse and check each load's rows; ``scope`` names the load column."""
+def check_daily_loads(rows: DataFrame, extra_rules: list[Q.Rule] = (), scope: str = "file_name",
+                      materialize: bool = False) -> DailyLoads:
+    """Collapse and check each load's rows; ``scope`` names the load column.
+
+    With ``materialize`` the checked rows are written once to the reliable
+    checkpoint folder, so the table, the violations and the load log are all
+    derived from one parse of the raw lines instead of one each.
+    """
     collapsed = T.collapse(rows, [scope])
     rules = T.load_rules() + list(extra_rules)
-    res = Q.run_rules(collapsed, rules, scope=[scope], data_columns=[scope, "line_no", *T.FIELDS])
-    guard = guard_one_value(res.kept, scope, "periodo")
-    return DailyLoads(kept=res.kept, violations=res.violations, guard=guard)
+    flagged = Q.flag(collapsed, rules, [scope])
+    if materialize:
+        flagged = flagged.checkpoint(eager=True)
+    kept = Q.drop_flags(flagged.where(~Q.any_failed(rules))).select(scope, "line_no", *T.FIELDS)
+    violations = Q.violations(flagged, rules, [scope, "line_no", *T.FIELDS])
+    guard = guard_one_value(kept, scope, "periodo")
+    return DailyLoads(kept=kept, violations=violations, guard=guard)
 
 
 def replace_final(loads: DailyLoads) -> DataFrame:
@@ -63,11 +73,11 @@ def read_sales_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def partition_replace_state(spark: SparkSession, data_dir: str, files: Column | None = None,
-                            extra_rules: list[Q.Rule] = ()) -> tuple[DailyLoads, DataFrame]:
+                            extra_rules: list[Q.Rule] = (), materialize: bool = False) -> tuple[DailyLoads, DataFrame]:
     rows = T.conformed(spark, data_dir)
     if files is not None:
         rows = rows.where(files)
-    loads = check_daily_loads(rows, extra_rules)
+    loads = check_daily_loads(rows, extra_rules, materialize=materialize)
     return loads, replace_final(loads)
 
 
@@ -87,7 +97,7 @@ def write_daily_table(spark: SparkSession, loads: DailyLoads, final: DataFrame,
 
 def partition_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every daily file loaded in order into the periodo/empresa/app table, replacing its day's company."""
-    loads, final = partition_replace_state(spark, data_dir)
+    loads, final = partition_replace_state(spark, data_dir, materialize=True)
     path = write_daily_table(spark, loads, final, "txn_daily", "txn_partition_replace")
     return read_sales_table(spark, path)
 
@@ -135,7 +145,7 @@ def global_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def partition_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leaf partitions of the written daily table with row counts, checked against the catalog."""
-    loads, final = partition_replace_state(spark, data_dir)
+    loads, final = partition_replace_state(spark, data_dir, materialize=True)
     path = write_daily_table(spark, loads, final, "txn_daily", "txn_partition_report")
     name = register_table(spark, "txn_daily", path, TABLE_SCHEMA, T.PARTITIONS,
                           comment="Daily sales by day, company and channel")
@@ -153,7 +163,7 @@ def fk_exclude_load(spark: SparkSession, data_dir: str, day: str = "20240315") -
     master = read_landed(spark, data_dir, "product_master").where(F.col("mdm_statusreg") == 1)
     fk = Q.foreign_key(9, ["producto"], master, ["product_code"], Severity.EXCLUDE, broadcast=False)
     files = F.col("file_name").startswith(f"txn_{day}_")
-    loads, final = partition_replace_state(spark, data_dir, files, [fk])
+    loads, final = partition_replace_state(spark, data_dir, files, [fk], materialize=True)
     path = write_daily_table(spark, loads, final, "txn_daily_fk", "txn_fk_exclude_load")
     return read_sales_table(spark, path)
 
@@ -167,15 +177,16 @@ def partition_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_sales_table(spark, table)
 
 
-def partitioned_master_state(spark: SparkSession, data_dir: str) -> tuple[DailyLoads, DataFrame]:
-    loads = check_daily_loads(T.conformed(spark, data_dir))
+def partitioned_master_state(spark: SparkSession, data_dir: str,
+                             materialize: bool = False) -> tuple[DailyLoads, DataFrame]:
+    loads = check_daily_loads(T.conformed(spark, data_dir), materialize=materialize)
     final = replay_keyed_merge(loads.kept, T.KEY, "file_name").select(*T.FIELDS)
     return loads, final
 
 
 def partitioned_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily files merged in order into a master keyed by (periodo, idtx), partitioned by day, company, channel."""
-    loads, final = partitioned_master_state(spark, data_dir)
+    loads, final = partitioned_master_state(spark, data_dir, materialize=True)
     root = new_work_dir(spark, "txn_master")
     table = os.path.join(root, "table")
     write_partitioned(final, table, T.PARTITIONS)
@@ -238,7 +249,7 @@ def selective_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     once; applied files then set each key's quantity in file order.
     """
     rows = T.conformed(spark, data_dir)
-    loads, final = partition_replace_state(spark, data_dir, ~T.is_redelivery())
+    loads, final = partition_replace_state(spark, data_dir, ~T.is_redelivery(), materialize=True)
     root = new_work_dir(spark, "txn_daily_patch")
     table = os.path.join(root, "table")
     write_partitioned(final, table, T.PARTITIONS)
