@@ -3,7 +3,8 @@
 import pytest
 
 from tests.oracle import assert_same
-from tidewarden.plans import catalog_docs, product_sql, product_views, products, txn, txn_loads, txn_sql, docs_sql
+from tidewarden.plans import catalog_docs, docs_sql, product_sql, product_views, products, txn, txn_loads, txn_quality, \
+    txn_sql
 
 CASES = [
     (txn.raw_fields_job, txn_sql.RAW_FIELDS_SQL),
@@ -20,6 +21,8 @@ CASES = [
     (txn_loads.daily_company_totals, txn_sql.DAILY_COMPANY_TOTALS_SQL),
     (txn_loads.partition_append, txn_sql.PARTITION_APPEND_SQL),
     (txn_loads.partitioned_master, txn_sql.PARTITIONED_MASTER_SQL),
+    (txn_quality.custom_rules_job, txn_sql.CUSTOM_RULES_SQL),
+    (txn_quality.severity_two_phase, txn_sql.SEVERITY_TWO_PHASE_SQL),
     (products.conform_job, product_sql.CONFORM_SQL),
     (products.control_records, product_sql.CONTROL_RECORDS_SQL),
     (products.dq_summary, product_sql.DQ_SUMMARY_SQL),

@@ -137,3 +137,34 @@ FROM (SELECT DISTINCT file_name FROM txn_lines) f LEFT JOIN (
          AND TRY_CAST(precio_txt AS INTEGER) IS NOT NULL))::INT) AS bad
   FROM cleaned GROUP BY 1) b USING (file_name)
 """
+
+CUSTOM_RULES_SQL = CONFORMED_CTE + """,
+feb AS (SELECT * FROM conformed WHERE file_name LIKE 'txn_202402%' AND file_name NOT LIKE '%\\_r1.txt' ESCAPE '\\'),
+c AS (SELECT count(*) AS n,
+  count(*) FILTER (WHERE NOT coalesce(cantidad > 0, false)) AS e1,
+  count(*) FILTER (WHERE NOT coalesce(precio BETWEEN 1 AND 10000, false)) AS e2,
+  count(*) FILTER (WHERE NOT coalesce(app IN ('web', 'mobile', 'store', 'phone', 'kiosk'), false)) AS e3,
+  CASE WHEN coalesce(sum(cantidad) > 0 AND count(DISTINCT empresa) >= 2, false) THEN 0 ELSE 1 END AS e4 FROM feb)
+SELECT 1 AS dq_id, 1 AS dq_error_code, n AS rows_total, n - e1 AS rows_ok, e1 AS rows_error,
+  e1 > n * 0.02 AS is_error FROM c
+UNION ALL SELECT 2, 2, n, n - e2, e2, e2 > 100 FROM c
+UNION ALL SELECT 3, 3, n, n - e3, e3, e3 > 50 OR e3 > n * 0.001 FROM c
+UNION ALL SELECT 4, 4, 1, 1 - e4, e4, e4 > 0 FROM c
+"""
+
+SEVERITY_TWO_PHASE_SQL = CONFORMED_CTE + """,
+feb AS (SELECT file_name, periodo, empresa, app, producto, cantidad, precio, idtx FROM conformed
+        WHERE file_name LIKE 'txn_202402%' AND file_name NOT LIKE '%\\_r1.txt' ESCAPE '\\' GROUP BY ALL),
+p1 AS (SELECT *, NOT coalesce(cantidad BETWEEN 1 AND 100, true) AS f1,
+  periodo IS NOT NULL AND idtx IS NOT NULL AND count(*) OVER (PARTITION BY periodo, idtx) > 1 AS f2 FROM feb),
+p2 AS (SELECT *, NOT coalesce(regexp_full_match(producto, 'P[0-9]{9}'), true) AS f3, precio IS NULL AS f4,
+  NOT coalesce(regexp_full_match(empresa, 'E[0-9]{4}'), true) AS f5 FROM p1 WHERE NOT (f1 OR f2)),
+c1 AS (SELECT count(*) AS n, count(*) FILTER (f1) AS e1, count(*) FILTER (f2) AS e2 FROM p1),
+c2 AS (SELECT count(*) AS n, count(*) FILTER (f3) AS e3, count(*) FILTER (f4) AS e4, count(*) FILTER (f5) AS e5 FROM p2)
+SELECT 1 AS dq_id, 1021 AS dq_error_code, 'WARNING_EXCLUDE' AS dq_notification, n AS rows_total, n - e1 AS rows_ok,
+  e1 AS rows_error FROM c1
+UNION ALL SELECT 2, 1018, 'WARNING_EXCLUDE', n, n - e2, e2 FROM c1
+UNION ALL SELECT 3, 1041, 'WARNING', n, n - e3, e3 FROM c2
+UNION ALL SELECT 4, 1023, 'ERROR', n, n - e4, e4 FROM c2
+UNION ALL SELECT 5, 1041, 'WARNING', n, n - e5, e5 FROM c2
+"""
