@@ -3,7 +3,7 @@
 import pytest
 
 from tests.oracle import assert_same
-from tidewarden.plans import catalog_docs, docs_sql, product_sql, product_views, products, txn, txn_loads, txn_quality, \
+from tidewarden.plans import catalog_docs, docs_sql, posts, product_sql, product_views, products, txn, txn_loads, txn_quality, \
     txn_sql
 
 CASES = [
@@ -21,6 +21,18 @@ CASES = [
     (txn_loads.daily_company_totals, txn_sql.DAILY_COMPANY_TOTALS_SQL),
     (txn_loads.partition_append, txn_sql.PARTITION_APPEND_SQL),
     (txn_loads.partitioned_master, txn_sql.PARTITIONED_MASTER_SQL),
+    (txn.distinct_rows, txn_sql.DISTINCT_ROWS_SQL),
+    (txn.distinct_products, txn_sql.DISTINCT_PRODUCTS_SQL),
+    (txn.filter_predicates, txn_sql.FILTER_PREDICATES_SQL),
+    (txn.union_deliveries, txn_sql.UNION_DELIVERIES_SQL),
+    (txn.known_unknown_products, txn_sql.KNOWN_UNKNOWN_PRODUCTS_SQL),
+    (txn.file_for_date, txn_sql.FILE_FOR_DATE_SQL),
+    (txn_loads.global_totals, txn_sql.GLOBAL_TOTALS_SQL),
+    (txn_loads.partition_report, txn_sql.PARTITION_REPORT_SQL),
+    (txn_loads.change_trace, txn_sql.CHANGE_TRACE_SQL),
+    (txn_loads.month_overwrite, txn_sql.MONTH_OVERWRITE_SQL),
+    (txn_loads.fk_exclude_load, txn_sql.FK_EXCLUDE_LOAD_SQL),
+    (txn_loads.selective_partition, txn_sql.SELECTIVE_PARTITION_SQL),
     (txn_quality.custom_rules_job, txn_sql.CUSTOM_RULES_SQL),
     (txn_quality.severity_two_phase, txn_sql.SEVERITY_TWO_PHASE_SQL),
     (products.conform_job, product_sql.CONFORM_SQL),
@@ -29,10 +41,18 @@ CASES = [
     (products.full_load, product_sql.FULL_LOAD_SQL),
     (products.load_outcomes, product_sql.LOAD_OUTCOMES_SQL),
     (product_views.unique_names, product_sql.UNIQUE_NAMES_SQL),
+    (products.insert_new, product_sql.INSERT_NEW_SQL),
+    (products.update_only, product_sql.UPDATE_ONLY_SQL),
+    (products.mapping_rules, product_sql.MAPPING_RULES_SQL),
+    (products.change_trace, product_sql.CHANGE_TRACE_SQL),
+    (product_views.string_fns, product_sql.STRING_FNS_SQL),
+    (product_views.date_fns, product_sql.DATE_FNS_SQL),
     (product_views.conditional_fns, product_sql.CONDITIONAL_FNS_SQL),
     (catalog_docs.line_lengths, docs_sql.LINE_LENGTHS_SQL),
     (catalog_docs.sections, docs_sql.SECTIONS_SQL),
     (catalog_docs.extract_codes, docs_sql.EXTRACT_SQL),
+    (posts.post_hashtags, docs_sql.HASHTAGS_SQL),
+    (posts.flatten_landing, docs_sql.FLATTEN_SQL),
 ]
 
 

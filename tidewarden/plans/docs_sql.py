@@ -20,3 +20,29 @@ SELECT * FROM p WHERE regexp_full_match(codigo, '[A-Z]')
 LINE_LENGTHS_SQL = """
 SELECT doc_path, line_no, length(text) AS length, length(trim(text)) AS trimmed_length, text FROM catalog_doc_lines
 """
+
+HASHTAGS_SQL = """
+WITH p AS (
+  SELECT file_name, line_no, TRY_CAST(json_extract_string(line, '$.id') AS BIGINT) AS post_id,
+    TRY_CAST(json_extract_string(line, '$.created_at') AS TIMESTAMPTZ) AS created_at,
+    json_extract_string(line, '$.text') AS text
+  FROM post_json WHERE json_valid(line) AND starts_with(trim(line), '{')),
+t AS (SELECT file_name, line_no, post_id, created_at, unnest(string_split(text, ' ')) AS tag,
+        unnest(range(0, len(string_split(text, ' ')))) AS pos
+      FROM p WHERE text IS NOT NULL)
+SELECT file_name, line_no, pos::INT AS pos, post_id, created_at, tag FROM t WHERE starts_with(tag, '#')
+"""
+
+FLATTEN_SQL = """
+WITH p AS (SELECT file_name, line_no, line FROM post_json WHERE json_valid(line) AND starts_with(trim(line), '{'))
+SELECT file_name, line_no, json_extract_string(line, '$.user.screen_name') AS user_name,
+  TRY_CAST(json_extract_string(line, '$.retweet_count') AS INT) AS retweet_count,
+  TRY_CAST(json_extract_string(line, '$.user.followers_count') AS INT) AS followers_count,
+  json_extract_string(line, '$.source') AS source,
+  TRY_CAST(json_extract_string(line, '$.coordinates.lat') AS DOUBLE) AS latitude,
+  TRY_CAST(json_extract_string(line, '$.coordinates.lon') AS DOUBLE) AS longitude,
+  coalesce(json_array_length(json_extract(line, '$.entities.user_mentions')), 0)::INT AS mentioned_count,
+  json_extract_string(line, '$.id') AS post_id, json_extract_string(line, '$.text') AS post_text,
+  TRY_CAST(json_extract_string(line, '$.created_at') AS TIMESTAMPTZ) AS created_at
+FROM p WHERE json_extract(line, '$.retweeted_status') IS NULL OR json_type(json_extract(line, '$.retweeted_status')) = 'NULL'
+"""

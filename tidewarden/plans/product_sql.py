@@ -149,3 +149,123 @@ SELECT product_code, coalesce(stock, 0) AS stock_or_zero,
   (-unit_price)::DECIMAL(10,4) AS neg_price, coalesce(weight_kg, 1.0) AS weight_or_default
 FROM product_master
 """
+
+# Feed of the February snapshot, checked by the feed rules.
+FEBRUARY_FEED_CTE = CONFORMED_CTE + """,
+feed AS (SELECT DISTINCT product_code, product_name, category, unit_price, stock, weight_kg, launch_ts, description
+         FROM conformed WHERE file_name LIKE 'prod_20240201_%'),
+checked AS (SELECT *,
+  NOT coalesce(regexp_full_match(product_code, 'P[0-9]{9}'), true)
+  OR (product_code IS NOT NULL AND count(*) OVER (PARTITION BY product_code) > 1)
+  OR product_code IS NULL OR product_name IS NULL OR category IS NULL OR unit_price IS NULL OR launch_ts IS NULL AS bad
+  FROM feed),
+kept AS (SELECT * FROM checked WHERE NOT bad)
+"""
+
+INSERT_NEW_SQL = FEBRUARY_FEED_CTE + """
+SELECT product_code, product_name, category, unit_price, stock, weight_kg, launch_ts, description, mdm_fhnew,
+  mdm_fhchange, mdm_processnew, mdm_processchange, mdm_statusreg FROM product_master
+UNION ALL
+SELECT product_code, product_name, category, unit_price, stock, weight_kg, launch_ts, description,
+  TIMESTAMPTZ '2024-02-01 06:00:00+00', NULL, 'load_products_new', NULL, 1
+FROM kept WHERE product_code NOT IN (SELECT product_code FROM product_master)
+"""
+
+UPDATE_ONLY_SQL = FEBRUARY_FEED_CTE + """,
+j AS (SELECT m.*, k.product_code IS NOT NULL AND (
+    m.product_name IS DISTINCT FROM k.product_name OR m.category IS DISTINCT FROM k.category
+    OR m.unit_price IS DISTINCT FROM k.unit_price OR m.stock IS DISTINCT FROM k.stock
+    OR m.weight_kg IS DISTINCT FROM k.weight_kg OR m.launch_ts IS DISTINCT FROM k.launch_ts
+    OR m.description IS DISTINCT FROM k.description) AS upd,
+  k.product_name AS n_name, k.category AS n_category, k.unit_price AS n_price, k.stock AS n_stock,
+  k.weight_kg AS n_weight, k.launch_ts AS n_launch, k.description AS n_description
+  FROM product_master m LEFT JOIN kept k USING (product_code))
+SELECT product_code,
+  CASE WHEN upd THEN n_name ELSE product_name END AS product_name,
+  CASE WHEN upd THEN n_category ELSE category END AS category,
+  CASE WHEN upd THEN n_price ELSE unit_price END AS unit_price,
+  CASE WHEN upd THEN n_stock ELSE stock END AS stock,
+  CASE WHEN upd THEN n_weight ELSE weight_kg END AS weight_kg,
+  CASE WHEN upd THEN n_launch ELSE launch_ts END AS launch_ts,
+  CASE WHEN upd THEN n_description ELSE description END AS description,
+  mdm_fhnew,
+  CASE WHEN upd THEN TIMESTAMPTZ '2024-02-01 06:00:00+00' ELSE mdm_fhchange END AS mdm_fhchange,
+  mdm_processnew,
+  CASE WHEN upd THEN 'load_products_upd' ELSE mdm_processchange END AS mdm_processchange,
+  mdm_statusreg,
+  CASE WHEN upd AND unit_price IS DISTINCT FROM n_price THEN unit_price END AS unit_price_old,
+  CASE WHEN upd AND unit_price IS DISTINCT FROM n_price THEN TIMESTAMPTZ '2024-02-01 06:00:00+00' END
+    AS unit_price_fhchange,
+  CASE WHEN upd AND unit_price IS DISTINCT FROM n_price THEN 'load_products_upd' END AS unit_price_processlog,
+  CASE WHEN upd AND stock IS DISTINCT FROM n_stock THEN stock END AS stock_old,
+  CASE WHEN upd AND stock IS DISTINCT FROM n_stock THEN TIMESTAMPTZ '2024-02-01 06:00:00+00' END AS stock_fhchange,
+  CASE WHEN upd AND stock IS DISTINCT FROM n_stock THEN 'load_products_upd' END AS stock_processlog
+FROM j
+"""
+
+MAPPING_RULES_SQL = FEBRUARY_FEED_CTE + """,
+present AS (SELECT DISTINCT product_code FROM feed WHERE product_code IS NOT NULL),
+j AS (
+  SELECT m.product_code AS o_code, k.product_code AS k_code, m.*,
+    k.product_name AS n_name, k.category AS n_category, k.unit_price AS n_price, k.stock AS n_stock,
+    k.weight_kg AS n_weight, k.launch_ts AS n_launch,
+    CASE
+      WHEN m.product_code IS NULL THEN 'insert'
+      WHEN k.product_code IS NOT NULL AND (m.mdm_statusreg = 0
+        OR m.product_name IS DISTINCT FROM k.product_name OR m.category IS DISTINCT FROM k.category
+        OR m.unit_price IS DISTINCT FROM k.unit_price OR m.stock IS DISTINCT FROM k.stock
+        OR m.weight_kg IS DISTINCT FROM k.weight_kg) THEN 'update'
+      WHEN k.product_code IS NULL AND m.mdm_statusreg = 1
+        AND m.product_code NOT IN (SELECT product_code FROM present) THEN 'delete'
+      ELSE 'unchanged' END AS action
+  FROM product_master m FULL OUTER JOIN kept k ON m.product_code = k.product_code)
+SELECT coalesce(o_code, k_code) AS product_code,
+  CASE WHEN action IN ('insert', 'update') THEN n_name ELSE product_name END AS product_name,
+  CASE WHEN action IN ('insert', 'update') THEN n_category ELSE category END AS category,
+  CASE WHEN action IN ('insert', 'update') THEN n_price ELSE unit_price END AS unit_price,
+  CASE WHEN action IN ('insert', 'update') THEN n_stock ELSE stock END AS stock,
+  CASE WHEN action = 'insert' THEN coalesce(n_weight, 0.0) WHEN action = 'update' THEN n_weight ELSE weight_kg END
+    AS weight_kg,
+  CASE WHEN action = 'insert' THEN n_launch ELSE launch_ts END AS launch_ts,
+  CASE WHEN action = 'insert' THEN 'n/a' ELSE description END AS description,
+  CASE WHEN action = 'insert' THEN TIMESTAMPTZ '2024-02-01 06:00:00+00' ELSE mdm_fhnew END AS mdm_fhnew,
+  CASE WHEN action = 'insert' THEN NULL WHEN action IN ('update', 'delete') THEN TIMESTAMPTZ '2024-02-01 06:00:00+00'
+       ELSE mdm_fhchange END AS mdm_fhchange,
+  CASE WHEN action = 'insert' THEN 'load_products' ELSE mdm_processnew END AS mdm_processnew,
+  CASE WHEN action = 'insert' THEN NULL WHEN action IN ('update', 'delete') THEN 'load_products'
+       ELSE mdm_processchange END AS mdm_processchange,
+  CASE WHEN action IN ('insert', 'update') THEN 1 WHEN action = 'delete' THEN 0 ELSE mdm_statusreg END AS mdm_statusreg
+FROM j WHERE o_code IS NOT NULL OR k_code IS NOT NULL
+"""
+
+CHANGE_TRACE_SQL = FULL_LOAD_CTE + """,
+u AS (SELECT * FROM j WHERE action = 'update'),
+cells AS (
+  SELECT o_code AS product_code, 'product_name' AS c, product_name AS o, n_name AS n FROM u
+  UNION ALL SELECT o_code, 'category', category, n_category FROM u
+  UNION ALL SELECT o_code, 'unit_price', CAST(unit_price AS VARCHAR), CAST(n_price AS VARCHAR) FROM u
+  UNION ALL SELECT o_code, 'stock', CAST(stock AS VARCHAR), CAST(n_stock AS VARCHAR) FROM u
+  UNION ALL SELECT o_code, 'weight_kg', CAST(weight_kg AS VARCHAR), CAST(n_weight AS VARCHAR) FROM u
+  UNION ALL SELECT o_code, 'launch_ts', strftime(launch_ts, '%Y-%m-%d %H:%M:%S'), strftime(n_launch, '%Y-%m-%d %H:%M:%S')
+    FROM u
+  UNION ALL SELECT o_code, 'description', description, n_description FROM u)
+SELECT product_code, c AS mdm_columnname, o AS mdm_oldvalue, n AS mdm_newvalue,
+  TIMESTAMPTZ '2024-01-01 06:00:00+00' AS mdm_fhchange, 'load_products' AS mdm_processchange
+FROM cells WHERE o IS DISTINCT FROM n
+"""
+
+STRING_FNS_SQL = """
+SELECT product_code, lower(product_code) AS code_lower, upper(product_name) AS name_upper,
+  length(product_name) AS name_length, starts_with(product_code, 'P') AS starts_p,
+  string_split(product_name, ' ')[1] AS first_word, string_split(product_name, ' ')[2] AS second_word,
+  regexp_matches(product_name, '[^\\x00-\\x7F]') AS non_ascii
+FROM product_master
+"""
+
+DATE_FNS_SQL = """
+SELECT product_code, year(launch_ts)::INT AS launch_year, month(launch_ts)::INT AS launch_month,
+  (CAST(launch_ts AS DATE) + INTERVAL 3 MONTH)::DATE AS review_date,
+  launch_ts >= TIMESTAMPTZ '2021-01-01 00:00:00+00' AS launched_2021_on,
+  date_trunc('month', CAST(mdm_fhchange AS DATE))::DATE AS first_change_month
+FROM product_master
+"""

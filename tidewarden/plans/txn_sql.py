@@ -168,3 +168,111 @@ UNION ALL SELECT 3, 1041, 'WARNING', n, n - e3, e3 FROM c2
 UNION ALL SELECT 4, 1023, 'ERROR', n, n - e4, e4 FROM c2
 UNION ALL SELECT 5, 1041, 'WARNING', n, n - e5, e5 FROM c2
 """
+
+DISTINCT_ROWS_SQL = CONFORMED_CTE + """
+SELECT file_name, periodo, empresa, app, producto, cantidad, precio, idtx, count(*) AS copies FROM conformed GROUP BY ALL
+"""
+
+DISTINCT_PRODUCTS_SQL = CONFORMED_CTE + """
+SELECT periodo, count(DISTINCT producto) AS products FROM conformed
+WHERE file_name NOT LIKE '%\\_r1.txt' ESCAPE '\\' AND periodo IS NOT NULL GROUP BY 1
+"""
+
+FILTER_PREDICATES_SQL = CONFORMED_CTE + """
+SELECT * FROM conformed WHERE periodo BETWEEN '20240301' AND '20240307' AND app IS NOT NULL
+  AND app NOT IN ('phone', 'kiosk') AND cantidad IS NOT NULL AND (precio > 100 OR producto = 'P000000001')
+"""
+
+UNION_DELIVERIES_SQL = CONFORMED_CTE + """,
+r AS (SELECT DISTINCT file_name FROM conformed WHERE file_name LIKE '%\\_r1.txt' ESCAPE '\\')
+SELECT c.file_name, c.line_no, CASE WHEN c.file_name LIKE '%\\_r1.txt' ESCAPE '\\' THEN 'redelivery' ELSE 'original' END
+  AS delivery, periodo, empresa, app, producto, cantidad, precio, idtx
+FROM conformed c WHERE c.file_name IN (SELECT file_name FROM r)
+  OR c.file_name IN (SELECT replace(file_name, '_r1.txt', '.txt') FROM r)
+"""
+
+KNOWN_UNKNOWN_PRODUCTS_SQL = CONFORMED_CTE + """
+SELECT producto, producto IN (SELECT product_code FROM product_master) AS known, count(*) AS lines
+FROM conformed WHERE producto IS NOT NULL GROUP BY 1
+"""
+
+FILE_FOR_DATE_SQL = CONFORMED_CTE + "SELECT * FROM conformed WHERE file_name = 'txn_20240214_E0000.txt'"
+
+GLOBAL_TOTALS_SQL = "WITH t AS (" + PARTITION_REPLACE_SQL + """)
+SELECT count(*) AS rows, sum(cantidad::BIGINT) AS units, sum(cantidad::BIGINT * precio::BIGINT) AS amount,
+  count(DISTINCT periodo) AS days, count(DISTINCT empresa) AS companies FROM t
+"""
+
+PARTITION_REPORT_SQL = "WITH t AS (" + PARTITION_REPLACE_SQL + """)
+SELECT periodo, empresa, app, count(*) AS rows FROM t GROUP BY ALL
+"""
+
+CHANGE_TRACE_SQL = LOAD_CHECKS_CTE + """,
+h AS (SELECT *, lag(empresa) OVER w AS p_empresa, lag(app) OVER w AS p_app, lag(producto) OVER w AS p_producto,
+        lag(cantidad) OVER w AS p_cantidad, lag(precio) OVER w AS p_precio, row_number() OVER w AS rn
+      FROM kept WINDOW w AS (PARTITION BY periodo, idtx ORDER BY file_name)),
+cells AS (
+  SELECT file_name, periodo, idtx, 'empresa' AS c, p_empresa AS o, empresa AS n FROM h WHERE rn > 1
+  UNION ALL SELECT file_name, periodo, idtx, 'app', p_app, app FROM h WHERE rn > 1
+  UNION ALL SELECT file_name, periodo, idtx, 'producto', p_producto, producto FROM h WHERE rn > 1
+  UNION ALL SELECT file_name, periodo, idtx, 'cantidad', CAST(p_cantidad AS VARCHAR), CAST(cantidad AS VARCHAR)
+    FROM h WHERE rn > 1
+  UNION ALL SELECT file_name, periodo, idtx, 'precio', CAST(p_precio AS VARCHAR), CAST(precio AS VARCHAR)
+    FROM h WHERE rn > 1)
+SELECT file_name, periodo, idtx, c AS mdm_columnname, o AS mdm_oldvalue, n AS mdm_newvalue FROM cells
+WHERE o IS DISTINCT FROM n
+"""
+
+MONTH_OVERWRITE_SQL = CONFORMED_CTE + """,
+m AS (SELECT substr(file_name, 5, 6) AS load_month, periodo, empresa, app, producto, cantidad, precio, idtx
+      FROM conformed WHERE file_name NOT LIKE '%\\_r1.txt' ESCAPE '\\' AND substr(file_name, 5, 6) IN
+      ('202401', '202402', '202403') GROUP BY ALL),
+c AS (SELECT *, NOT coalesce(regexp_full_match(periodo, '20[0-9]{6}'), true)
+    OR NOT coalesce(regexp_full_match(empresa, 'E[0-9]{4}'), true)
+    OR app IS NULL OR producto IS NULL OR cantidad IS NULL OR precio IS NULL OR idtx IS NULL
+    OR (periodo IS NOT NULL AND idtx IS NOT NULL AND count(*) OVER (PARTITION BY load_month, periodo, idtx) > 1) AS bad
+  FROM m)
+SELECT load_month, periodo, empresa, app, producto, cantidad, precio, idtx FROM c WHERE NOT bad
+"""
+
+FK_EXCLUDE_LOAD_SQL = CONFORMED_CTE + """,
+collapsed AS (
+  SELECT file_name, periodo, empresa, app, producto, cantidad, precio, idtx FROM conformed
+  WHERE file_name LIKE 'txn_20240315\\_%' ESCAPE '\\' GROUP BY ALL),
+checked AS (SELECT *,
+  NOT coalesce(regexp_full_match(periodo, '20[0-9]{6}'), true) OR NOT coalesce(regexp_full_match(empresa, 'E[0-9]{4}'), true)
+  OR app IS NULL OR producto IS NULL OR cantidad IS NULL OR precio IS NULL OR idtx IS NULL
+  OR (periodo IS NOT NULL AND idtx IS NOT NULL AND count(*) OVER (PARTITION BY file_name, periodo, idtx) > 1)
+  OR producto IS NULL OR producto NOT IN (SELECT product_code FROM product_master WHERE mdm_statusreg = 1) AS bad
+  FROM collapsed),
+kept AS (SELECT * FROM checked WHERE NOT bad),
+guard AS (SELECT file_name FROM kept GROUP BY 1 HAVING count(DISTINCT periodo) <= 1),
+ok AS (SELECT * FROM kept WHERE file_name IN (SELECT file_name FROM guard)),
+last AS (SELECT *, max(file_name) OVER (PARTITION BY periodo, empresa) AS last_file FROM ok)
+SELECT periodo, empresa, app, producto, cantidad, precio, idtx FROM last WHERE file_name = last_file
+"""
+
+# Target: the daily table of the original files; each re-delivered file patches
+# the quantities of its day when all its keys exist once in that day.
+SELECTIVE_PARTITION_SQL = LOAD_CHECKS_CTE.replace(
+    "FROM conformed GROUP BY ALL)", "FROM conformed WHERE file_name NOT LIKE '%\\_r1.txt' ESCAPE '\\' GROUP BY ALL)"
+) + """,
+ok AS (SELECT k.* FROM kept k JOIN guard g USING (file_name) WHERE g.periodo_values <= 1),
+last AS (SELECT *, max(file_name) OVER (PARTITION BY periodo, empresa) AS last_file FROM ok),
+target AS (SELECT periodo, empresa, app, producto, cantidad, precio, idtx FROM last WHERE file_name = last_file),
+patch AS (SELECT file_name, periodo, idtx, cantidad, regexp_extract(file_name, '^txn_([0-9]{8})_', 1) AS part
+  FROM conformed WHERE file_name LIKE '%\\_r1.txt' ESCAPE '\\'
+  GROUP BY file_name, periodo, empresa, app, producto, cantidad, precio, idtx),
+dup AS (SELECT DISTINCT file_name FROM patch WHERE periodo IS NOT NULL AND idtx IS NOT NULL
+  GROUP BY file_name, periodo, idtx HAVING count(*) > 1),
+unknown AS (SELECT DISTINCT p.file_name FROM patch p LEFT JOIN target t USING (periodo, idtx)
+  WHERE t.idtx IS NULL OR p.periodo IS DISTINCT FROM p.part),
+applied AS (SELECT * FROM patch WHERE file_name NOT IN (SELECT file_name FROM dup)
+  AND file_name NOT IN (SELECT file_name FROM unknown)),
+lastp AS (SELECT periodo, idtx, cantidad FROM (SELECT *, row_number() OVER (PARTITION BY periodo, idtx
+  ORDER BY file_name DESC) AS rn FROM applied) WHERE rn = 1)
+SELECT t.periodo, t.empresa, t.app, t.producto, CASE WHEN l.idtx IS NOT NULL THEN l.cantidad ELSE t.cantidad END
+  AS cantidad, t.precio, t.idtx
+FROM target t LEFT JOIN lastp l USING (periodo, idtx)
+WHERE t.periodo IN (SELECT part FROM patch)
+"""
