@@ -3,7 +3,7 @@
 import pytest
 
 from tests.oracle import assert_same
-from tidewarden.plans import catalog_docs, docs_sql, posts, product_sql, product_views, products, txn, txn_loads, txn_quality, \
+from tidewarden.plans import catalog_docs, docs_sql, posts, product_sql, product_store, product_views, products, txn, txn_loads, txn_quality, \
     txn_sql
 
 CASES = [
@@ -38,7 +38,7 @@ CASES = [
     (products.conform_job, product_sql.CONFORM_SQL),
     (products.control_records, product_sql.CONTROL_RECORDS_SQL),
     (products.dq_summary, product_sql.DQ_SUMMARY_SQL),
-    (products.full_load, product_sql.FULL_LOAD_SQL),
+    (product_store.full_load, product_sql.FULL_LOAD_SQL),
     (products.load_outcomes, product_sql.LOAD_OUTCOMES_SQL),
     (product_views.unique_names, product_sql.UNIQUE_NAMES_SQL),
     (products.insert_new, product_sql.INSERT_NEW_SQL),

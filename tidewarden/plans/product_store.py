@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tidewarden.operators.patch import apply_patches, check_patch_files
 from tidewarden.plans import products as P
+from tidewarden.plans import txn as T
 from tidewarden.plans.common import read_landed
 from tidewarden.session import new_work_dir
 from tidewarden.sinks.versions import VersionedTable
@@ -152,6 +153,13 @@ class MasterStore:
         return applied
 
 
+def full_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The January snapshot merged into the master, with violations, history and a backup written."""
+    store = MasterStore.start(spark, new_work_dir(spark, "product_master"), P.master(spark, data_dir))
+    store.load_snapshot(data_dir, date(2024, 1, 1))
+    return store.current().select(*P.MASTER_COLUMNS)
+
+
 def patch(spark: SparkSession, data_dir: str) -> DataFrame:
     """All correction files applied to the master in file-date order after key checks."""
     stored = P.master(spark, data_dir)
@@ -192,8 +200,6 @@ def backup_versions(spark: SparkSession, data_dir: str, keep: int = 2) -> DataFr
 
 def orphans_after_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """March sales lines whose product is not active in the backfilled master."""
-    from tidewarden.plans import txn as T
-
     store, _ = snapshot_backfill_store(spark, data_dir)
     parent = store.current()
     rows = T.conformed(spark, data_dir).where(F.col("file_name").startswith("txn_202403"))
