@@ -10,18 +10,20 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewarden.operators import quality as Q
-from tidewarden.operators.partitions import guard_one_value, replay_change_trace, replay_keyed_merge, \
+from tidewarden.operators.partitions import guard_one_value, replace_prefixes, replay_change_trace, replay_keyed_merge, \
     replay_replace_prefix, write_partitioned
 from tidewarden.plans import txn as T
 from tidewarden.plans.common import read_landed
 from tidewarden.session import new_work_dir
 from tidewarden.sinks.catalog import register_table
 from tidewarden.sinks.files import store_table
+from tidewarden.sources.text import render_template
 from tidewarden.spec import Codes, Severity
 
 TABLE_SCHEMA = "periodo string, empresa string, app string, producto string, cantidad int, precio int, idtx string"
@@ -128,7 +130,7 @@ def daily_company_totals_of(table: DataFrame) -> DataFrame:
 
 def daily_company_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines, units and amount per day and company of the governed daily table."""
-    return daily_company_totals_of(partition_replace_state(spark, data_dir)[1])
+    return daily_company_totals_of(partition_replace_state(spark, data_dir, materialize=True)[1])
 
 
 def global_totals_of(table: DataFrame) -> DataFrame:
@@ -140,7 +142,7 @@ def global_totals_of(table: DataFrame) -> DataFrame:
 
 def global_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole-table totals of the governed daily table."""
-    return global_totals_of(partition_replace_state(spark, data_dir)[1])
+    return global_totals_of(partition_replace_state(spark, data_dir, materialize=True)[1])
 
 
 def partition_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -286,3 +288,31 @@ def selective_checks(patch: DataFrame, target: DataFrame) -> DataFrame:
                     F.when(F.coalesce("_dup", F.lit(False)), F.lit(Codes.DUPLICATE_KEY))
                     .when(F.col("_unknown"), F.lit(Codes.UNKNOWN_KEY)).alias("error_code"))
             .withColumn("outcome", F.coalesce(F.col("error_code").cast("string"), F.lit("applied"))))
+
+
+def load_daily_file(spark: SparkSession, data_dir: str, table: str, when: date, company: str,
+                    redelivery: bool = False, run_id: str = "") -> dict:
+    """Load one delivered daily file, named by its date and company, into the table at ``table``.
+
+    This is the incremental entry point a scheduler calls for each new
+    delivery: the file is conformed, collapsed and checked; excluded rows go to
+    ``<table>_dq``; a file whose kept rows span several days fails with 1015
+    and changes nothing; otherwise each (periodo, empresa) it holds is
+    replaced. Running it twice leaves the table as it was.
+    """
+    name = render_template(T.FILE_TEMPLATE, when, company=company)
+    if redelivery:
+        name = name.replace(".txt", "_r1.txt")
+    lines = T.txn_lines(spark, data_dir).where(F.col("file_name") == name)
+    loads = check_daily_loads(T.conform(lines), materialize=True)
+    loads.violations.withColumn("dq_control_id", F.lit(run_id or name)).write.mode("append").parquet(table + "_dq")
+    guard = loads.guard.collect()  # one row for the one file
+    outcome = {"file_name": name, "kept_rows": guard[0].kept_rows if guard else 0,
+               "error_code": guard[0].error_code if guard else None}
+    if outcome["error_code"] is None and outcome["kept_rows"] > 0:
+        replace_prefixes(spark, table, loads.kept.select(*T.FIELDS), ["periodo", "empresa"], T.PARTITIONS)
+    outcome["outcome"] = "applied" if outcome["error_code"] is None else str(outcome["error_code"])
+    spark.createDataFrame([(name, outcome["kept_rows"], outcome["error_code"], outcome["outcome"])],
+                          "file_name string, kept_rows bigint, error_code int, outcome string") \
+        .write.mode("append").parquet(table + "_loads")
+    return outcome
