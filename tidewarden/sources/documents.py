@@ -50,3 +50,30 @@ def code_records(section: DataFrame, boilerplate: list[str], code_pattern: str =
     label = F.when(pos > 0, F.trim(F.expr("substring(text, instr(text, ' ') + 1)"))).otherwise(F.lit(""))
     return (kept.select("doc_path", "line_no", code.alias("codigo"), label.alias("grupo"))
             .where(F.col("codigo").rlike(code_pattern)))
+
+
+def lines_of_text(docs: DataFrame, path_col: str = "doc_path", text_col: str = "text") -> DataFrame:
+    """Split whole document texts into numbered lines (0-based), one row per line."""
+    return (docs.select(F.col(path_col).alias("doc_path"),
+                        F.posexplode(F.split(F.col(text_col), "\r?\n", -1)).alias("line_no", "text"))
+            .select("doc_path", F.col("line_no").cast("bigint").alias("line_no"), "text"))
+
+
+def read_documents(spark, path: str, extract, glob: str | None = None) -> DataFrame:
+    """Read binary documents and turn each into text with ``extract(bytes) -> str``.
+
+    Extraction runs in Arrow batches on the executors (``mapInPandas``); the
+    extractor is supplied by the caller, since the right one depends on the
+    document format. The text is then split into numbered lines.
+    """
+    reader = spark.read.format("binaryFile")
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    files = reader.load(path).select(F.col("path").alias("doc_path"), "content")
+
+    def convert(batches):
+        for pdf in batches:
+            yield pdf.assign(text=[extract(bytes(b)) for b in pdf["content"]])[["doc_path", "text"]]
+
+    texts = files.mapInPandas(convert, "doc_path string, text string")
+    return lines_of_text(texts)
