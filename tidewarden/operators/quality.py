@@ -42,6 +42,7 @@ class Rule:
     parent_keys: tuple[str, ...] = ()
     allow_null: bool = False
     broadcast_parent: bool = False
+    max_broadcast_keys: int = 2_000_000
     tolerance_rows: int | None = None
     tolerance_fraction: float | None = None
     name: str = ""
@@ -121,7 +122,12 @@ def unique(dq_id: int, keys: list[str] | tuple[str, ...], severity: str = Severi
 def foreign_key(dq_id: int, columns: list[str] | tuple[str, ...], parent: DataFrame,
                 parent_columns: list[str] | tuple[str, ...], severity: str = Severity.ERROR,
                 allow_null: bool = False, broadcast: bool = False, **kw) -> Rule:
-    """Child key must exist in ``parent``; NULL fails unless ``allow_null``."""
+    """Child key must exist in ``parent``; NULL fails unless ``allow_null``.
+
+    With ``broadcast`` the distinct parent keys are counted first and
+    broadcast only when they number at most ``max_broadcast_keys``; larger
+    parents use a shuffle join, where adaptive execution splits hot keys.
+    """
     columns = tuple(columns)
     return Rule(dq_id, columns[0], kw.pop("code", Codes.FOREIGN_KEY), severity, kind="foreign_key", keys=columns,
                 parent=parent, parent_keys=tuple(parent_columns), allow_null=allow_null,
@@ -173,7 +179,9 @@ def flag(df: DataFrame, rules: list[Rule], scope: list[str] | tuple[str, ...] =
             parent = r.parent.select(*[F.col(p).alias(c) for p, c in zip(r.parent_keys, r.keys)])
             parent = parent.where(F.greatest(*[F.lit(False)] + [F.col(c).isNull() for c in r.keys]) == F.lit(False))
             parent = parent.distinct().withColumn(marker, F.lit(True))
-            if r.broadcast_parent:
+            if r.broadcast_parent and parent.count() <= r.max_broadcast_keys:
+                # Small enough to ship to every task: no shuffle of the child
+                # rows, so a hot child key costs nothing extra.
                 parent = F.broadcast(parent)
             any_null = F.greatest(*[F.lit(False)] + [F.col(c).isNull() for c in r.keys])
             null_fails = F.lit(not r.allow_null)

@@ -196,7 +196,7 @@ def late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def fk_orphans_of(rows: DataFrame, master: DataFrame) -> DataFrame:
     """Rows whose product is not an active master product (1024); NULL fails."""
     rule = Q.foreign_key(1, ["producto"], master.where(F.col("mdm_statusreg") == 1), ["product_code"],
-                         Severity.EXCLUDE)
+                         Severity.EXCLUDE, broadcast=True)
     flagged = Q.flag(rows, [rule])
     return (flagged.where(F.col(Q.FLAG.format(1)))
             .select("file_name", "line_no", "producto", F.lit(Codes.FOREIGN_KEY).alias("dq_error_code")))

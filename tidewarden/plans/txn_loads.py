@@ -163,7 +163,7 @@ def partition_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def fk_exclude_load(spark: SparkSession, data_dir: str, day: str = "20240315") -> DataFrame:
     """One day's files loaded while excluding rows whose product the master does not hold active."""
     master = read_landed(spark, data_dir, "product_master").where(F.col("mdm_statusreg") == 1)
-    fk = Q.foreign_key(9, ["producto"], master, ["product_code"], Severity.EXCLUDE, broadcast=False)
+    fk = Q.foreign_key(9, ["producto"], master, ["product_code"], Severity.EXCLUDE, broadcast=True)
     files = F.col("file_name").startswith(f"txn_{day}_")
     loads, final = partition_replace_state(spark, data_dir, files, [fk], materialize=True)
     path = write_daily_table(spark, loads, final, "txn_daily_fk", "txn_fk_exclude_load")
