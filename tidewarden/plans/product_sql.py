@@ -269,3 +269,117 @@ SELECT product_code, year(launch_ts)::INT AS launch_year, month(launch_ts)::INT
   date_trunc('month', CAST(mdm_fhchange AS DATE))::DATE AS first_change_month
 FROM product_master
 """
+
+EMPTY_TARGET_LOAD_SQL = FULL_LOAD_CTE.replace("FROM product_master m FULL OUTER JOIN", "FROM (SELECT * FROM product_master WHERE false) m FULL OUTER JOIN") + """
+SELECT k_code AS product_code, n_name AS product_name, n_category AS category, n_price AS unit_price,
+  n_stock AS stock, n_weight AS weight_kg, n_launch AS launch_ts, n_description AS description,
+  TIMESTAMPTZ '2024-01-01 06:00:00+00' AS mdm_fhnew, NULL AS mdm_fhchange, 'load_products' AS mdm_processnew,
+  NULL AS mdm_processchange, 1 AS mdm_statusreg
+FROM j WHERE k_code IS NOT NULL
+"""
+
+AUDIT_RENAME_SQL = "SELECT * EXCLUDE (mdm_fhnew, mdm_fhchange, mdm_processnew, mdm_processchange, mdm_statusreg), " \
+    "mdm_fhnew AS created_at, mdm_fhchange AS changed_at, mdm_processnew AS created_by, " \
+    "mdm_processchange AS changed_by, mdm_statusreg AS row_status FROM (" + FULL_LOAD_SQL + ")"
+
+NEW_ROWS_LIMIT_SQL = CONFORMED_CTE + """,
+feed AS (SELECT DISTINCT file_date, product_code, product_name, category, unit_price, stock, weight_kg, launch_ts,
+  description FROM conformed),
+checked AS (SELECT *,
+  NOT coalesce(regexp_full_match(product_code, 'P[0-9]{9}'), true)
+  OR (product_code IS NOT NULL AND count(*) OVER (PARTITION BY file_date, product_code) > 1)
+  OR product_code IS NULL OR product_name IS NULL OR category IS NULL OR unit_price IS NULL OR launch_ts IS NULL AS bad
+  FROM feed),
+n AS (SELECT file_date, count(DISTINCT product_code) FILTER (WHERE NOT bad
+  AND product_code NOT IN (SELECT product_code FROM product_master)) AS new_rows FROM checked GROUP BY 1),
+a AS (SELECT count(*) FILTER (WHERE mdm_statusreg = 1) AS active_rows FROM product_master)
+SELECT file_date AS snapshot_date, new_rows, active_rows,
+  CASE WHEN new_rows > 2000 THEN 1005 WHEN new_rows > 0.05 * active_rows THEN 1006 END AS error_code FROM n, a
+"""
+
+DQ_VIOLATIONS_SQL = CONFORMED_CTE + """,
+s AS (SELECT * FROM conformed WHERE file_date = DATE '2024-02-01'),
+f AS (SELECT file_name, line_no, product_code,
+  product_code IS NULL AS f1,
+  NOT coalesce(regexp_full_match(product_code, 'P[0-9]{9}'), true) AS f2,
+  product_code IS NOT NULL AND count(*) OVER (PARTITION BY product_code) > 1 AS f3,
+  NOT coalesce(length(product_name) BETWEEN 3 AND 40, true) AS f4,
+  NOT coalesce(unit_price BETWEEN 0.01 AND 99999.9999, true) AS f5,
+  NOT coalesce(launch_ts BETWEEN TIMESTAMP '2015-01-01 00:00:00' AND TIMESTAMP '2024-02-01 00:00:00', true) AS f6,
+  category IS NULL AS f7, stock IS NULL AS f8 FROM s)
+SELECT file_name, line_no, product_code, r.id AS dq_dq_id, r.col AS dq_error_columnname, r.code AS dq_error_code,
+  r.sev AS dq_error_notification
+FROM f, (VALUES (1, 'product_code', 1023, 'ERROR'), (2, 'product_code', 1041, 'ERROR'),
+  (3, 'product_code', 1018, 'ERROR'), (4, 'product_name', 1020, 'WARNING'), (5, 'unit_price', 1021, 'WARNING'),
+  (6, 'launch_ts', 1022, 'WARNING'), (7, 'category', 1023, 'WARNING'), (8, 'stock', 1023, 'WARNING')) r(id, col, code, sev)
+WHERE (r.id = 1 AND f1) OR (r.id = 2 AND f2) OR (r.id = 3 AND f3) OR (r.id = 4 AND f4) OR (r.id = 5 AND f5)
+  OR (r.id = 6 AND f6) OR (r.id = 7 AND f7) OR (r.id = 8 AND f8)
+"""
+
+CONFORM_UNTRIMMED_SQL = CONFORMED_CTE.replace(
+    "CASE WHEN lower(trim(product_code)) = 'null' THEN NULL ELSE trim(product_code) END",
+    "CASE WHEN lower(product_code) = 'null' THEN NULL ELSE product_code END").replace(
+    "CASE WHEN lower(trim(product_name)) = 'null' THEN NULL ELSE trim(product_name) END",
+    "CASE WHEN lower(product_name) = 'null' THEN NULL ELSE product_name END").replace(
+    "CASE WHEN lower(trim(category)) = 'null' THEN NULL ELSE trim(category) END",
+    "CASE WHEN lower(category) = 'null' THEN NULL ELSE category END").replace(
+    "CASE WHEN lower(trim(description)) = 'null' THEN NULL ELSE trim(description) END",
+    "CASE WHEN lower(description) = 'null' THEN NULL ELSE description END") + "SELECT * FROM conformed"
+
+CELLS_SQL = """
+WITH m AS (SELECT * FROM product_master),
+c AS (
+  SELECT product_code AS row_key, 'd' AS family, 'product_name' AS qualifier, product_name AS value FROM m
+  UNION ALL SELECT product_code, 'd', 'category', category FROM m
+  UNION ALL SELECT product_code, 'd', 'unit_price', CAST(unit_price AS VARCHAR) FROM m
+  UNION ALL SELECT product_code, 'd', 'stock', CAST(stock AS VARCHAR) FROM m
+  UNION ALL SELECT product_code, 'd', 'weight_kg', CAST(weight_kg AS VARCHAR) FROM m
+  UNION ALL SELECT product_code, 'd', 'launch_ts', CAST(CAST(launch_ts AT TIME ZONE 'UTC' AS TIMESTAMP) AS VARCHAR) FROM m
+  UNION ALL SELECT product_code, 'd', 'description', description FROM m
+  UNION ALL SELECT product_code, 'm', 'mdm_fhnew', CAST(CAST(mdm_fhnew AT TIME ZONE 'UTC' AS TIMESTAMP) AS VARCHAR) FROM m
+  UNION ALL SELECT product_code, 'm', 'mdm_fhchange', CAST(CAST(mdm_fhchange AT TIME ZONE 'UTC' AS TIMESTAMP) AS VARCHAR)
+    FROM m
+  UNION ALL SELECT product_code, 'm', 'mdm_processnew', mdm_processnew FROM m
+  UNION ALL SELECT product_code, 'm', 'mdm_processchange', mdm_processchange FROM m
+  UNION ALL SELECT product_code, 'm', 'mdm_statusreg', CAST(mdm_statusreg AS VARCHAR) FROM m)
+SELECT *, value IS NULL AS delete_cell FROM c
+"""
+
+# Correction files in (file date, file name) order; failing files skipped.
+PATCH_SQL = """
+WITH ev AS (SELECT *, strptime(regexp_extract(patch_file, '_([0-9]{8})_', 1), '%Y%m%d')::DATE AS d,
+    starts_with(patch_file, 'patch_price') AS is_price FROM product_patches),
+dup AS (SELECT DISTINCT patch_file FROM ev WHERE product_code IS NOT NULL GROUP BY patch_file, product_code
+        HAVING count(*) > 1),
+unk AS (SELECT DISTINCT patch_file FROM ev
+        WHERE product_code IS NULL OR product_code NOT IN (SELECT product_code FROM product_master)),
+np AS (SELECT DISTINCT patch_file FROM ev WHERE is_price AND unit_price IS NULL),
+ok AS (SELECT * FROM ev WHERE patch_file NOT IN (SELECT patch_file FROM dup)
+       AND patch_file NOT IN (SELECT patch_file FROM unk) AND patch_file NOT IN (SELECT patch_file FROM np)),
+pe AS (SELECT o.product_code, o.d, o.patch_file, o.unit_price AS v,
+         CASE WHEN row_number() OVER w = 1 THEN m.unit_price ELSE lag(o.unit_price) OVER w END AS prev,
+         row_number() OVER (PARTITION BY o.product_code ORDER BY o.d DESC, o.patch_file DESC) AS last
+       FROM ok o JOIN product_master m USING (product_code) WHERE o.is_price
+       WINDOW w AS (PARTITION BY o.product_code ORDER BY o.d, o.patch_file)),
+se AS (SELECT o.product_code, o.d, o.patch_file, o.stock AS v,
+         CASE WHEN row_number() OVER w = 1 THEN m.stock ELSE lag(o.stock) OVER w END AS prev,
+         row_number() OVER (PARTITION BY o.product_code ORDER BY o.d DESC, o.patch_file DESC) AS last
+       FROM ok o JOIN product_master m USING (product_code) WHERE NOT o.is_price
+       WINDOW w AS (PARTITION BY o.product_code ORDER BY o.d, o.patch_file)),
+ts AS (SELECT product_code, max(d) AS d FROM (
+         SELECT product_code, d FROM pe WHERE v IS DISTINCT FROM prev
+         UNION ALL SELECT product_code, d FROM se WHERE v IS DISTINCT FROM prev) GROUP BY 1)
+SELECT m.product_code, m.product_name, m.category,
+  CASE WHEN p.product_code IS NOT NULL THEN p.v ELSE m.unit_price END AS unit_price,
+  CASE WHEN s.product_code IS NOT NULL THEN s.v ELSE m.stock END AS stock,
+  m.weight_kg, m.launch_ts, m.description, m.mdm_fhnew,
+  CASE WHEN t.product_code IS NOT NULL THEN (t.d + INTERVAL 7 HOUR)::TIMESTAMP AT TIME ZONE 'UTC'
+       ELSE m.mdm_fhchange END AS mdm_fhchange,
+  m.mdm_processnew,
+  CASE WHEN t.product_code IS NOT NULL THEN 'patch_products' ELSE m.mdm_processchange END AS mdm_processchange,
+  m.mdm_statusreg
+FROM product_master m
+LEFT JOIN (SELECT * FROM pe WHERE last = 1) p USING (product_code)
+LEFT JOIN (SELECT * FROM se WHERE last = 1) s USING (product_code)
+LEFT JOIN ts t USING (product_code)
+"""
