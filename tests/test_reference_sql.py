@@ -49,6 +49,11 @@ CASES = [
     (products.conform_untrimmed, product_sql.CONFORM_UNTRIMMED_SQL),
     (product_views.cells, product_sql.CELLS_SQL),
     (product_store.patch, product_sql.PATCH_SQL),
+    (product_views.store_orc, product_sql.MASTER_SQL),
+    (product_views.store_avro, product_sql.MASTER_SQL),
+    (product_views.store_connector, product_sql.MASTER_SQL),
+    (products.unmapped_required, product_sql.MASTER_SQL),
+    (txn_loads.write_file_count, txn_sql.CONFORM_SQL),
     (products.update_only, product_sql.UPDATE_ONLY_SQL),
     (products.mapping_rules, product_sql.MAPPING_RULES_SQL),
     (products.change_trace, product_sql.CHANGE_TRACE_SQL),

@@ -383,3 +383,6 @@ LEFT JOIN (SELECT * FROM pe WHERE last = 1) p USING (product_code)
 LEFT JOIN (SELECT * FROM se WHERE last = 1) s USING (product_code)
 LEFT JOIN ts t USING (product_code)
 """
+
+# Round trips through a storage format return the master unchanged.
+MASTER_SQL = "SELECT * FROM product_master"
