@@ -47,6 +47,9 @@ def check_daily_loads(rows: DataFrame, extra_rules: list[Q.Rule] = (), scope: st
     derived from one parse of the raw lines instead of one each.
     """
     collapsed = T.collapse(rows, [scope])
+    if materialize:
+        # the key checks read the collapsed rows twice (key counts and the rows)
+        collapsed = collapsed.checkpoint(eager=True)
     rules = T.load_rules() + list(extra_rules)
     flagged = Q.flag(collapsed, rules, [scope])
     if materialize:
