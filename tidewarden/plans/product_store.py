@@ -110,6 +110,7 @@ class MasterStore:
     def backfill(self, data_dir: str, first: date, months: int, max_new_fraction: float | None = 0.05) -> date | None:
         """Load ``months`` consecutive monthly snapshots from ``first``; return the first failed date."""
         done = self.table.events_done()
+        failed = None
         for i in range(months):
             y, m = divmod(first.month - 1 + i, 12)
             when = date(first.year + y, m + 1, 1)
@@ -117,9 +118,14 @@ class MasterStore:
                 continue
             try:
                 self.load_snapshot(data_dir, when, max_new_fraction)
-            except LoadFailed:
-                return when
-        return None
+            except LoadFailed as e:
+                failed = (when, e.code, str(e))
+                break
+        report = [(first, months, failed[0] if failed else None, failed[1] if failed else None,
+                   failed[2] if failed else "")]
+        self.spark.createDataFrame(report, "first_date date, months int, failed_date date, error_code int, "
+                                           "message string").write.mode("append").parquet(self._path("backfill_log"))
+        return failed[0] if failed else None
 
     def replay(self, data_dir: str, snapshots: tuple[date, ...] = P.SNAPSHOT_DATES) -> list[str]:
         """Snapshots and correction files in date order; snapshots first on a shared date."""
