@@ -17,6 +17,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewarden.operators.merge import MergeResult
 from tidewarden.operators.patch import apply_patches, check_patch_files
 from tidewarden.plans import products as P
 from tidewarden.plans import txn as T
@@ -89,6 +90,8 @@ class MasterStore:
         checked.violations.write.mode("append").parquet(self._path("violations"))
         result = P.snapshot_merge(stored, checked, run)
         if max_new_fraction is not None:
+            # the limit check and the write both need the merge: compute it once
+            result = MergeResult(result.merged.checkpoint(eager=True), result.changes)
             counts = (result.merged.agg(F.count_if(F.col("_action") == "insert").alias("new"))
                       .crossJoin(stored.agg(F.count_if(F.col("mdm_statusreg") == 1).alias("active")))
                       .collect()[0])
