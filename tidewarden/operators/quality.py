@@ -287,6 +287,7 @@ class QualityResult:
     kept: DataFrame
     violations: DataFrame
     summary: DataFrame
+    source: DataFrame | None = None  # the checked input rows
 
 
 def run_rules(df: DataFrame, rules: list[Rule], scope: list[str] | tuple[str, ...] = (),
@@ -315,4 +316,4 @@ def run_rules(df: DataFrame, rules: list[Rule], scope: list[str] | tuple[str, ..
     viol = parts[0]
     for p in parts[1:]:
         viol = viol.unionByName(p)
-    return QualityResult(flagged=phase2, kept=kept, violations=viol, summary=summ)
+    return QualityResult(flagged=phase2, kept=kept, violations=viol, summary=summ, source=df)

@@ -86,7 +86,7 @@ class MasterStore:
         lines = P.product_lines(self.spark, data_dir, when)
         P.control_records_of(lines).withColumn("run_id", F.lit(run.run_id)).write.mode("append").parquet(
             self._path("control"))
-        checked = P.checked_feed(self.spark, data_dir, when, run.run_id)
+        checked = P.checked_feed(self.spark, data_dir, when, run.run_id, materialize=True)
         checked.violations.write.mode("append").parquet(self._path("violations"))
         result = P.snapshot_merge(stored, checked, run)
         if max_new_fraction is not None:

@@ -116,8 +116,16 @@ def collapse_feed(rows: DataFrame, scope: list[str] = ()) -> DataFrame:
     return rows.select(*scope, "product_code", *DATA_COLUMNS).distinct()
 
 
-def checked_feed(spark: SparkSession, data_dir: str, when: date, run_id: str = "") -> Q.QualityResult:
+def checked_feed(spark: SparkSession, data_dir: str, when: date, run_id: str = "",
+                 materialize: bool = False) -> Q.QualityResult:
+    """The snapshot of ``when`` conformed, collapsed and checked by the feed rules.
+
+    With ``materialize`` the collapsed feed is checkpointed once, so the kept
+    rows, the violations and the delivered keys all come from one parse.
+    """
     feed = collapse_feed(conform(product_lines(spark, data_dir, when)))
+    if materialize:
+        feed = feed.checkpoint(eager=True)
     return Q.run_rules(feed, feed_rules(), run_id=run_id or None)
 
 
@@ -135,8 +143,7 @@ def snapshot_merge(stored: DataFrame, checked: Q.QualityResult, run: Run, mode:
     present = None
     if mode == FULL:
         # every delivered code counts as present, including codes whose rows were excluded
-        present = checked.kept.select("product_code").unionByName(
-            checked.violations.select("product_code"))
+        present = checked.source.select("product_code")
     return merge(stored, checked.kept, KEY, mappings or default_mappings(), run, mode, present, audit)
 
 
