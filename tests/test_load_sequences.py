@@ -68,3 +68,21 @@ def test_replay_matches_sequential_sql(spark, small_dir):
     expected = rows(con.execute("SELECT * FROM cur").fetchall())
     got = rows(product_store.master_replay(spark, small_dir).collect())
     assert got == expected
+
+
+def test_orphans_after_backfill_match_sequential_sql(spark, small_dir):
+    from tidewarden.plans import txn_sql
+
+    con = connect(small_dir)
+    for when in DATES:
+        active = con.execute("SELECT count(*) FROM cur WHERE mdm_statusreg = 1").fetchone()[0]
+        new = con.execute(f"SELECT count(*) FROM ({load_sql(when, 'cur')}) WHERE mdm_fhnew = "
+                          f"TIMESTAMPTZ '{when:%Y-%m-%d} 06:00:00+00'").fetchone()[0]
+        if new * 100 > 5 * active:
+            break
+        step(con, load_sql(when, "cur"))
+    orphans = txn_sql.FK_ORPHANS_SQL.replace("FROM product_master m", "FROM cur m")
+    sql = f"SELECT * FROM ({orphans}) WHERE file_name LIKE 'txn_202403%'"
+    expected = rows(con.execute(sql).fetchall())
+    got = rows(product_store.orphans_after_backfill(spark, small_dir).collect())
+    assert got == expected
