@@ -38,6 +38,7 @@ CASES = [
     (products.conform_job, product_sql.CONFORM_SQL),
     (products.control_records, product_sql.CONTROL_RECORDS_SQL),
     (products.dq_summary, product_sql.DQ_SUMMARY_SQL),
+    (products.dq_summary_csv, product_sql.DQ_SUMMARY_SQL),
     (product_store.full_load, product_sql.FULL_LOAD_SQL),
     (products.load_outcomes, product_sql.LOAD_OUTCOMES_SQL),
     (product_views.unique_names, product_sql.UNIQUE_NAMES_SQL),

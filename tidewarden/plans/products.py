@@ -212,7 +212,11 @@ def dq_summary_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     export_csv(summ, path)
     schema = ("dq_id int, column_name string, dq_error_code int, dq_notification string, rows_total bigint, "
               "rows_ok bigint, rows_error bigint, is_error boolean, is_warning boolean")
-    return spark.read.schema(schema).option("header", True).csv(path)
+    back = spark.read.schema(schema).option("header", True).csv(path)
+    files = back.select(F.input_file_name()).distinct().count()
+    if files != 1:
+        raise RuntimeError(f"expected one CSV file, found {files}")
+    return back
 
 
 def load_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
