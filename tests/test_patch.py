@@ -36,6 +36,10 @@ def test_outcomes_and_values(spark):
     assert got == {"patch_price_20240210_S00.csv": "applied", "patch_stock_20240215_S00.csv": "applied",
                    "patch_price_20240220_S00.csv": "1046", "patch_price_20240221_S00.csv": "1045",
                    "patch_price_20240222_S00.csv": "1023", "patch_price_20240301_S00.csv": "applied"}
+    sizes = {r.patch_file: (r.file_date.isoformat(), r.patch_rows) for r in outcomes.collect()}
+    assert sizes["patch_price_20240220_S00.csv"] == ("2024-02-20", 2)
+    assert sizes["patch_stock_20240215_S00.csv"] == ("2024-02-15", 2)
+    assert sizes["patch_price_20240301_S00.csv"] == ("2024-03-01", 1)
     rows = {r.product_code: r for r in new.collect()}
     assert rows["P1"].unit_price == Decimal("1.5000") and rows["P1"].stock == 11
     assert rows["P1"].mdm_fhchange == datetime(2024, 2, 15, 7) and rows["P1"].mdm_processchange == "patch_products"

@@ -17,6 +17,7 @@ CASES = [
     (txn.conditional_counts, txn_sql.CONDITIONAL_COUNTS_SQL),
     (txn_loads.quarantine, txn_sql.QUARANTINE_SQL),
     (txn_loads.one_value_guard, txn_sql.ONE_VALUE_GUARD_SQL),
+    (txn_loads.load_log, txn_sql.LOAD_LOG_SQL),
     (txn_loads.partition_replace, txn_sql.PARTITION_REPLACE_SQL),
     (txn_loads.daily_company_totals, txn_sql.DAILY_COMPANY_TOTALS_SQL),
     (txn_loads.partition_append, txn_sql.PARTITION_APPEND_SQL),
@@ -50,6 +51,7 @@ CASES = [
     (products.conform_untrimmed, product_sql.CONFORM_UNTRIMMED_SQL),
     (product_views.cells, product_sql.CELLS_SQL),
     (product_store.patch, product_sql.PATCH_SQL),
+    (product_store.patch_outcomes, product_sql.PATCH_OUTCOMES_SQL),
     (product_views.store_orc, product_sql.MASTER_SQL),
     (product_views.store_avro, product_sql.MASTER_SQL),
     (product_views.store_connector, product_sql.MASTER_SQL),

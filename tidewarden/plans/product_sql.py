@@ -384,5 +384,22 @@ LEFT JOIN (SELECT * FROM se WHERE last = 1) s USING (product_code)
 LEFT JOIN ts t USING (product_code)
 """
 
+# The correction job's log: per file, its date, rows and the first failed
+# check in order (1046 repeated key, 1045 unknown or NULL key, 1023 missing price).
+PATCH_OUTCOMES_SQL = """
+WITH ev AS (SELECT *, strptime(regexp_extract(patch_file, '_([0-9]{8})_', 1), '%Y%m%d')::DATE AS d,
+    starts_with(patch_file, 'patch_price') AS is_price FROM product_patches),
+dup AS (SELECT DISTINCT patch_file FROM ev WHERE product_code IS NOT NULL GROUP BY patch_file, product_code
+        HAVING count(*) > 1),
+unk AS (SELECT DISTINCT patch_file FROM ev
+        WHERE product_code IS NULL OR product_code NOT IN (SELECT product_code FROM product_master)),
+np AS (SELECT DISTINCT patch_file FROM ev WHERE is_price AND unit_price IS NULL),
+f AS (SELECT patch_file, min(d) AS file_date, count(*) AS patch_rows FROM ev GROUP BY patch_file),
+j AS (SELECT f.*, CASE WHEN patch_file IN (SELECT patch_file FROM dup) THEN 1046
+                      WHEN patch_file IN (SELECT patch_file FROM unk) THEN 1045
+                      WHEN patch_file IN (SELECT patch_file FROM np) THEN 1023 END AS error_code FROM f)
+SELECT *, coalesce(CAST(error_code AS VARCHAR), 'applied') AS outcome FROM j
+"""
+
 # Round trips through a storage format return the master unchanged.
 MASTER_SQL = "SELECT * FROM product_master"

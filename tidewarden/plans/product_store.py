@@ -40,16 +40,23 @@ def patch_events(patches: DataFrame) -> DataFrame:
         is_price.alias("_set_unit_price"), (~is_price).alias("_set_stock"))
 
 
+def judge_patch_files(stored: DataFrame, ev: DataFrame) -> DataFrame:
+    """Per correction file: its date, rows and outcome (applied, 1046, 1045 or 1023) against ``stored``."""
+    outcomes = check_patch_files(ev, stored.select("product_code"), "patch_file", "product_code",
+                                 {"price": F.col("_set_unit_price") & F.col("unit_price").isNull()})
+    files = ev.groupBy("patch_file").agg(F.min("file_date").alias("file_date"),
+                                         F.count(F.lit(1)).alias("patch_rows"))
+    return files.join(outcomes, "patch_file", "left")
+
+
 def patch_master(stored: DataFrame, patches: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Apply correction files in (file date, file name) order; return (master, outcome per file)."""
     ev = patch_events(patches)
-    outcomes = check_patch_files(ev, stored.select("product_code"), "patch_file", "product_code",
-                                 {"price": F.col("_set_unit_price") & F.col("unit_price").isNull()})
+    outcomes = judge_patch_files(stored, ev)
     applied = ev.join(outcomes.where(F.col("outcome") == "applied").select("patch_file"), "patch_file", "left_semi")
     new = apply_patches(stored, applied, "product_code", ["unit_price", "stock"], ["file_date", "patch_file"],
                         "_stamp", PATCH_PROCESS)
-    files = ev.select("patch_file", "file_date").distinct()
-    return new, files.join(outcomes, "patch_file", "left")
+    return new, outcomes
 
 
 @dataclass
@@ -179,6 +186,12 @@ def patch(spark: SparkSession, data_dir: str) -> DataFrame:
     return new.select(*P.MASTER_COLUMNS)
 
 
+def patch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The correction job's log: one row per file with its date, rows and outcome against the master."""
+    stored = P.master(spark, data_dir)
+    return judge_patch_files(stored, patch_events(read_landed(spark, data_dir, "product_patches")))
+
+
 def snapshot_backfill_store(spark: SparkSession, data_dir: str, first: date = date(2024, 1, 1),
                             months: int = 3) -> tuple[MasterStore, date | None]:
     store = MasterStore.start(spark, new_work_dir(spark, "product_backfill"), P.master(spark, data_dir))

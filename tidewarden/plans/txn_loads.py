@@ -36,6 +36,7 @@ class DailyLoads:
     kept: DataFrame  # kept rows tagged with file_name
     violations: DataFrame  # one row per (row, failed rule) per load
     guard: DataFrame  # per load: kept rows, periodo values, error 1015
+    collapsed: DataFrame  # distinct rows per load with their number of copies
 
 
 def check_daily_loads(rows: DataFrame, extra_rules: list[Q.Rule] = (), scope: str = "file_name",
@@ -57,7 +58,22 @@ def check_daily_loads(rows: DataFrame, extra_rules: list[Q.Rule] = (), scope: st
     kept = Q.drop_flags(flagged.where(~Q.any_failed(rules))).select(scope, "line_no", *T.FIELDS)
     violations = Q.violations(flagged, rules, [scope, "line_no", *T.FIELDS])
     guard = guard_one_value(kept, scope, "periodo")
-    return DailyLoads(kept=kept, violations=violations, guard=guard)
+    return DailyLoads(kept=kept, violations=violations, guard=guard, collapsed=collapsed)
+
+
+def load_log_of(loads: DailyLoads, files: DataFrame, scope: str = "file_name") -> DataFrame:
+    """Per load listed in ``files``: lines read, distinct rows, rows kept, days held and the outcome.
+
+    A load whose kept rows span several days is refused (1015); every other
+    load is applied, an empty one replacing nothing.
+    """
+    sizes = loads.collapsed.groupBy(scope).agg(F.sum("copies").alias("data_rows"),
+                                               F.count(F.lit(1)).alias("distinct_rows"))
+    return (files.join(sizes, scope, "left").join(loads.guard, scope, "left")
+            .select(scope, *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+                             for c in ("data_rows", "distinct_rows", "kept_rows", "periodo_values")],
+                    "error_code",
+                    F.coalesce(F.col("error_code").cast("string"), F.lit("applied")).alias("outcome")))
 
 
 def replace_final(loads: DailyLoads) -> DataFrame:
@@ -94,8 +110,7 @@ def write_daily_table(spark: SparkSession, loads: DailyLoads, final: DataFrame,
     write_partitioned(final, table, T.PARTITIONS)
     (loads.violations.withColumn("dq_control_id", F.lit(run_id))
      .write.mode("append").parquet(os.path.join(root, "violations")))
-    log = loads.guard.withColumn("outcome", F.when(F.col("error_code").isNull(), F.lit("applied"))
-                                 .otherwise(F.col("error_code").cast("string")))
+    log = load_log_of(loads, loads.collapsed.select("file_name").distinct())
     log.withColumn("run_id", F.lit(run_id)).write.mode("append").parquet(os.path.join(root, "load_log"))
     return table
 
@@ -124,6 +139,12 @@ def one_value_guard(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.coalesce("periodo_values", F.lit(0)).alias("periodo_values"), "error_code"))
 
 
+def load_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily loads' log: one row per delivered file with its row counts and outcome."""
+    lines = T.txn_lines(spark, data_dir)
+    return load_log_of(check_daily_loads(T.conform(lines)), lines.select("file_name").distinct())
+
+
 def daily_company_totals_of(table: DataFrame) -> DataFrame:
     amount = F.col("cantidad").cast("bigint") * F.col("precio").cast("bigint")
     return table.groupBy("periodo", "empresa").agg(

@@ -76,6 +76,19 @@ SELECT f.file_name, coalesce(g.kept_rows, 0) AS kept_rows, coalesce(g.periodo_va
 FROM (SELECT DISTINCT file_name FROM txn_lines) f LEFT JOIN guard g USING (file_name)
 """
 
+# The load log: per delivered file, lines read, distinct rows, rows kept,
+# days held and the outcome (refused with 1015 when several days are kept).
+LOAD_LOG_SQL = LOAD_CHECKS_CTE + """
+SELECT f.file_name, coalesce(s.data_rows, 0) AS data_rows, coalesce(d.distinct_rows, 0) AS distinct_rows,
+  coalesce(g.kept_rows, 0) AS kept_rows, coalesce(g.periodo_values, 0) AS periodo_values,
+  CASE WHEN g.periodo_values > 1 THEN 1015 END AS error_code,
+  CASE WHEN g.periodo_values > 1 THEN '1015' ELSE 'applied' END AS outcome
+FROM (SELECT DISTINCT file_name FROM txn_lines) f
+LEFT JOIN (SELECT file_name, count(*) AS data_rows FROM conformed GROUP BY 1) s USING (file_name)
+LEFT JOIN (SELECT file_name, count(*) AS distinct_rows FROM collapsed GROUP BY 1) d USING (file_name)
+LEFT JOIN guard g USING (file_name)
+"""
+
 # Replaying the per-file loads in file name order: each (periodo, empresa)
 # keeps the rows of the last successful load that held it.
 PARTITION_REPLACE_SQL = LOAD_CHECKS_CTE + """,
