@@ -36,7 +36,7 @@ class DailyLoads:
     kept: DataFrame  # kept rows tagged with file_name
     violations: DataFrame  # one row per (row, failed rule) per load
     guard: DataFrame  # per load: kept rows, periodo values, error 1015
-    collapsed: DataFrame  # distinct rows per load with their number of copies
+    checked: DataFrame  # every distinct row per load: copies, periodo and whether it is kept
 
 
 def check_daily_loads(rows: DataFrame, extra_rules: list[Q.Rule] = (), scope: str = "file_name",
@@ -58,22 +58,29 @@ def check_daily_loads(rows: DataFrame, extra_rules: list[Q.Rule] = (), scope: st
     kept = Q.drop_flags(flagged.where(~Q.any_failed(rules))).select(scope, "line_no", *T.FIELDS)
     violations = Q.violations(flagged, rules, [scope, "line_no", *T.FIELDS])
     guard = guard_one_value(kept, scope, "periodo")
-    return DailyLoads(kept=kept, violations=violations, guard=guard, collapsed=collapsed)
+    checked = flagged.select(scope, "copies", "periodo", (~Q.any_failed(rules)).alias("kept"))
+    return DailyLoads(kept=kept, violations=violations, guard=guard, checked=checked)
 
 
-def load_log_of(loads: DailyLoads, files: DataFrame, scope: str = "file_name") -> DataFrame:
-    """Per load listed in ``files``: lines read, distinct rows, rows kept, days held and the outcome.
+def load_log_of(loads: DailyLoads, files: DataFrame | None = None, scope: str = "file_name") -> DataFrame:
+    """Per load: lines read, distinct rows, rows kept, days held and the outcome.
 
     A load whose kept rows span several days is refused (1015); every other
-    load is applied, an empty one replacing nothing.
+    load is applied. ``files`` lists loads to report even when they hold no
+    data rows (an empty load replaces nothing). All counts come from one
+    map-side-combined aggregate over the checked rows.
     """
-    sizes = loads.collapsed.groupBy(scope).agg(F.sum("copies").alias("data_rows"),
-                                               F.count(F.lit(1)).alias("distinct_rows"))
-    return (files.join(sizes, scope, "left").join(loads.guard, scope, "left")
-            .select(scope, *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
-                             for c in ("data_rows", "distinct_rows", "kept_rows", "periodo_values")],
-                    "error_code",
-                    F.coalesce(F.col("error_code").cast("string"), F.lit("applied")).alias("outcome")))
+    periodo_values = F.count_distinct(F.when(F.col("kept"), F.col("periodo")))
+    log = loads.checked.groupBy(scope).agg(
+        F.sum("copies").alias("data_rows"), F.count(F.lit(1)).alias("distinct_rows"),
+        F.count_if("kept").alias("kept_rows"), periodo_values.alias("periodo_values"))
+    if files is not None:
+        log = files.join(log, scope, "left")
+    error = F.when(F.col("periodo_values") > 1, F.lit(Codes.ONE_VALUE_PARTITION))
+    return log.select(scope, *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+                               for c in ("data_rows", "distinct_rows", "kept_rows", "periodo_values")],
+                      error.alias("error_code"),
+                      F.coalesce(error.cast("string"), F.lit("applied")).alias("outcome"))
 
 
 def replace_final(loads: DailyLoads) -> DataFrame:
@@ -110,7 +117,7 @@ def write_daily_table(spark: SparkSession, loads: DailyLoads, final: DataFrame,
     write_partitioned(final, table, T.PARTITIONS)
     (loads.violations.withColumn("dq_control_id", F.lit(run_id))
      .write.mode("append").parquet(os.path.join(root, "violations")))
-    log = load_log_of(loads, loads.collapsed.select("file_name").distinct())
+    log = load_log_of(loads)
     log.withColumn("run_id", F.lit(run_id)).write.mode("append").parquet(os.path.join(root, "load_log"))
     return table
 
