@@ -16,6 +16,7 @@ from tidewarden.llm.common import read_table, texts_of
 from tidewarden.llm.labelled import keep_scored, labelled_sample, with_score
 
 BUCKETS = 1 << 18
+TWICE, THRICE = 0, 1
 SAMPLE_PER_CLASS = 3000
 THRESHOLD = 0.3
 TOKEN = re.compile(r"[^\W\d_]+|\d+|[^\w\s]+|_+")
@@ -37,6 +38,7 @@ def ngrams(text: str, buckets: _Buckets) -> np.ndarray:
 
     Tokens are runs of letters, of digits and of marks, so that decorations, menus and
     separators are n-grams as well. Words in capitals differ from the same in small letters.
+    Any token said twice in a row is one shared pair, and any said three times one shared triple.
     """
     found = TOKEN.findall(text)
     one = np.fromiter(map(buckets.__getitem__, found), np.int64, len(found))
@@ -44,6 +46,9 @@ def ngrams(text: str, buckets: _Buckets) -> np.ndarray:
     present = np.zeros(BUCKETS, bool)
     present[one] = True
     present[two] = True
+    twice = one[:-1] == one[1:]
+    present[TWICE] |= twice.any()
+    present[THRICE] |= (twice[:-1] & twice[1:]).any()
     return np.flatnonzero(present)
 
 
@@ -89,10 +94,12 @@ def dual_coordinate_descent(rows: list[np.ndarray], signs: np.ndarray, costs: np
     return w * ratios, bias
 
 
-def fit(features: list[np.ndarray], labels: np.ndarray, cost: float = 1.0) -> QualityModel:
+def fit(features: list[np.ndarray], labels: np.ndarray, odds: float | None = None, cost: float = 1.0) -> QualityModel:
     """Fit the model on texts given by their n-gram buckets; ``labels`` are 1 for good texts and 0 for bad ones.
 
-    A quarter of the texts is held back to turn margins into probabilities. With one
+    A quarter of the texts is held back to turn margins into probabilities. ``odds`` says
+    how many good texts there are for a bad one where the scores are used, if not as many
+    as in the sample. With one
     class only, or no texts at all, every text gets that class's share as its score.
     """
     labels = np.asarray(labels, int)
@@ -112,6 +119,8 @@ def fit(features: list[np.ndarray], labels: np.ndarray, cost: float = 1.0) -> Qu
     check = np.flatnonzero(held) if held.any() else fitted
     margins = np.array([_unit(features[i]) * weights[features[i]].sum() + bias for i in check])
     model.scale, model.offset = _logistic(margins, labels[check])
+    if odds:
+        model.offset += float(np.log(odds * (1 - labels).sum() / labels.sum()))
     return model
 
 
@@ -146,7 +155,8 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS)
     rows = (labelled_sample(docs, labels, per_class)
             .mapInArrow(run, "doc_id long, label int, features array<int>").toArrow().sort_by("doc_id"))
     features = [x.values.to_numpy() for x in rows.column("features")]
-    return fit(features, rows.column("label").to_numpy())
+    good, bad = labels.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
+    return fit(features, rows.column("label").to_numpy(), odds=good / bad if good and bad else None)
 
 
 def scorer(model: QualityModel):

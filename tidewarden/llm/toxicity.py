@@ -121,7 +121,7 @@ def _start(docs: list[np.ndarray], labels: np.ndarray, rng: np.random.Generator)
     for d, y in zip(docs, labels):
         counts[y][np.unique(_rows(d))] += 1
     share = (counts + 2) / (np.bincount(labels, minlength=2)[:, None] + 4)
-    known = counts.sum(axis=0) >= 3
+    known = counts.sum(axis=0) >= max(3, len(docs) // 300)  # rarer words tell single texts apart, not toxic ones
     table = rng.normal(0, 0.1, (2 << TABLE_BITS, DIMS)).astype(np.float32)
     table[:, 0] = np.clip(np.log(share[1] / share[0]), -2, 2) / 2
     table[~known] = 0
@@ -230,7 +230,7 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS)
                 [b.column("doc_id"), b.column("label"), pa.array(found, pa.list_(pa.int64()))],
                 ["doc_id", "label", "words"])
 
-    rows = (labelled_sample(docs, labels, per_class)
+    rows = (labelled_sample(docs, labels, per_class).dropDuplicates(["text", "label"])  # copies would teach their own words
             .mapInArrow(run, "doc_id long, label int, words array<long>").toArrow().sort_by("doc_id"))
     return fit([x.values.to_numpy() for x in rows.column("words")], rows.column("label").to_numpy())
 
