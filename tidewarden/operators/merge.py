@@ -9,6 +9,7 @@ tables with per-column history.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -71,18 +72,20 @@ def check_mapping(mappings: list[ColumnMapping], key: list[str], required: list[
 
 
 def merge(stored: DataFrame, kept: DataFrame, key: list[str], mappings: list[ColumnMapping], run: Run,
-          mode: str = FULL, present: DataFrame | None = None, audit: AuditNames = AuditNames()) -> MergeResult:
+          mode: str = FULL, present: DataFrame | None = None, audit: AuditNames = AuditNames(),
+          keep: Callable[[DataFrame], DataFrame] = lambda df: df) -> MergeResult:
     """Merge ``kept`` feed rows into ``stored`` master rows.
 
     full: new keys are inserted; stored keys whose compared columns differ,
     or that were deleted, take the feed values; active keys absent from
     ``present`` (every delivered key, kept or excluded) are marked deleted.
     insert_only: new keys only. update_only: changed stored keys only, with
-    status and creation stamps kept.
+    status and creation stamps kept. ``keep`` may store the joined rows, from which both
+    the table and its changed cells then come.
     """
     data_cols = [m.name for m in mappings]
     tracked = [m.name for m in mappings if m.track]
-    compare = [m.name for m in mappings if m.source and not m.keep_on_update]
+    compare = [m.name for m in mappings if (m.source or m.update_expr) and not m.keep_on_update]
     stored_cols = stored.columns
     o = stored.select(*key, *[F.col(c).alias(f"_o_{c}") for c in stored_cols if c not in key],
                       F.lit(True).alias("_stored"))
@@ -118,7 +121,7 @@ def merge(stored: DataFrame, kept: DataFrame, key: list[str], mappings: list[Col
     out: dict[str, Column] = {}
     for c in data_cols:
         m = by_name[c]
-        upd = stored_val(c) if (m.keep_on_update or not m.source) else F.col(f"_upd.{c}")
+        upd = stored_val(c) if m.keep_on_update or not (m.source or m.update_expr) else F.col(f"_upd.{c}")
         out[c] = F.when(a == "insert", F.col(f"_ins.{c}")).when(a == "update", upd).otherwise(stored_val(c))
     stamp_change = a.isin("update", "delete")
     out[audit.fh_new] = F.when(a == "insert", ts).otherwise(stored_val(audit.fh_new))
@@ -149,8 +152,8 @@ def merge(stored: DataFrame, kept: DataFrame, key: list[str], mappings: list[Col
         if name.endswith("_processlog") and name not in types:
             t = T.StringType()
         cols.append(expr.cast(t).alias(name) if t is not None else expr.alias(name))
-    merged = j.select(*key, *cols, a.alias(ACTION), *[F.col(f"_o_{c}").alias(f"_prev_{c}") for c in data_cols
-                                                     if c in stored_cols])
+    merged = keep(j.select(*key, *cols, a.alias(ACTION), *[F.col(f"_o_{c}").alias(f"_prev_{c}") for c in data_cols
+                                                          if c in stored_cols]))
     changes = change_rows(merged, key, [c for c in data_cols if c in stored_cols], types, audit)
     final_cols = [*key, *out.keys(), ACTION]
     return MergeResult(merged=merged.select(*final_cols), changes=changes)

@@ -10,6 +10,8 @@ event not applied.
 from __future__ import annotations
 
 import os
+import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import date, datetime, timezone
 from decimal import Decimal
@@ -17,7 +19,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewarden.operators.merge import MergeResult
+from tidewarden.operators import quality as Q
 from tidewarden.operators.patch import apply_patches, check_patch_files
 from tidewarden.plans import products as P
 from tidewarden.plans import txn as T
@@ -85,30 +87,51 @@ class MasterStore:
         return os.path.join(self.root, name)
 
     def load_snapshot(self, data_dir: str, when: date, max_new_fraction: float | None = None,
-                      event: str | None = None) -> str:
-        """Full load of the snapshot dated ``when``; raises LoadFailed and leaves the master as it was."""
+                      event: str | None = None, max_new_rows: int | None = None, rules: Sequence[Q.Rule] = ()) -> str:
+        """Full load of the snapshot dated ``when``; raises LoadFailed and leaves the master as it was.
+
+        It fails when no file has that date, when one of ``rules`` with severity ERROR fails on
+        the rows left after exclusions, once their violations are saved, and when more new
+        rows come than ``max_new_rows`` or ``max_new_fraction`` of the active ones.
+        """
         event = event or f"snapshot:{when:%Y%m%d}"
         run = P.load_run(when)
         stored = self.current()
         lines = P.product_lines(self.spark, data_dir, when)
+        if lines.isEmpty():  # without files the whole catalogue would count as deleted
+            raise LoadFailed(Codes.NO_SOURCE_FILE, f"no product file is dated {when}", when)
         P.control_records_of(lines).withColumn("run_id", F.lit(run.run_id)).write.mode("append").parquet(
             self._path("control"))
         checked = P.checked_feed(self.spark, data_dir, when, run.run_id, materialize=True)
         checked.violations.write.mode("append").parquet(self._path("violations"))
-        result = P.snapshot_merge(stored, checked, run)
-        if max_new_fraction is not None:
-            # the limit check and the write both need the merge: compute it once
-            result = MergeResult(result.merged.checkpoint(eager=True), result.changes)
+        self._stop_on_errors(checked.kept, list(rules), run.run_id)
+        # the limits, the table and its history all need the merge: compute it once
+        result = P.snapshot_merge(stored, checked, run, keep=lambda df: df.checkpoint(eager=True))
+        if max_new_fraction is not None or max_new_rows is not None:
             counts = (result.merged.agg(F.count_if(F.col("_action") == "insert").alias("new"))
                       .crossJoin(stored.agg(F.count_if(F.col("mdm_statusreg") == 1).alias("active")))
                       .collect()[0])
-            if counts.active > 0 and Decimal(counts.new) > Decimal(str(max_new_fraction)) * counts.active:
+            if max_new_rows is not None and counts.new > max_new_rows:
+                raise LoadFailed(Codes.MAX_NEW_ROWS, f"{counts.new} new rows, {max_new_rows} allowed", when)
+            if max_new_fraction is not None and counts.active > 0 and Decimal(counts.new) > Decimal(str(max_new_fraction)) * counts.active:
                 raise LoadFailed(Codes.MAX_NEW_FRACTION, f"{counts.new} new rows for {counts.active} active rows",
                                  when)
+        # History first, in a folder of its run: a load repeated after a stop replaces it and loses nothing.
+        result.changes.write.mode("overwrite").parquet(os.path.join(self._path("oldvalue"), f"run_id={run.run_id}"))
         self.table.commit(result.table(), event, run.process, run.run_time)
-        result.changes.withColumn("run_id", F.lit(run.run_id)).write.mode("append").parquet(self._path("oldvalue"))
         return "applied"
 
+    def _stop_on_errors(self, rows: DataFrame, rules: list[Q.Rule], run_id: str) -> None:
+        """Save the violations of ``rules`` and raise the code of the first ERROR rule that failed."""
+        if not rules:
+            return
+        flagged = Q.flag(rows, rules)
+        Q.violations(flagged, rules, ["product_code"], run_id=run_id).write.mode("append").parquet(
+            self._path("rule_violations"))
+        failed = Q.summary(flagged, rules).where("is_error").orderBy("dq_id").first()
+        if failed:
+            raise LoadFailed(failed.dq_error_code, f"rule {failed.dq_id} failed on {failed.rows_error} rows", failed.dq_id)
+
     def apply_patch_files(self, patches: DataFrame, event: str) -> DataFrame:
         """Apply a group of correction files; failing files are skipped and reported."""
         new, outcomes = patch_master(self.current(), patches)
@@ -138,36 +161,34 @@ class MasterStore:
         return failed[0] if failed else None
 
     def replay(self, data_dir: str, snapshots: tuple[date, ...] = P.SNAPSHOT_DATES) -> list[str]:
-        """Snapshots and correction files in date order; snapshots first on a shared date."""
-        patches = read_landed(self.spark, data_dir, "product_patches")
-        files = sorted(r.patch_file for r in patches.select("patch_file").distinct().collect())  # file names only
-        events: list[tuple] = [(s, 0, f"snapshot:{s:%Y%m%d}", None) for s in snapshots]
-        for name in files:
-            d = datetime.strptime(name.split("_")[2], "%Y%m%d").date()
-            events.append((d, 1, f"patch:{name}", name))
-        events.sort(key=lambda e: (e[0], e[1], e[2]))
-        done = self.table.events_done()
-        applied = []
-        i = 0
-        while i < len(events):
-            d, kind, name, file = events[i]
-            if kind == 0:
-                if name not in done:
-                    self.load_snapshot(data_dir, d, None, event=name)
-                    applied.append(name)
-                i += 1
-                continue
-            group = []
-            while i < len(events) and events[i][1] == 1:
-                group.append(events[i])
-                i += 1
-            todo = [e for e in group if e[2] not in done]
-            if todo:
-                tag = ",".join(e[2] for e in todo)
-                self.apply_patch_files(patches.where(F.col("patch_file").isin([e[3] for e in todo])), tag)
-                applied.extend(e[2] for e in todo)
+        """Snapshots and correction files in date order; snapshots first on a shared date.
+
+        The files between two snapshots are applied together. A rerun leaves out the snapshots
+        and files that an earlier one has applied. Returns the events applied.
+        """
+        patches = patch_events(read_landed(self.spark, data_dir, "product_patches"))
+        applied, before = [], None
+        for when in [*sorted(snapshots), None]:
+            due = patches if before is None else patches.where(F.col("file_date") >= F.lit(before))
+            due = self._not_applied(due if when is None else due.where(F.col("file_date") < F.lit(when)))
+            if not due.isEmpty():
+                event = f"patches:{uuid.uuid4().hex}"
+                self.apply_patch_files(due.select("patch_file", "line_no", "product_code", "unit_price", "stock"), event)
+                applied.append(event)
+            if when is not None and (event := f"snapshot:{when:%Y%m%d}") not in self.table.events_done():
+                self.load_snapshot(data_dir, when, None, event=event)
+                applied.append(event)
+            before = when
         return applied
 
+    def _not_applied(self, patches: DataFrame) -> DataFrame:
+        """Rows of correction files that no committed event has judged yet."""
+        committed = self.table.log().where("status = 'committed' AND event LIKE 'patches:%'").select("event")
+        if committed.isEmpty():
+            return patches
+        judged = self.spark.read.parquet(self._path("patch_outcomes")).join(committed, "event", "left_semi")
+        return patches.join(judged.select("patch_file"), "patch_file", "left_anti")
+
 
 def full_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The January snapshot merged into the master, with violations, history and a backup written."""

@@ -8,6 +8,7 @@ date. The jobs conform the lines and load them into the product master.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from datetime import date, datetime, timezone
 from decimal import Decimal
 
@@ -139,12 +140,13 @@ def load_run(when: date, process: str = "load_products", hour: int = 6) -> Run:
 
 
 def snapshot_merge(stored: DataFrame, checked: Q.QualityResult, run: Run, mode: str = FULL,
-                   mappings: list[ColumnMapping] | None = None, audit: AuditNames = AuditNames()) -> MergeResult:
+                   mappings: list[ColumnMapping] | None = None, audit: AuditNames = AuditNames(),
+                   keep: Callable[[DataFrame], DataFrame] = lambda df: df) -> MergeResult:
     present = None
     if mode == FULL:
         # every delivered code counts as present, including codes whose rows were excluded
         present = checked.source.select("product_code")
-    return merge(stored, checked.kept, KEY, mappings or default_mappings(), run, mode, present, audit)
+    return merge(stored, checked.kept, KEY, mappings or default_mappings(), run, mode, present, audit, keep)
 
 
 # Jobs ------------------------------------------------------------------------------

@@ -3,7 +3,7 @@
 Each load writes the whole new state to a fresh version folder and only then
 appends a row to the version log, so readers never see a half-written load
 and a failed load leaves the current version in place. Older versions stay
-readable as backups; ``retain`` keeps the newest N of them.
+readable as backups; ``retain`` keeps the newest N besides the current one.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +29,10 @@ class VersionedTable:
     def log(self) -> DataFrame:
         try:
             return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
-        except Exception:  # no version written yet
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+            # no version written yet
             return self.spark.createDataFrame([], LOG_SCHEMA)
 
     def _entries(self) -> list:
@@ -68,7 +72,7 @@ class VersionedTable:
         self.spark.createDataFrame(row, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
 
     def retain(self, keep: int) -> list[int]:
-        """Keep the newest ``keep`` versions; older ones are expired in the log.
+        """Keep the current version and its newest ``keep`` backups; older ones are expired in the log.
 
         Folders written by this object are removed; folders of earlier runs
         are only expired, never deleted.
@@ -76,7 +80,8 @@ class VersionedTable:
         entries = self._entries()
         expired = {r.version for r in entries if r.status == "expired"}
         live = sorted({r.version for r in entries if r.status == "committed"} - expired)
-        drop = live[:-keep] if keep > 0 else live
+        backups = live[:-1]
+        drop = backups[:max(0, len(backups) - keep)]
         now = datetime.now(timezone.utc).replace(tzinfo=None)
         for v in drop:
             path = self._path(v)

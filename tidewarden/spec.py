@@ -17,6 +17,7 @@ class Severity:
 class Codes:
     """Error codes of built-in checks. Codes 1 to 999 are left to user rules."""
 
+    NO_SOURCE_FILE = 1003
     MAX_NEW_ROWS = 1005
     MAX_NEW_FRACTION = 1006
     TYPE_MISMATCH = 1013
