@@ -73,4 +73,4 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__module__.split(".")[-1] + "." + c[0].__name__ for c in CASES])
 def test_job_matches_reference_sql(spark, small_dir, job, sql):
-    assert_same(job(spark, small_dir), small_dir, sql) >= 0
+    assert assert_same(job(spark, small_dir), small_dir, sql) > 0

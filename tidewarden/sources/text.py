@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from tidewarden.functions.parse import clean_text
 
+MAX_HEADERS = 1000
+
 
 @dataclass(frozen=True)
 class DelimitedLayout:
@@ -73,13 +75,17 @@ def drop_header_copies(lines: DataFrame, file_col: str = "file_name", line_no_co
                        line_col: str = "line") -> DataFrame:
     """Remove line 0 of each file and every other line equal to it.
 
-    The header table has one row per file; it is joined on the file name, and
-    adaptive execution broadcasts it when its measured size is small.
+    Files of one layout share few header texts. Lines that equal none of those pass
+    straight through, and only the others are joined with their own file's header. With
+    more than ``MAX_HEADERS`` different texts, all lines are joined; the result is the same.
     """
     headers = lines.where(F.col(line_no_col) == 0).select(F.col(file_col), F.col(line_col).alias("_header"))
-    return (lines.join(headers, on=file_col, how="left")
-            .where(F.col("_header").isNull() | (F.col(line_col) != F.col("_header")))
-            .drop("_header"))
+    texts = [r[0] for r in headers.select("_header").where("_header IS NOT NULL").distinct().limit(MAX_HEADERS + 1).collect()]
+    alike = F.coalesce(F.col(line_col).isin(texts), F.lit(False)) if len(texts) <= MAX_HEADERS else F.lit(True)
+    checked = (lines.where(alike).join(headers, on=file_col, how="left")
+               .where(F.col("_header").isNull() | (F.col(line_col) != F.col("_header")))
+               .select(*lines.columns))
+    return lines.where(~alike).unionByName(checked)
 
 
 def split_delimited(lines: DataFrame, layout: DelimitedLayout, keep: list[str] | tuple[str, ...] = (),
