@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from tidewarden.operators import quality as Q
 from tidewarden.spec import Severity
 
-ROWS = [("a", Decimal("0.0000"), "x"), ("b", Decimal("-10.1230"), "TEXTO ZZZZZZ"),
-        ("c", Decimal("-100.1230"), "TEXTO AA"), ("d", Decimal("10.1230"), "TEXTO AA"),
-        ("e", Decimal("100.1230"), "TEXTO ZZZZZZ"), ("f", None, None)]
+ROWS = [("milk", Decimal("0.0000"), "1l"), ("refund", Decimal("-3.5000"), "returned goods"),
+        ("credit", Decimal("-42.7500"), "voucher"), ("bread", Decimal("2.2500"), "rye loaf"),
+        ("kettle", Decimal("44.0000"), "steel, 1.7 litres"), ("unknown", None, None)]
 SCHEMA = "k string, d decimal(10,4), s string"
 
 
