@@ -37,8 +37,9 @@ RECORDS = ("page_id long, url string, payload binary, payload_bytes long, payloa
 
 def train_dictionary(pages: DataFrame) -> bytes:
     """Compression dictionary from the beginnings of at most ``SAMPLE_PAGES`` pages; it affects sizes only."""
-    rows = (pages.where("html <> ''").select("page_id", F.substring("html", 1, SAMPLE_CHARS).alias("html"))
-            .orderBy(F.xxhash64("page_id"), "html").limit(SAMPLE_PAGES).collect())
+    chosen = pages.where("html <> ''").select("page_id").distinct().orderBy(F.xxhash64("page_id")).limit(SAMPLE_PAGES)
+    rows = (pages.join(F.broadcast(chosen), "page_id").select(F.substring("html", 1, SAMPLE_CHARS).alias("html"))
+            .limit(SAMPLE_PAGES).collect())
     samples = [r.html.encode() for r in rows]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
