@@ -10,7 +10,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewarden.llm.common import key_runs, read_table, run_bounds, stored, tile_pairs
+from tidewarden.llm.common import groups_of_matrix, key_runs, read_table, run_bounds, stored, tile_pairs
 from tidewarden.llm.components import connected_components
 
 LEAST_COSINE = 0.98
@@ -68,7 +68,7 @@ def sorted_passes(classes: DataFrame, passes: int, seed: int = 5) -> DataFrame:
 
 
 def near_in_order(rows: pa.Table, least: float, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """Verified pairs among sorted rows of equal pass and label that stand at most ``window`` places apart."""
+    """Links that connect sorted rows of equal pass and label wherever a verified pair stands at most ``window`` places apart."""
     x, rep = matrix_of(rows.column("vector")), rows.column("rep").to_numpy()
     group = np.stack([rows.column("pass").to_numpy(), rows.column("label").to_numpy(),
                       rows.column("vector").combine_chunks().value_lengths().to_numpy()])
@@ -76,13 +76,19 @@ def near_in_order(rows: pa.Table, least: float, window: int) -> tuple[np.ndarray
     for s in range(0, len(x), window):
         i, j = np.nonzero(cosines(x[s:s + window], x[s:s + 2 * window]) >= least)
         keep = (j > i) & (j - i <= window) & (group[:, s + i] == group[:, s + j]).all(axis=0)
-        a.append(rep[s + i[keep]])
-        b.append(rep[s + j[keep]])
+        i, j = i[keep], j[keep]
+        if len(i) > 4 * window:  # a dense group: a star holds it together as well as all its pairs
+            rows_in, ends = np.unique(np.concatenate([i, j]), return_inverse=True)
+            linked = np.zeros((len(rows_in), len(rows_in)), bool)
+            linked[ends[:len(i)], ends[len(i):]] = linked[ends[len(i):], ends[:len(i)]] = True
+            i, j = rows_in, rows_in[groups_of_matrix(linked)]
+        a.append(rep[s + i])
+        b.append(rep[s + j])
     return np.concatenate(a), np.concatenate(b)
 
 
 def window_links(passes: DataFrame, least: float = LEAST_COSINE, window: int = WINDOW) -> DataFrame:
-    """Verified pairs ``a``, ``b`` of rows that stand near each other in a pass.
+    """Links ``a``, ``b`` that connect all verified pairs of rows standing near each other in a pass.
 
     Each partition also hands on its first and last rows, which meet those of the
     neighbouring partitions in a second, small step.
