@@ -3,8 +3,8 @@
 import pytest
 
 from tests.oracle import assert_same
-from tidewarden.plans import catalog_docs, docs_sql, posts, product_sql, product_store, product_views, products, txn, txn_loads, txn_quality, \
-    txn_sql
+from tidewarden.plans import catalog_docs, docs_sql, partners, partners_sql, posts, product_sql, product_store, \
+    product_views, products, txn, txn_audit, txn_loads, txn_quality, txn_sql
 
 CASES = [
     (txn.raw_fields_job, txn_sql.RAW_FIELDS_SQL),
@@ -36,6 +36,11 @@ CASES = [
     (txn_loads.selective_partition, txn_sql.SELECTIVE_PARTITION_SQL),
     (txn_quality.custom_rules_job, txn_sql.CUSTOM_RULES_SQL),
     (txn_quality.severity_two_phase, txn_sql.SEVERITY_TWO_PHASE_SQL),
+    (txn_audit.line_fates, txn_sql.LINE_FATES_SQL),
+    (txn_audit.quality_scorecard, txn_sql.QUALITY_SCORECARD_SQL),
+    (txn_audit.field_profile, txn_sql.FIELD_PROFILE_SQL),
+    (partners.sales_load, partners_sql.SALES_LOAD_SQL),
+    (partners.delivery_calendar, partners_sql.DELIVERY_CALENDAR_SQL),
     (products.conform_job, product_sql.CONFORM_SQL),
     (products.control_records, product_sql.CONTROL_RECORDS_SQL),
     (products.dq_summary, product_sql.DQ_SUMMARY_SQL),

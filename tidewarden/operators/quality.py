@@ -15,6 +15,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewarden.session import broadcast_if_small, written
 from tidewarden.spec import Codes, Severity
 
 FLAG = "_dq_fail_{}"
@@ -148,14 +149,17 @@ def aggregate_rule(dq_id: int, predicate: str | Column, code: int, severity: str
 
 # Compilation ----------------------------------------------------------------
 
-def flag(df: DataFrame, rules: list[Rule], scope: list[str] | tuple[str, ...] = ()) -> DataFrame:
+def flag(df: DataFrame, rules: list[Rule], scope: list[str] | tuple[str, ...] = (),
+         settle_keys: bool = False) -> DataFrame:
     """Add one boolean ``_dq_fail_<id>`` column per row-level rule.
 
     ``scope`` names columns that separate independent loads (a file name, a
     period): uniqueness is then checked within each scope value.
     Uniqueness and foreign keys are computed from a pre-aggregated key table
     joined back with a left join, so a hot key is combined map-side and the
-    join can be split by adaptive skew handling.
+    join can be split by adaptive skew handling. With ``settle_keys`` the repeated
+    keys are written first and broadcast if few, so that several outputs of a stored
+    ``df`` need no shuffle for them.
     """
     scope = list(scope)
     row_flags = {}
@@ -172,6 +176,8 @@ def flag(df: DataFrame, rules: list[Rule], scope: list[str] | tuple[str, ...] =
             dups = (out.where(F.greatest(*[F.lit(False)] + [F.col(k).isNull() for k in r.keys]) == F.lit(False))
                     .groupBy(*keys).count().where(F.col("count") > 1)
                     .select(*keys, F.lit(True).alias(marker)))
+            if settle_keys:
+                dups = broadcast_if_small(written(dups, "repeated-keys"))
             out = (out.join(dups, on=keys, how="left")
                    .withColumn(name, F.coalesce(F.col(marker), F.lit(False))).drop(marker))
         elif r.kind == "foreign_key":

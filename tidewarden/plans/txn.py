@@ -44,8 +44,12 @@ def raw_fields(lines: DataFrame) -> DataFrame:
 
 
 def conform(lines: DataFrame) -> DataFrame:
-    """Typed sales rows: trimmed, null tokens as NULL, integers where they parse."""
-    raw = raw_fields(lines)
+    """Typed sales rows of the lines that are no header copies."""
+    return typed_fields(raw_fields(lines))
+
+
+def typed_fields(raw: DataFrame) -> DataFrame:
+    """Raw text fields trimmed, null tokens as NULL, integers where they parse."""
     cleaned = {n: clean_text(n) for n in FIELDS}
     typed = raw.withColumns(cleaned).withColumns({
         "cantidad": parse_int32("cantidad"),

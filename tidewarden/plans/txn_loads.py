@@ -9,10 +9,11 @@ distributed pass and write it once; see ``tidewarden.operators.partitions``.
 from __future__ import annotations
 
 import os
+import uuid
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidewarden.operators import quality as Q
@@ -20,11 +21,11 @@ from tidewarden.operators.partitions import guard_one_value, replace_prefixes, r
     replay_replace_prefix, write_partitioned
 from tidewarden.plans import txn as T
 from tidewarden.plans.common import read_landed
-from tidewarden.session import new_work_dir
+from tidewarden.session import broadcast_if_small, new_work_dir, written
 from tidewarden.sinks.catalog import register_table
 from tidewarden.sinks.files import store_table
 from tidewarden.sources.text import render_template
-from tidewarden.spec import Codes, Severity
+from tidewarden.spec import Codes, LoadFailed, Severity
 
 TABLE_SCHEMA = "periodo string, empresa string, app string, producto string, cantidad int, precio int, idtx string"
 
@@ -36,29 +37,26 @@ class DailyLoads:
     kept: DataFrame  # kept rows tagged with file_name
     violations: DataFrame  # one row per (row, failed rule) per load
     guard: DataFrame  # per load: kept rows, periodo values, error 1015
-    checked: DataFrame  # every distinct row per load: copies, periodo and whether it is kept
+    checked: DataFrame  # every distinct row per load: first line, copies, day, company and whether it is kept
 
 
 def check_daily_loads(rows: DataFrame, extra_rules: list[Q.Rule] = (), scope: str = "file_name",
                       materialize: bool = False) -> DailyLoads:
     """Collapse and check each load's rows; ``scope`` names the load column.
 
-    With ``materialize`` the checked rows are written once to the reliable
-    checkpoint folder, so the table, the violations and the load log are all
-    derived from one parse of the raw lines instead of one each.
+    With ``materialize`` the collapsed rows are written once as Parquet, so the
+    table, the violations and the load log are all derived from one parse of the
+    raw lines, and each reads only its own columns.
     """
     collapsed = T.collapse(rows, [scope])
     if materialize:
-        # the key checks read the collapsed rows twice (key counts and the rows)
-        collapsed = collapsed.checkpoint(eager=True)
+        collapsed = written(collapsed, "checked-rows")
     rules = T.load_rules() + list(extra_rules)
-    flagged = Q.flag(collapsed, rules, [scope])
-    if materialize:
-        flagged = flagged.checkpoint(eager=True)
+    flagged = Q.flag(collapsed, rules, [scope], settle_keys=materialize)
     kept = Q.drop_flags(flagged.where(~Q.any_failed(rules))).select(scope, "line_no", *T.FIELDS)
     violations = Q.violations(flagged, rules, [scope, "line_no", *T.FIELDS])
     guard = guard_one_value(kept, scope, "periodo")
-    checked = flagged.select(scope, "copies", "periodo", (~Q.any_failed(rules)).alias("kept"))
+    checked = flagged.select(scope, "line_no", "copies", "periodo", "empresa", (~Q.any_failed(rules)).alias("kept"))
     return DailyLoads(kept=kept, violations=violations, guard=guard, checked=checked)
 
 
@@ -129,10 +127,19 @@ def partition_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_sales_table(spark, path)
 
 
-def quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows the daily loads exclude, once per failed rule, as the violations table keeps them."""
+def quarantine(spark: SparkSession, data_dir: str, violations: str | None = None,
+               run_id: str | None = None) -> DataFrame:
+    """Rows the daily loads exclude, once per failed rule, appended to the violations table with the run's id.
+
+    ``violations`` is the table's folder, where earlier runs keep their rows; by default the
+    run gets a folder of its own. Returns the rows of this run.
+    """
+    run_id = run_id or f"txn_quarantine-{uuid.uuid4().hex[:12]}"
+    path = violations or os.path.join(new_work_dir(spark, "txn_quarantine"), "violations")
     loads = check_daily_loads(T.conformed(spark, data_dir))
-    return loads.violations.select("file_name", "line_no", *T.FIELDS, "dq_dq_id", "dq_error_columnname",
+    found = loads.violations.withColumn("dq_control_id", F.lit(run_id))
+    found.write.mode("append").parquet(path)
+    return spark.read.schema(found.schema).parquet(path).where(F.col("dq_control_id") == run_id).select("file_name", "line_no", *T.FIELDS, "dq_dq_id", "dq_error_columnname",
                                    "dq_error_code", "dq_error_notification")
 
 
@@ -250,13 +257,21 @@ def month_overwrite(spark: SparkSession, data_dir: str,
 
 
 def load_month(spark: SparkSession, data_dir: str, month: str, table: str) -> None:
-    """Load one month of original files as one input and overwrite its load_month partition."""
+    """Load one month of original files as one input and overwrite its load_month partition.
+
+    A month of which no row is kept is left empty.
+    """
     rows = (T.conformed(spark, data_dir)
             .where(F.col("file_name").startswith(f"txn_{month}") & ~T.is_redelivery())
             .withColumn("load_month", F.lit(month)))
     loads = check_daily_loads(rows.drop("file_name"), scope="load_month")
     kept = loads.kept.select("load_month", *T.FIELDS)
-    write_partitioned(kept, table, ["load_month"], mode="overwrite", dynamic=True)
+    seen = Observation()
+    write_partitioned(kept.observe(seen, F.count(F.lit(1)).alias("rows")), table, ["load_month"], dynamic=True)
+    if not seen.get["rows"]:
+        # a dynamic overwrite without rows leaves every partition as it was
+        (spark.createDataFrame([], TABLE_SCHEMA).write.mode("overwrite")
+         .parquet(os.path.join(table, f"load_month={month}")))
 
 
 def write_file_count(spark: SparkSession, data_dir: str, files: int = 8) -> DataFrame:
@@ -273,38 +288,56 @@ def write_file_count(spark: SparkSession, data_dir: str, files: int = 8) -> Data
 def selective_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quantities of one day's partition patched from each re-delivered file, after key checks.
 
-    The target is the daily table built from the original files. Every
-    re-delivered file names its partition by the date in its name; its rows
-    (repeated lines collapsed) map periodo, idtx and cantidad. A file with a
-    key listed twice fails with 1046; a key missing from the partition, or a
-    day other than the partition's, fails with 1045. Checks only depend on
-    the stored keys, which patches never change, so all files are judged at
-    once; applied files then set each key's quantity in file order.
+    The target is the daily table built from the original files. Every re-delivered file names
+    its partition by the date in its name and maps periodo, idtx and cantidad. Returns the
+    partitions that the files name.
     """
-    rows = T.conformed(spark, data_dir)
-    loads, final = partition_replace_state(spark, data_dir, ~T.is_redelivery(), materialize=True)
-    root = new_work_dir(spark, "txn_daily_patch")
-    table = os.path.join(root, "table")
+    _, final = partition_replace_state(spark, data_dir, ~T.is_redelivery(), materialize=True)
+    table = os.path.join(new_work_dir(spark, "txn_daily_patch"), "table")
     write_partitioned(final, table, T.PARTITIONS)
-    target = read_sales_table(spark, table)
+    lines = T.txn_lines(spark, data_dir).where(T.is_redelivery())
+    day = F.regexp_extract("file_name", r"^txn_(\d{8})_", 1)
+    patch_quantities(spark, table, T.conform(lines).select("file_name", *T.KEY, "cantidad", day.alias("partition_value")))
+    days = lines.select(day.alias("periodo")).distinct()
+    return read_sales_table(spark, table).join(days, "periodo", "left_semi")
+
 
-    patch = (T.collapse(rows.where(T.is_redelivery()), ["file_name"])
-             .select("file_name", "periodo", "idtx", "cantidad",
-                     F.regexp_extract("file_name", r"^txn_(\d{8})_", 1).alias("partition_value")))
-    outcomes = selective_checks(patch, target)
-    outcomes.write.mode("append").parquet(os.path.join(root, "patch_outcomes"))
-    applied = patch.join(outcomes.where(F.col("outcome") == "applied").select("file_name"), "file_name", "left_semi")
+def patch_partition(spark: SparkSession, table: str, patch: DataFrame, day: str | None, name: str = "patch") -> None:
+    """Set the quantities of one day's partition from ``patch`` (periodo, idtx and cantidad).
+
+    Raises ``LoadFailed`` and changes nothing when a key column is not mapped (1017), no day is
+    given (1044), a key is listed twice (1046) or a key is not in the partition (1045).
+    """
+    if missing := [c for c in T.KEY if c not in patch.columns]:
+        raise LoadFailed(Codes.KEY_NOT_MAPPED, f"key columns not mapped: {', '.join(missing)}")
+    if not day:
+        raise LoadFailed(Codes.NO_PARTITION_VALUE, "the partition to patch is not named")
+    rows = patch.select(F.lit(name).alias("file_name"), *T.KEY, "cantidad", F.lit(day).alias("partition_value"))
+    failed = patch_quantities(spark, table, rows).where(F.col("error_code").isNotNull()).first()
+    if failed:
+        raise LoadFailed(failed.error_code, f"{name} does not fit the partition {day}")
+
+
+def patch_quantities(spark: SparkSession, table: str, patches: DataFrame) -> DataFrame:
+    """Apply patch files in name order, rewriting only the days that an accepted file names; returns the outcomes.
+
+    Rows of a file that are equal in key and quantity count once. The checks only depend on the
+    stored keys, which patches never change, so all files are judged at once. Outcomes are
+    appended to ``<table>_patches``.
+    """
+    patches = written(patches.distinct(), "patches")
+    target = read_sales_table(spark, table)
+    outcomes = written(selective_checks(patches, target), "patch-outcomes")
+    applied = patches.join(outcomes.where("outcome = 'applied'"), "file_name", "left_semi")
+    days = broadcast_if_small(applied.select(F.col("partition_value").alias("periodo")).distinct())
     last = replay_keyed_merge(applied, T.KEY, "file_name").select(*T.KEY, F.col("cantidad").alias("_new"),
                                                                   F.lit(True).alias("_patched"))
-    days = patch.select(F.col("partition_value").alias("periodo")).distinct()
-    touched = target.join(days, "periodo", "left_semi")
-    patched = (touched.join(last, T.KEY, "left")
-               .withColumn("cantidad", F.when(F.col("_patched").isNotNull(), F.col("_new")).otherwise(F.col("cantidad")))
+    patched = (target.join(days, "periodo", "left_semi").join(last, T.KEY, "left")
+               .withColumn("cantidad", F.when(F.col("_patched"), F.col("_new")).otherwise(F.col("cantidad")))
                .select(*T.FIELDS))
-    staged = os.path.join(root, "staged")
-    patched.write.parquet(staged)
-    write_partitioned(spark.read.parquet(staged), table, T.PARTITIONS, mode="overwrite", dynamic=True)
-    return read_sales_table(spark, table).join(days, "periodo", "left_semi")
+    write_partitioned(written(patched, "patched-days"), table, T.PARTITIONS)
+    outcomes.write.mode("append").parquet(table + "_patches")
+    return outcomes
 
 
 def selective_checks(patch: DataFrame, target: DataFrame) -> DataFrame:

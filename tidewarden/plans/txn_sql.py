@@ -275,7 +275,7 @@ last AS (SELECT *, max(file_name) OVER (PARTITION BY periodo, empresa) AS last_f
 target AS (SELECT periodo, empresa, app, producto, cantidad, precio, idtx FROM last WHERE file_name = last_file),
 patch AS (SELECT file_name, periodo, idtx, cantidad, regexp_extract(file_name, '^txn_([0-9]{8})_', 1) AS part
   FROM conformed WHERE file_name LIKE '%\\_r1.txt' ESCAPE '\\'
-  GROUP BY file_name, periodo, empresa, app, producto, cantidad, precio, idtx),
+  GROUP BY file_name, periodo, idtx, cantidad),
 dup AS (SELECT DISTINCT file_name FROM patch WHERE periodo IS NOT NULL AND idtx IS NOT NULL
   GROUP BY file_name, periodo, idtx HAVING count(*) > 1),
 unknown AS (SELECT DISTINCT p.file_name FROM patch p LEFT JOIN target t USING (periodo, idtx)
@@ -287,5 +287,45 @@ lastp AS (SELECT periodo, idtx, cantidad FROM (SELECT *, row_number() OVER (PART
 SELECT t.periodo, t.empresa, t.app, t.producto, CASE WHEN l.idtx IS NOT NULL THEN l.cantidad ELSE t.cantidad END
   AS cantidad, t.precio, t.idtx
 FROM target t LEFT JOIN lastp l USING (periodo, idtx)
-WHERE t.periodo IN (SELECT part FROM patch)
+WHERE t.periodo IN (SELECT regexp_extract(file_name, '^txn_([0-9]{8})_', 1) FROM txn_lines
+  WHERE file_name LIKE '%\\_r1.txt' ESCAPE '\\')
+"""
+
+# The fate of each line: only the first of equal lines is loaded, and a day's company is
+# replaced by the next applied file that holds it.
+LINE_FATES_SQL = LOAD_CHECKS_CTE + """,
+first AS (SELECT *, f1 OR f2 OR f3 OR f4 OR f5 OR f6 OR f7 OR f8 AS bad FROM checked),
+touched AS (SELECT DISTINCT file_name, periodo, empresa FROM kept JOIN guard USING (file_name) WHERE periodo_values <= 1),
+following AS (SELECT *, lead(file_name) OVER (PARTITION BY periodo, empresa ORDER BY file_name) AS next_file FROM touched)
+SELECT c.file_name, c.line_no, c.periodo, c.idtx,
+  CASE WHEN f.file_name IS NULL THEN 'copy' WHEN f.bad THEN 'excluded' WHEN n.file_name IS NULL THEN 'failed'
+       WHEN n.next_file IS NOT NULL THEN 'replaced' ELSE 'stored' END AS fate,
+  CASE WHEN NOT f.bad THEN n.next_file END AS replaced_by
+FROM conformed c LEFT JOIN first f ON f.file_name = c.file_name AND f.line_no = c.line_no
+LEFT JOIN following n ON n.file_name = c.file_name AND n.periodo IS NOT DISTINCT FROM c.periodo
+  AND n.empresa IS NOT DISTINCT FROM c.empresa
+"""
+
+QUALITY_SCORECARD_SQL = LOAD_CHECKS_CTE + """,
+months AS (SELECT regexp_extract(file_name, 'E[0-9]{4}') AS company, substr(file_name, 5, 6) AS month, count(*) AS n,
+  [count(*) FILTER (f1), count(*) FILTER (f2), count(*) FILTER (f3), count(*) FILTER (f4), count(*) FILTER (f5),
+   count(*) FILTER (f6), count(*) FILTER (f7), count(*) FILTER (f8)] AS e FROM checked GROUP BY 1, 2),
+scores AS (SELECT company, month, r.id AS dq_dq_id, n AS rows_total, e[r.id] AS rows_error, e[r.id] / n AS error_share
+  FROM months, range(1, 9) r(id))
+SELECT s.*, p.error_share AS previous_share FROM scores s LEFT JOIN scores p ON p.company = s.company
+  AND p.dq_dq_id = s.dq_dq_id AND p.month = strftime(strptime(s.month, '%Y%m') - INTERVAL 1 MONTH, '%Y%m')
+"""
+
+FIELD_PROFILE_SQL = CONFORMED_CTE + """,
+texts AS (SELECT r.i AS field_no, trim(p[r.i]) AS t FROM raw, range(1, 8) r(i)),
+vals AS (SELECT field_no, CASE WHEN lower(t) <> 'null' THEN t END AS v FROM texts),
+tops AS (SELECT field_no, v, count(*) AS n, row_number() OVER (PARTITION BY field_no ORDER BY count(*) DESC, v) AS rn
+  FROM vals WHERE v IS NOT NULL GROUP BY 1, 2)
+SELECT a.*, t.v AS top_value, coalesce(t.n, 0) AS top_rows FROM (
+  SELECT field_no, ['periodo', 'empresa', 'app', 'producto', 'cantidad', 'precio', 'idtx'][field_no] AS field_name,
+    count(*) AS rows, count(*) FILTER (v IS NULL) AS null_rows, count(*) FILTER (v = '') AS empty_rows,
+    count(DISTINCT v) AS distinct_values, min(length(v)) AS min_length, max(length(v)) AS max_length,
+    count(*) FILTER (regexp_full_match(v, '[+-]?[0-9]+') AND TRY_CAST(v AS INTEGER) IS NOT NULL) AS int_rows,
+    count(*) FILTER (regexp_full_match(v, '[0-9]{8}') AND try_strptime(v, '%Y%m%d') IS NOT NULL) AS date_rows
+  FROM vals GROUP BY 1, 2) a LEFT JOIN tops t ON t.field_no = a.field_no AND t.rn = 1
 """

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 # Spark ships Avro as a module whose short name is not always registered; the
@@ -38,3 +39,13 @@ def store_table(df: DataFrame, path: str, fmt: str, options: dict[str, str] | No
 def read_table(spark: SparkSession, path: str, fmt: str, schema: str, options: dict[str, str] | None = None) -> DataFrame:
     """Read a stored table back with its declared schema."""
     return spark.read.format(resolve_format(spark, fmt)).options(**(options or {})).schema(schema).load(path)
+
+
+def read_if_written(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """Read a Parquet table, or return None if nothing has been written at ``path`` yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
