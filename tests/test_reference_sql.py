@@ -41,6 +41,7 @@ CASES = [
     (txn_audit.field_profile, txn_sql.FIELD_PROFILE_SQL),
     (partners.sales_load, partners_sql.SALES_LOAD_SQL),
     (partners.delivery_calendar, partners_sql.DELIVERY_CALENDAR_SQL),
+    (products.severity_levels, product_sql.SEVERITY_LEVELS_SQL),
     (products.conform_job, product_sql.CONFORM_SQL),
     (products.control_records, product_sql.CONTROL_RECORDS_SQL),
     (products.dq_summary, product_sql.DQ_SUMMARY_SQL),

@@ -9,7 +9,7 @@ per-rule summary is a single aggregate over the flagged rows.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -34,7 +34,7 @@ class Rule:
     dq_id: int
     column: str | None
     code: int
-    severity: str = Severity.ERROR
+    severity: str | None = Severity.ERROR  # None is settled by with_severities
     kind: str = "row"
     predicate: object = None  # Column or SQL text; true means the row passes
     null_passes: bool = False
@@ -147,6 +147,11 @@ def aggregate_rule(dq_id: int, predicate: str | Column, code: int, severity: str
     return Rule(dq_id, column, code, severity, kind="aggregate", predicate=predicate, **kw)
 
 
+def with_severities(rules: list[Rule], columns: dict[str, str], default: str = Severity.ERROR) -> list[Rule]:
+    """Give each rule without a severity that of its column, or else the default."""
+    return [replace(r, severity=r.severity or columns.get(r.column, default)) for r in rules]
+
+
 # Compilation ----------------------------------------------------------------
 
 def flag(df: DataFrame, rules: list[Rule], scope: list[str] | tuple[str, ...] = (),

@@ -403,3 +403,22 @@ SELECT *, coalesce(CAST(error_code AS VARCHAR), 'applied') AS outcome FROM j
 
 # Round trips through a storage format return the master unchanged.
 MASTER_SQL = "SELECT * FROM product_master"
+
+# Rules that exclude rows see the whole March snapshot, the others what is left.
+SEVERITY_LEVELS_SQL = "WITH conformed AS (" + CONFORM_SQL + """),
+feed AS (SELECT product_code, product_name, category, unit_price, stock, weight_kg, launch_ts, description
+  FROM conformed WHERE file_date = DATE '2024-03-01' GROUP BY ALL),
+a AS (SELECT *, product_code IS NOT NULL AND count(*) OVER (PARTITION BY product_code) > 1 AS f1,
+  coalesce(length(product_name) < 10, false) AS f2 FROM feed),
+b AS (SELECT * FROM a WHERE NOT f1 AND NOT f2),
+seen AS (SELECT count(*) AS n, count(*) FILTER (f1) AS e1, count(*) FILTER (f2) AS e2 FROM a),
+later AS (SELECT count(*) AS n, count(*) FILTER (length(product_name) > 40) AS e3, count(*) FILTER (unit_price IS NULL) AS e4,
+  count(*) FILTER (unit_price > 100) AS e5, count(*) FILTER (category IS NULL) AS e6 FROM b)
+SELECT 1 AS dq_id, 'product_code' AS column_name, 1018 AS dq_error_code, 'ERROR_PK' AS dq_external_code,
+  'WARNING_EXCLUDE' AS dq_notification, n AS rows_total, e1 AS rows_error, false AS is_error FROM seen
+UNION ALL SELECT 2, 'product_name', 1020, 'ERROR_LEN_MIN', 'WARNING_EXCLUDE', n, e2, false FROM seen
+UNION ALL SELECT 3, 'product_name', 1020, 'ERROR_LEN_MAX', 'WARNING', n, e3, false FROM later
+UNION ALL SELECT 4, 'unit_price', 1023, 'ERROR_NULL', 'ERROR', n, e4, e4 > 0 FROM later
+UNION ALL SELECT 5, 'unit_price', 1021, 'ERROR_DECIMAL_MAX', 'WARNING', n, e5, false FROM later
+UNION ALL SELECT 6, 'category', 1023, 'ERROR_NULL', 'ERROR', n, e6, e6 > 0 FROM later
+"""

@@ -25,6 +25,7 @@ from tidewarden.plans import products as P
 from tidewarden.plans import txn as T
 from tidewarden.plans.common import read_landed
 from tidewarden.session import new_work_dir
+from tidewarden.sinks.files import read_if_written
 from tidewarden.sinks.versions import VersionedTable
 from tidewarden.spec import Codes, LoadFailed
 
@@ -181,6 +182,14 @@ class MasterStore:
             before = when
         return applied
 
+    def applied_patch_files(self) -> DataFrame:
+        """Names of the correction files that committed events have applied."""
+        committed = self.table.log().where("status = 'committed'").select("event")
+        outcomes = read_if_written(self.spark, self._path("patch_outcomes"), "patch_file string, outcome string, event string")
+        if outcomes is None:
+            return self.spark.createDataFrame([], "patch_file string")
+        return outcomes.where("outcome = 'applied'").join(committed, "event", "left_semi").select("patch_file")
+
     def _not_applied(self, patches: DataFrame) -> DataFrame:
         """Rows of correction files that no committed event has judged yet."""
         committed = self.table.log().where("status = 'committed' AND event LIKE 'patches:%'").select("event")

@@ -207,6 +207,30 @@ def dq_violations(spark: SparkSession, data_dir: str) -> DataFrame:
         "dq_error_notification")
 
 
+def declared_rules() -> list[Q.Rule]:
+    """The product table's declared rules, with the codes its users know; severities come per rule, column or by default."""
+    return Q.with_severities([
+        Q.unique(1, ["product_code"], Severity.EXCLUDE, external_code="ERROR_PK"),
+        Q.length_between(2, "product_name", low=10, severity=None, external_code="ERROR_LEN_MIN"),
+        Q.length_between(3, "product_name", high=40, severity=Severity.WARNING, external_code="ERROR_LEN_MAX"),
+        Q.not_null(4, "unit_price", Severity.ERROR, external_code="ERROR_NULL"),
+        Q.between(5, "unit_price", high=100, severity=None, external_code="ERROR_DECIMAL_MAX"),
+        Q.not_null(6, "category", None, external_code="ERROR_NULL"),
+    ], columns={"product_name": Severity.EXCLUDE, "unit_price": Severity.WARNING})
+
+
+def severity_levels(spark: SparkSession, data_dir: str, when: date = date(2024, 3, 1)) -> DataFrame:
+    """The March snapshot checked by the declared rules: what each rule saw and with which severity it counted.
+
+    Violations are stored with the users' own codes.
+    """
+    rows = collapse_feed(conform(product_lines(spark, data_dir, when)))
+    result = Q.run_rules(rows, declared_rules(), run_id=f"product_rules-{when:%Y%m%d}")
+    result.violations.write.mode("append").parquet(os.path.join(new_work_dir(spark, "product_rules"), "violations"))
+    return result.summary.select("dq_id", "column_name", "dq_error_code", "dq_external_code", "dq_notification",
+                                 "rows_total", "rows_error", "is_error")
+
+
 def dq_summary_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-rule results written as one CSV file with a header line, read back."""
     summ = dq_summary(spark, data_dir)
