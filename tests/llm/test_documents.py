@@ -146,15 +146,21 @@ def test_licence_places_and_expressions(spark, empty):
     assert licences.find_notices(empty).count() == 0
 
 
-def test_lm_scores_equal_plain_counts(docs, empty):
+@pytest.mark.parametrize("least_share", [1e-6, 0.06])
+def test_lm_scores_equal_plain_counts(docs, empty, least_share):
     made = [t or "" for t in texts()] + [texts()[7], "no id"]
     words = [t.lower().split() for t in made]
-    one, two = Counter(w for ws in words for w in ws), Counter(p for ws in words for p in zip(ws, ws[1:]))
+    one = Counter(w for ws in words for w in ws)
     total = sum(one.values())
-    for r in lm_score.score_documents(docs).collect():
+    rare = {w for w, n in one.items() if n < least_share * total}
+    assert bool(rare) == (least_share > 0.01) and len(rare) < len(one)
+    words = [["" if w in rare else w for w in ws] for ws in words]  # rare words as one class
+    one, two = Counter(w for ws in words for w in ws), Counter(p for ws in words for p in zip(ws, ws[1:]))
+    for r in lm_score.score_documents(docs, least_share).collect():
         own = words[-1] if r.doc_id is None else words[r.doc_id]
         want = sum(log(two[p] / one[p[0]] if two[p] > 1 else 0.4 * one[p[1]] / total) for p in zip(own, own[1:]))
-        want = (want + log(one[own[0]] / total) if own else 0) * (2 if r.doc_id == 7 else 1)
+        want = (want + log(one[own[0]] / total) if own else 0) - own.count("") * log(max(len(rare), 1))
+        want *= 2 if r.doc_id == 7 else 1
         assert r.log_score == pytest.approx(want) and (r.mean_log_score is None) == (not own)
     assert lm_score.score_documents(empty).count() == 0
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tidewarden.llm.common import read_table, stored, texts_of
 
 BACKOFF = 0.4
-LEAST_SHARE = 1e-5  # words rarer than this count as one unknown word
+LEAST_SHARE = 1e-6  # words rarer than this form one class
 LEAST_COUNT = 2  # a pair seen less often counts as not seen, so that no text vouches for itself
 HELD_WORDS = 200_000
 
@@ -42,7 +42,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
 def ngrams(docs: DataFrame, vocabulary: dict[str, int], by_document: bool) -> DataFrame:
     """``ngram`` and ``n`` of every document, or of batches of documents, whose ids are then left out.
 
-    A pair of words v, w is v * size + w, with 0 for unknown words. A document's first word w, which
+    A pair of words v, w is v * size + w, with 0 for words outside the vocabulary. A document's first word w, which
     has no word before it, is -1 - w; a document without words has one row with a NULL.
     """
     shared, size = docs.sparkSession.sparkContext.broadcast(vocabulary), len(vocabulary) + 1
@@ -77,27 +77,28 @@ def score_documents(docs: DataFrame, least_share: float = LEAST_SHARE, backoff:
     A word scores count(v w) / count(v) after v, or ``backoff`` * count(w) / all words when
     the pair occurs less than twice in the corpus; the first word scores its own share. All
     documents count. The vocabulary holds the words that make up ``least_share`` of the
-    corpus or more, hence at most 1 / ``least_share``; the others count as one unknown word.
+    corpus or more, hence at most 1 / ``least_share``. The others are counted as one class,
+    whose score is divided by the number of different words in it, so that each scores low.
     Returns ``doc_id``, ``n_words``, ``log_score`` (natural logarithm, summed) and
     ``mean_log_score``. Rows with one ``doc_id`` are scored together; a text that is NULL or
     without words has 0 words, a sum of 0 and no mean.
     """
     spark = docs.sparkSession
     counts = stored(word_counts(docs), "word-counts")
-    total = counts.agg(F.sum("n")).first()[0] or 1
+    total, different = counts.agg(F.coalesce(F.sum("n"), F.lit(1)), F.count(F.lit(1))).first()
     known = counts.where(F.col("n") >= least_share * total).orderBy("word").collect()
     numbers = {r.word: i for i, r in enumerate(known, 1)}
     size = len(known) + 1
-    unknown = total - sum(r.n for r in known)
-    # at most 1 / least_share rows of two numbers
-    words = F.broadcast(spark.createDataFrame([(0, max(unknown, 1)), *((numbers[r.word], r.n) for r in known)], "id long, words long"))
+    rare = (0, max(total - sum(r.n for r in known), 1), max(different - len(known), 1))
+    # at most 1 / least_share rows of three numbers: a word or class, its count and the different words in it
+    words = F.broadcast(spark.createDataFrame([rare, *((numbers[r.word], r.n, 1) for r in known)], "id long, words long, different long"))
 
     seen = ngrams(docs, numbers, by_document=False).where("ngram >= 0").groupBy("ngram").agg(F.sum("n").alias("seen"))
-    pairs = (seen.join(words.toDF("before", "v"), F.expr(f"ngram div {size}") == F.col("before"))
-             .join(words.toDF("id", "w"), F.col("ngram") % size == F.col("id"))
-             .select("ngram", F.when(F.col("seen") >= LEAST_COUNT, F.col("seen") / F.col("v"))
-                     .otherwise(backoff * F.col("w") / total).alias("share")))
-    firsts = words.select((-1 - F.col("id")).alias("ngram"), (F.col("words") / total).alias("share"))
+    pairs = (seen.join(words.select(F.col("id").alias("before"), F.col("words").alias("v")), F.expr(f"ngram div {size}") == F.col("before"))
+             .join(words, F.col("ngram") % size == F.col("id"))
+             .select("ngram", (F.when(F.col("seen") >= LEAST_COUNT, F.col("seen") / F.col("v"))
+                               .otherwise(backoff * F.col("words") / total) / F.col("different")).alias("share")))
+    firsts = words.select((-1 - F.col("id")).alias("ngram"), (F.col("words") / total / F.col("different")).alias("share"))
     scores = pairs.unionByName(firsts).select("ngram", F.log("share").alias("log"))
     return (ngrams(docs, numbers, by_document=True).join(scores, "ngram", "left")
             .groupBy("doc_id").agg(F.sum("n").alias("n_words"), F.sum(F.coalesce(F.col("n") * F.col("log"), F.lit(0.0))).alias("log_score"))
