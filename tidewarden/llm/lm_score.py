@@ -16,7 +16,8 @@ from tidewarden.llm.common import read_table, stored, texts_of
 BACKOFF = 0.4
 LEAST_SHARE = 1e-6  # words rarer than this form one class
 LEAST_COUNT = 2  # a pair seen less often counts as not seen, so that no text vouches for itself
-HELD_WORDS = 200_000
+HELD_WORDS = 1_000_000  # different words that a task counts before it hands them on
+HELD_NGRAMS = 4_000_000
 
 
 def words_of(text: str) -> list[str]:
@@ -47,8 +48,13 @@ def ngrams(docs: DataFrame, vocabulary: dict[str, int], by_document: bool) -> Da
     """
     shared, size = docs.sparkSession.sparkContext.broadcast(vocabulary), len(vocabulary) + 1
 
+    def counted(found: list[np.ndarray]) -> pa.RecordBatch:
+        grams, n = np.unique(np.concatenate(found), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(grams), pa.array(n)], ["ngram", "n"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = shared.value.get
+        held: list[np.ndarray] = []
         for b in batches:
             found = []
             for t in texts_of(b.column("text")):
@@ -56,16 +62,22 @@ def ngrams(docs: DataFrame, vocabulary: dict[str, int], by_document: bool) -> Da
                 ids = np.fromiter(map(number, words, repeat(0)), np.int64, len(words))
                 found.append(np.concatenate([-1 - ids[:1], ids[:-1] * size + ids[1:]]))
             if not by_document:
-                grams, n = np.unique(np.concatenate(found) if found else np.zeros(0, np.int64), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(n)], ["ngram", "n"])
+                held += found
+                if sum(map(len, held)) >= HELD_NGRAMS:
+                    yield counted(held)
+                    held = []
                 continue
             own = [np.unique(g, return_counts=True) for g in found]
             rows = np.repeat(np.arange(len(own)), [max(len(g), 1) for g, _ in own])
             empty = np.repeat([not len(g) for g, _ in own], [max(len(g), 1) for g, _ in own])
             grams = np.concatenate([g if len(g) else np.zeros(1, np.int64) for g, _ in own])
             n = np.concatenate([n if len(n) else np.zeros(1, np.int64) for _, n in own])
+            order = np.argsort(grams, kind="stable")  # equal n-grams side by side compress better in the shuffle
             yield pa.RecordBatch.from_arrays(
-                [b.column("doc_id").take(pa.array(rows)), pa.array(grams, mask=empty), pa.array(n.astype(np.int32))], ["doc_id", "ngram", "n"])
+                [b.column("doc_id").take(pa.array(rows[order])), pa.array(grams[order], mask=empty[order]),
+                 pa.array(n[order].astype(np.int32))], ["doc_id", "ngram", "n"])
+        if held:
+            yield counted(held)
 
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     return docs.mapInArrow(run, "doc_id long, ngram long, n int" if by_document else "ngram long, n long")
