@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from tests.oracle import duck, norm
-from tidewarden.plans import product_sql, product_store
+from tidewarden.plans import product_sql, product_store, products
 
 DATES = [date(2024, 1, 1), date(2024, 2, 1), date(2024, 3, 1)]
 
@@ -54,6 +54,25 @@ def test_backfill_matches_sequential_sql(spark, small_dir):
     assert got == expected
 
 
+@pytest.mark.parametrize("limit", [100, 0])
+def test_build_matches_sequential_sql(spark, small_dir, limit):
+    con = connect(small_dir)
+    con.execute("DELETE FROM cur")
+    for when in DATES:
+        sql = load_sql(when, "cur").replace("SELECT DISTINCT product_code, product_name, category,",
+                                            "SELECT DISTINCT upper(product_code) AS product_code, product_name, coalesce(category, 'nulo') AS category,")
+        assert "nulo" in sql
+        known = con.execute("SELECT count(*) FROM cur").fetchone()[0]
+        new = con.execute(f"SELECT count(*) FROM ({sql}) WHERE product_code NOT IN (SELECT product_code FROM cur)").fetchone()[0]
+        if known and new > limit:
+            break
+        step(con, sql)
+    built = product_store.master_build(spark, small_dir, limit).collect()
+    assert rows(r[:-1] for r in built) == rows(con.execute("SELECT * FROM cur").fetchall())
+    data = [tuple(r[c] for c in products.DATA_COLUMNS) for r in built]
+    assert len({r.data_hash for r in built}) == len(set(data)) == len(set(zip(data, (r.data_hash for r in built))))
+
+
 def test_replay_matches_sequential_sql(spark, small_dir):
     con = connect(small_dir)
     files = [r[0] for r in con.execute("SELECT DISTINCT patch_file FROM product_patches").fetchall()]

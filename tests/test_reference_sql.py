@@ -50,7 +50,7 @@ CASES = [
     (products.load_outcomes, product_sql.LOAD_OUTCOMES_SQL),
     (product_views.unique_names, product_sql.UNIQUE_NAMES_SQL),
     (products.insert_new, product_sql.INSERT_NEW_SQL),
-    (products.empty_target_load, product_sql.EMPTY_TARGET_LOAD_SQL),
+    (product_store.empty_target_load, product_sql.EMPTY_TARGET_LOAD_SQL),
     (products.audit_rename, product_sql.AUDIT_RENAME_SQL),
     (products.new_rows_limit, product_sql.NEW_ROWS_LIMIT_SQL),
     (products.dq_violations, product_sql.DQ_VIOLATIONS_SQL),

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewarden.functions.text import value_as_text
+from tidewarden.functions.text import row_hash, value_as_text
 from tidewarden.spec import AuditNames, Codes, ColumnMapping, LoadFailed, Run
 
 FULL, INSERT_ONLY, UPDATE_ONLY = "full", "insert_only", "update_only"
@@ -81,7 +81,8 @@ def merge(stored: DataFrame, kept: DataFrame, key: list[str], mappings: list[Col
     ``present`` (every delivered key, kept or excluded) are marked deleted.
     insert_only: new keys only. update_only: changed stored keys only, with
     status and creation stamps kept. ``keep`` may store the joined rows, from which both
-    the table and its changed cells then come.
+    the table and its changed cells then come. If ``stored`` has the column ``audit.hash``,
+    each row gets a hash of its data columns there.
     """
     data_cols = [m.name for m in mappings]
     tracked = [m.name for m in mappings if m.track]
@@ -142,6 +143,9 @@ def merge(stored: DataFrame, kept: DataFrame, key: list[str], mappings: list[Col
         out[f"{c}_processlog"] = F.when(col_changed | (a == "insert"), proc).otherwise(
             stored_val(f"{c}_processlog"))
     types = {fl.name: fl.dataType for fl in stored.schema.fields}
+    if audit.hash in stored_cols:
+        fresh = row_hash([(out[c].cast(types[c]), types[c]) for c in data_cols if c in types])
+        out[audit.hash] = F.when(a.isin("insert", "update"), fresh).otherwise(F.coalesce(stored_val(audit.hash), fresh))
     feed_types = {fl.name: fl.dataType for fl in f.schema["_ins"].dataType.fields}
     cols = []
     for name, expr in out.items():

@@ -27,7 +27,7 @@ from tidewarden.plans.common import read_landed
 from tidewarden.session import new_work_dir
 from tidewarden.sinks.files import read_if_written
 from tidewarden.sinks.versions import VersionedTable
-from tidewarden.spec import Codes, LoadFailed
+from tidewarden.spec import AuditNames, Codes, LoadFailed
 
 PATCH_PROCESS = "patch_products"
 
@@ -68,16 +68,22 @@ class MasterStore:
 
     spark: SparkSession
     root: str
+    audit: AuditNames = AuditNames()
     table: VersionedTable = field(init=False)
 
     def __post_init__(self):
         self.table = VersionedTable(self.spark, os.path.join(self.root, "master"))
 
     @classmethod
-    def start(cls, spark: SparkSession, root: str, initial: DataFrame) -> "MasterStore":
-        store = cls(spark, root)
+    def start(cls, spark: SparkSession, root: str, initial: DataFrame, audit: AuditNames = AuditNames()) -> "MasterStore":
+        """The store under ``root``; if it holds no table yet, ``initial`` becomes its first version.
+
+        The loads keep a row hash if ``initial`` has the column ``audit.hash``.
+        """
+        store = cls(spark, root, audit)
         if store.table.current_version() is None:
-            store.table.commit(initial.select(*P.MASTER_COLUMNS), "initial", "initial",
+            columns = [*P.KEY, *P.DATA_COLUMNS, *audit.as_list(), *({audit.hash} & set(initial.columns))]
+            store.table.commit(initial.select(*columns), "initial", "initial",
                                datetime(1970, 1, 1, tzinfo=timezone.utc))
         return store
 
@@ -88,12 +94,14 @@ class MasterStore:
         return os.path.join(self.root, name)
 
     def load_snapshot(self, data_dir: str, when: date, max_new_fraction: float | None = None,
-                      event: str | None = None, max_new_rows: int | None = None, rules: Sequence[Q.Rule] = ()) -> str:
+                      event: str | None = None, max_new_rows: int | None = None, rules: Sequence[Q.Rule] = (),
+                      expressions: dict[str, str] | None = None) -> str:
         """Full load of the snapshot dated ``when``; raises LoadFailed and leaves the master as it was.
 
         It fails when no file has that date, when one of ``rules`` with severity ERROR fails on
         the rows left after exclusions, once their violations are saved, and when more new
-        rows come than ``max_new_rows`` or ``max_new_fraction`` of the active ones.
+        rows come than ``max_new_rows`` or ``max_new_fraction`` of the active ones. These limits
+        don't hold for an empty master. ``expressions`` replace feed columns before all checks.
         """
         event = event or f"snapshot:{when:%Y%m%d}"
         run = P.load_run(when)
@@ -103,16 +111,16 @@ class MasterStore:
             raise LoadFailed(Codes.NO_SOURCE_FILE, f"no product file is dated {when}", when)
         P.control_records_of(lines).withColumn("run_id", F.lit(run.run_id)).write.mode("append").parquet(
             self._path("control"))
-        checked = P.checked_feed(self.spark, data_dir, when, run.run_id, materialize=True)
+        checked = P.checked_feed(self.spark, data_dir, when, run.run_id, materialize=True, expressions=expressions)
         checked.violations.write.mode("append").parquet(self._path("violations"))
         self._stop_on_errors(checked.kept, list(rules), run.run_id)
         # the limits, the table and its history all need the merge: compute it once
-        result = P.snapshot_merge(stored, checked, run, keep=lambda df: df.checkpoint(eager=True))
+        result = P.snapshot_merge(stored, checked, run, audit=self.audit, keep=lambda df: df.checkpoint(eager=True))
         if max_new_fraction is not None or max_new_rows is not None:
             counts = (result.merged.agg(F.count_if(F.col("_action") == "insert").alias("new"))
-                      .crossJoin(stored.agg(F.count_if(F.col("mdm_statusreg") == 1).alias("active")))
+                      .crossJoin(stored.agg(F.count_if(F.col(self.audit.status) == 1).alias("active"), F.count(F.lit(1)).alias("rows")))
                       .collect()[0])
-            if max_new_rows is not None and counts.new > max_new_rows:
+            if max_new_rows is not None and counts.rows > 0 and counts.new > max_new_rows:
                 raise LoadFailed(Codes.MAX_NEW_ROWS, f"{counts.new} new rows, {max_new_rows} allowed", when)
             if max_new_fraction is not None and counts.active > 0 and Decimal(counts.new) > Decimal(str(max_new_fraction)) * counts.active:
                 raise LoadFailed(Codes.MAX_NEW_FRACTION, f"{counts.new} new rows for {counts.active} active rows",
@@ -141,8 +149,12 @@ class MasterStore:
         self.table.commit(new, event, PATCH_PROCESS, datetime.now(timezone.utc))
         return self.spark.read.parquet(self._path("patch_outcomes")).where(F.col("event") == event)
 
-    def backfill(self, data_dir: str, first: date, months: int, max_new_fraction: float | None = 0.05) -> date | None:
-        """Load ``months`` consecutive monthly snapshots from ``first``; return the first failed date."""
+    def backfill(self, data_dir: str, first: date, months: int, max_new_fraction: float | None = 0.05,
+                 **options) -> date | None:
+        """Load ``months`` consecutive monthly snapshots from ``first``; return the first failed date.
+
+        ``options`` go to ``load_snapshot``. The failed date and its code are logged.
+        """
         done = self.table.events_done()
         failed = None
         for i in range(months):
@@ -151,7 +163,7 @@ class MasterStore:
             if f"snapshot:{when:%Y%m%d}" in done:
                 continue
             try:
-                self.load_snapshot(data_dir, when, max_new_fraction)
+                self.load_snapshot(data_dir, when, max_new_fraction, **options)
             except LoadFailed as e:
                 failed = (when, e.code, str(e))
                 break
@@ -206,6 +218,27 @@ def full_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.current().select(*P.MASTER_COLUMNS)
 
 
+def empty_target_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First load: the table is created from its declared schema and takes every kept product of January."""
+    store = MasterStore.start(spark, new_work_dir(spark, "product_first_load"), spark.createDataFrame([], P.MASTER_SCHEMA))
+    store.load_snapshot(data_dir, date(2024, 1, 1))
+    return store.current().select(*P.MASTER_COLUMNS)
+
+
+def master_build(spark: SparkSession, data_dir: str, max_new_rows: int = 100) -> DataFrame:
+    """A product master built from the monthly snapshots, with a hash of each row's data columns.
+
+    Codes are put in upper case and a missing category becomes ``nulo`` before rows are checked.
+    The build stops at the first month that brings more than ``max_new_rows`` new products.
+    """
+    audit = AuditNames(hash="data_hash")
+    empty = spark.createDataFrame([], f"{P.MASTER_SCHEMA}, {audit.hash} string")
+    store = MasterStore.start(spark, new_work_dir(spark, "product_build"), empty, audit)
+    store.backfill(data_dir, P.SNAPSHOT_DATES[0], len(P.SNAPSHOT_DATES), None, max_new_rows=max_new_rows,
+                   expressions={"product_code": "upper(product_code)", "category": "coalesce(category, 'nulo')"})
+    return store.current().select(*P.MASTER_COLUMNS, audit.hash)
+
+
 def patch(spark: SparkSession, data_dir: str) -> DataFrame:
     """All correction files applied to the master in file-date order after key checks."""
     stored = P.master(spark, data_dir)

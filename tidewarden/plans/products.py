@@ -118,13 +118,16 @@ def collapse_feed(rows: DataFrame, scope: list[str] = ()) -> DataFrame:
 
 
 def checked_feed(spark: SparkSession, data_dir: str, when: date, run_id: str = "",
-                 materialize: bool = False) -> Q.QualityResult:
+                 materialize: bool = False, expressions: dict[str, str] | None = None) -> Q.QualityResult:
     """The snapshot of ``when`` conformed, collapsed and checked by the feed rules.
 
+    ``expressions`` replace columns, keys included, before rows are collapsed and checked.
+
     With ``materialize`` the collapsed feed is checkpointed once, so the kept
     rows, the violations and the delivered keys all come from one parse.
     """
-    feed = collapse_feed(conform(product_lines(spark, data_dir, when)))
+    rows = conform(product_lines(spark, data_dir, when))
+    feed = collapse_feed(rows.withColumns({c: F.expr(e) for c, e in (expressions or {}).items()}))
     if materialize:
         feed = feed.checkpoint(eager=True)
     return Q.run_rules(feed, feed_rules(), run_id=run_id or None)
@@ -278,13 +281,6 @@ def audit_rename(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.table()
 
 
-def empty_target_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """First load: the January snapshot into an empty master created from the declared schema."""
-    empty = spark.createDataFrame([], MASTER_SCHEMA)
-    _, result = full_load_result(spark, data_dir, stored=empty)
-    return result.table()
-
-
 def insert_new(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert-only load of the February snapshot; each inserted code is also logged as a 1055 warning."""
     when = date(2024, 2, 1)
