@@ -144,8 +144,7 @@ def merge(stored: DataFrame, kept: DataFrame, key: list[str], mappings: list[Col
             stored_val(f"{c}_processlog"))
     types = {fl.name: fl.dataType for fl in stored.schema.fields}
     if audit.hash in stored_cols:
-        fresh = row_hash([(out[c].cast(types[c]), types[c]) for c in data_cols if c in types])
-        out[audit.hash] = F.when(a.isin("insert", "update"), fresh).otherwise(F.coalesce(stored_val(audit.hash), fresh))
+        out[audit.hash] = stored_val(audit.hash)
     feed_types = {fl.name: fl.dataType for fl in f.schema["_ins"].dataType.fields}
     cols = []
     for name, expr in out.items():
@@ -156,8 +155,13 @@ def merge(stored: DataFrame, kept: DataFrame, key: list[str], mappings: list[Col
         if name.endswith("_processlog") and name not in types:
             t = T.StringType()
         cols.append(expr.cast(t).alias(name) if t is not None else expr.alias(name))
-    merged = keep(j.select(*key, *cols, a.alias(ACTION), *[F.col(f"_o_{c}").alias(f"_prev_{c}") for c in data_cols
-                                                          if c in stored_cols]))
+    merged = j.select(*key, *cols, a.alias(ACTION), *[F.col(f"_o_{c}").alias(f"_prev_{c}") for c in data_cols
+                                                     if c in stored_cols])
+    if audit.hash in stored_cols:  # from the finished columns, so that their expressions aren't repeated
+        fresh = row_hash([(F.col(c), types[c]) for c in data_cols if c in types])
+        merged = merged.withColumn(audit.hash, F.when(a.isin("insert", "update") | F.col(audit.hash).isNull(), fresh)
+                                   .otherwise(F.col(audit.hash)))
+    merged = keep(merged)
     changes = change_rows(merged, key, [c for c in data_cols if c in stored_cols], types, audit)
     final_cols = [*key, *out.keys(), ACTION]
     return MergeResult(merged=merged.select(*final_cols), changes=changes)
