@@ -146,25 +146,31 @@ def test_licence_places_and_expressions(spark, empty):
     assert licences.find_notices(empty).count() == 0
 
 
-@pytest.mark.parametrize("least_share", [1e-6, 0.06])
-def test_lm_scores_equal_plain_counts(docs, empty, least_share):
+def plain_lm_score(own: list[str], one: Counter, two: Counter) -> float:
+    pairs = sum(log(two[p] / one[p[0]] if two[p] > 1 else 0.4 * one[p[1]] / one.total()) for p in zip(own, own[1:]))
+    return pairs + log(one[own[0]] / one.total()) if own else 0
+
+
+def test_lm_scores_equal_plain_counts(docs, empty):
     made = [t or "" for t in texts()] + [texts()[7], "no id"]
     words = [t.lower().split() for t in made]
-    one = Counter(w for ws in words for w in ws)
-    total = sum(one.values())
-    rare = {w for w, n in one.items() if n < least_share * total}
-    assert bool(rare) == (least_share > 0.01) and len(rare) < len(one)
-    words = [["" if w in rare else w for w in ws] for ws in words]  # rare words as one class
     one, two = Counter(w for ws in words for w in ws), Counter(p for ws in words for p in zip(ws, ws[1:]))
-    for r in lm_score.score_documents(docs, least_share).collect():
+    for r in lm_score.score_documents(docs).collect():
         own = words[-1] if r.doc_id is None else words[r.doc_id]
-        want = sum(log(two[p] / one[p[0]] if two[p] > 1 else 0.4 * one[p[1]] / total) for p in zip(own, own[1:]))
-        want = (want + log(one[own[0]] / total) if own else 0) - own.count("") * log(max(len(rare), 1))
-        want *= 2 if r.doc_id == 7 else 1
+        want = plain_lm_score(own, one, two) * (2 if r.doc_id == 7 else 1)
         assert r.log_score == pytest.approx(want) and (r.mean_log_score is None) == (not own)
     assert lm_score.score_documents(empty).count() == 0
 
 
+def test_lm_counts_words_however_rare(spark):
+    """Two words seen twice among 2.5 million still count as themselves."""
+    made = ["rare pair"] * 2 + ["other thing", *["common words " * 50_000] * 25]
+    words = [t.split() for t in made]
+    one, two = Counter(w for ws in words for w in ws), Counter(p for ws in words for p in zip(ws, ws[1:]))
+    got = lm_score.score_documents(spark.createDataFrame(list(enumerate(made)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.log_score for r in got} == pytest.approx({i: plain_lm_score(ws, one, two) for i, ws in enumerate(words)})
+
+
 # About one text in seven labelled toxic there holds no abusive word at all, so no classifier can tell it.
 @pytest.mark.parametrize("module, column, below, least", [(quality, "quality", 0.3, (0.9, 0.9)), (toxicity, "toxic", 0.7, (0.97, 0.75))])
 def test_classifiers_on_held_out_rows(spark, data_root, docs, empty, module, column, below, least):

@@ -2,22 +2,19 @@
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
-from itertools import repeat
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewarden.llm.common import read_table, stored, texts_of
 
 BACKOFF = 0.4
-LEAST_SHARE = 1e-6  # words rarer than this form one class
 LEAST_COUNT = 2  # a pair seen less often counts as not seen, so that no text vouches for itself
-HELD_WORDS = 1_000_000  # different words that a task counts before it hands them on
-HELD_NGRAMS = 4_000_000
+HELD_WORDS = 4_000_000  # words that a task gathers before it counts them and hands them on
 
 
 def words_of(text: str) -> list[str]:
@@ -25,49 +22,65 @@ def words_of(text: str) -> list[str]:
     return text.lower().split()
 
 
+def hashes_of(text: str) -> np.ndarray:
+    """A 64-bit hash of each word of the text, which stands for the word from here on."""
+    words = words_of(text)
+    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)).view(np.int64)
+
+
+def pair_key(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """One hash for each pair: that of the first word, turned by a bit so that order matters, and that of the second."""
+    v = before.view(np.uint64)
+    return (v << np.uint64(1) | v >> np.uint64(63)).view(np.int64) ^ word
+
+
 def word_counts(docs: DataFrame) -> DataFrame:
     """``word`` and ``n`` for every word of the corpus."""
+    return _counts(docs, ["word"], lambda h: [h])
+
+
+def pair_counts(docs: DataFrame) -> DataFrame:
+    """``before``, ``word`` and ``n`` for every pair of neighbouring words of the corpus."""
+    return _counts(docs, ["before", "word"], lambda h: [h[:-1], h[1:]])
+
+
+def _counts(docs: DataFrame, names: list[str], columns_of: Callable[[np.ndarray], list[np.ndarray]]) -> DataFrame:
+    def counted(held: list[list[np.ndarray]]) -> pa.RecordBatch:
+        columns = [np.concatenate(c) for c in zip(*held)]
+        order = np.lexsort(columns[::-1])  # equal words side by side compress better in the shuffle
+        columns = [c[order] for c in columns]
+        new = np.ones(len(order), bool)
+        new[1:] = np.logical_or.reduce([c[1:] != c[:-1] for c in columns])
+        starts = np.flatnonzero(new)
+        return pa.RecordBatch.from_arrays([*(pa.array(c[starts]) for c in columns), pa.array(np.diff(starts, append=len(order)))],
+                                          [*names, "n"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: Counter = Counter()
+        held, size = [], 0
         for b in batches:
             for t in texts_of(b.column("text")):
-                held.update(words_of(t))
-            if len(held) > HELD_WORDS:
-                yield pa.RecordBatch.from_arrays([pa.array(held.keys(), pa.string()), pa.array(held.values(), pa.int64())], ["word", "n"])
-                held = Counter()
-        yield pa.RecordBatch.from_arrays([pa.array(held.keys(), pa.string()), pa.array(held.values(), pa.int64())], ["word", "n"])
+                held.append(columns_of(hashes_of(t)))
+                size += len(held[-1][0])
+                if size >= HELD_WORDS:
+                    yield counted(held)
+                    held, size = [], 0
+        if held:
+            yield counted(held)
 
-    return docs.select("text").mapInArrow(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return (docs.select("text").mapInArrow(run, ", ".join(f"{c} long" for c in [*names, "n"]))
+            .groupBy(*names).agg(F.sum("n").alias("n")))
 
 
-def ngrams(docs: DataFrame, vocabulary: dict[str, int], by_document: bool) -> DataFrame:
-    """``ngram`` and ``n`` of every document, or of batches of documents, whose ids are then left out.
+def document_ngrams(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``ngram`` and ``n`` for the pairs of every document.
 
-    A pair of words v, w is v * size + w, with 0 for words outside the vocabulary. A document's first word w, which
-    has no word before it, is -1 - w; a document without words has one row with a NULL.
+    A document's first word, which has no word before it, stands as its own hash; a document
+    without words has one row with a NULL.
     """
-    shared, size = docs.sparkSession.sparkContext.broadcast(vocabulary), len(vocabulary) + 1
-
-    def counted(found: list[np.ndarray]) -> pa.RecordBatch:
-        grams, n = np.unique(np.concatenate(found), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(grams), pa.array(n)], ["ngram", "n"])
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = shared.value.get
-        held: list[np.ndarray] = []
         for b in batches:
-            found = []
-            for t in texts_of(b.column("text")):
-                words = words_of(t)
-                ids = np.fromiter(map(number, words, repeat(0)), np.int64, len(words))
-                found.append(np.concatenate([-1 - ids[:1], ids[:-1] * size + ids[1:]]))
-            if not by_document:
-                held += found
-                if sum(map(len, held)) >= HELD_NGRAMS:
-                    yield counted(held)
-                    held = []
-                continue
-            own = [np.unique(g, return_counts=True) for g in found]
+            found = [hashes_of(t) for t in texts_of(b.column("text"))]
+            own = [np.unique(np.concatenate([h[:1], pair_key(h[:-1], h[1:])]), return_counts=True) for h in found]
             rows = np.repeat(np.arange(len(own)), [max(len(g), 1) for g, _ in own])
             empty = np.repeat([not len(g) for g, _ in own], [max(len(g), 1) for g, _ in own])
             grams = np.concatenate([g if len(g) else np.zeros(1, np.int64) for g, _ in own])
@@ -76,43 +89,34 @@ def ngrams(docs: DataFrame, vocabulary: dict[str, int], by_document: bool) -> Da
             yield pa.RecordBatch.from_arrays(
                 [b.column("doc_id").take(pa.array(rows[order])), pa.array(grams[order], mask=empty[order]),
                  pa.array(n[order].astype(np.int32))], ["doc_id", "ngram", "n"])
-        if held:
-            yield counted(held)
 
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
-    return docs.mapInArrow(run, "doc_id long, ngram long, n int" if by_document else "ngram long, n long")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, ngram long, n int")
 
 
-def score_documents(docs: DataFrame, least_share: float = LEAST_SHARE, backoff: float = BACKOFF) -> DataFrame:
+def score_documents(docs: DataFrame, backoff: float = BACKOFF) -> DataFrame:
     """How likely each whole text is under the corpus's own word pairs.
 
     A word scores count(v w) / count(v) after v, or ``backoff`` * count(w) / all words when
     the pair occurs less than twice in the corpus; the first word scores its own share. All
-    documents count. The vocabulary holds the words that make up ``least_share`` of the
-    corpus or more, hence at most 1 / ``least_share``. The others are counted as one class,
-    whose score is divided by the number of different words in it, so that each scores low.
+    words of all documents count, however rare: words and pairs are known by 64-bit hashes,
+    and their counts stay in tables partitioned by hash.
     Returns ``doc_id``, ``n_words``, ``log_score`` (natural logarithm, summed) and
     ``mean_log_score``. Rows with one ``doc_id`` are scored together; a text that is NULL or
     without words has 0 words, a sum of 0 and no mean.
     """
-    spark = docs.sparkSession
-    counts = stored(word_counts(docs), "word-counts")
-    total, different = counts.agg(F.coalesce(F.sum("n"), F.lit(1)), F.count(F.lit(1))).first()
-    known = counts.where(F.col("n") >= least_share * total).orderBy("word").collect()
-    numbers = {r.word: i for i, r in enumerate(known, 1)}
-    size = len(known) + 1
-    rare = (0, max(total - sum(r.n for r in known), 1), max(different - len(known), 1))
-    # at most 1 / least_share rows of three numbers: a word or class, its count and the different words in it
-    words = F.broadcast(spark.createDataFrame([rare, *((numbers[r.word], r.n, 1) for r in known)], "id long, words long, different long"))
-
-    seen = ngrams(docs, numbers, by_document=False).where("ngram >= 0").groupBy("ngram").agg(F.sum("n").alias("seen"))
-    pairs = (seen.join(words.select(F.col("id").alias("before"), F.col("words").alias("v")), F.expr(f"ngram div {size}") == F.col("before"))
-             .join(words, F.col("ngram") % size == F.col("id"))
-             .select("ngram", (F.when(F.col("seen") >= LEAST_COUNT, F.col("seen") / F.col("v"))
-                               .otherwise(backoff * F.col("words") / total) / F.col("different")).alias("share")))
-    firsts = words.select((-1 - F.col("id")).alias("ngram"), (F.col("words") / total / F.col("different")).alias("share"))
+    words = stored(word_counts(docs), "word-counts")
+    total = words.agg(F.coalesce(F.sum("n"), F.lit(1))).first()[0]
+    often = F.col("n") >= LEAST_COUNT
+    turned = F.shiftleft("before", 1).bitwiseOR(F.shiftrightunsigned("before", 63))  # as in pair_key
+    # a pair needs the count of its first word if it is seen often enough, else that of its second
+    pairs = (pair_counts(docs)
+             .select(turned.bitwiseXOR(F.col("word")).alias("ngram"), F.when(often, F.col("before")).otherwise(F.col("word")).alias("word"),
+                     F.when(often, F.col("n")).alias("seen"))
+             .join(words, "word")
+             .select("ngram", F.coalesce(F.col("seen") / F.col("n"), backoff * F.col("n") / total).alias("share")))
+    firsts = words.select(F.col("word").alias("ngram"), (F.col("n") / total).alias("share"))
     scores = pairs.unionByName(firsts).select("ngram", F.log("share").alias("log"))
-    return (ngrams(docs, numbers, by_document=True).join(scores, "ngram", "left")
+    return (document_ngrams(docs).join(scores, "ngram", "left")
             .groupBy("doc_id").agg(F.sum("n").alias("n_words"), F.sum(F.coalesce(F.col("n") * F.col("log"), F.lit(0.0))).alias("log_score"))
             .withColumn("mean_log_score", F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words"))))
 
