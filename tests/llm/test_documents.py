@@ -134,6 +134,24 @@ def test_packing_prefers_similar_texts():
     assert [len(t) for t in by_sequence.values()] == [1, 1]
 
 
+def plain_bm25(texts: list[list[int]], seed: int) -> list[float]:
+    """Scores of all texts for all terms of one of them."""
+    n, mean = len(texts), sum(map(len, texts)) / len(texts)
+    df = Counter(t for text in texts for t in set(text))
+    return [sum(log(1 + (n - df[t] + 0.5) / (df[t] + 0.5)) * text.count(t) * 2.2 / (text.count(t) + 1.2 * (0.25 + 0.75 * len(text) / mean))
+                for t in set(texts[seed])) for text in texts]
+
+
+def test_packing_index_scores_all_terms():
+    rng = np.random.default_rng(2)
+    made = [(rng.zipf(1.3, rng.integers(20, 60)) % 300).tolist() for _ in range(150)]
+    index = packing.Bm25Index([np.array(t, "<u4") for t in made])
+    for i in range(len(made)):
+        want = plain_bm25(made, i)
+        want[i] = -1
+        assert [want[d] for d in index.neighbours(i, np.arange(len(made)) == i)[:4]] == pytest.approx(sorted(want, reverse=True)[:4])
+
+
 def test_licence_places_and_expressions(spark, empty):
     rows = [(0, "Under CC-BY, cc by. All  rights\nreserved", 0.0, "", 0), (1, None, 0.0, "", 0), (2, "accc by general public licenses", 0.0, "", 0),
             (3, "SPDX-License-Identifier: (MIT OR GPL-2.0-only) AND LGPL-2.1+ WITH x\nGNU General Public License", 0.0, "", 0)]

@@ -17,7 +17,6 @@ from tidewarden.llm.common import read_table, texts_of
 WINDOW = 1024
 END = 0
 SHARD_TOKENS = 4_000_000
-QUERY_TERMS = 12
 K1, B = 1.2, 0.75
 VOCABULARY_FILE = "byte_bpe_50k.json"
 SCHEMA = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, "
@@ -39,23 +38,17 @@ class Bm25Index:
         idf = np.log(1 + (n - df + 0.5) / (df + 0.5))
         norm = K1 * (1 - B + B * lengths[self.docs] / max(lengths.mean(), 1)) if n else 0
         self.weights = np.repeat(idf, df) * counts * (K1 + 1) / (counts + norm)
-        # the rarest terms of each text that another one has too, as rows of self.terms
-        shared = np.flatnonzero(np.repeat(df, df) > 1)
-        row = np.repeat(np.arange(len(df)), df)[shared]
-        order = np.lexsort((df[row], self.docs[shared]))
-        self.queries = row[order]
-        self.bounds = np.searchsorted(self.docs[shared][order], np.arange(n + 1))
+        row = np.repeat(np.arange(len(df)), df)
+        order = np.argsort(self.docs, kind="stable")
+        self.queries = row[order]  # the terms of each text, as rows of self.terms
+        self.bounds = np.searchsorted(self.docs[order], np.arange(n + 1))
 
     def neighbours(self, seed: int, used: np.ndarray) -> np.ndarray:
-        """Texts not ``used`` yet that share the seed's rarest terms, the best score first, ties in text order."""
-        terms = self.queries[self.bounds[seed]:min(self.bounds[seed + 1], self.bounds[seed] + QUERY_TERMS)]
-        if not len(terms):
-            return terms
-        spans = [slice(self.starts[t], self.ends[t]) for t in terms]
-        docs, where = np.unique(np.concatenate([self.docs[s] for s in spans]), return_inverse=True)
-        scores = np.bincount(where, np.concatenate([self.weights[s] for s in spans]))
-        free = ~used[docs]
-        return docs[free][np.argsort(-scores[free], kind="stable")]
+        """Texts not ``used`` yet that share any of the seed's terms, the best score first, ties in text order."""
+        spans = [slice(self.starts[t], self.ends[t]) for t in self.queries[self.bounds[seed]:self.bounds[seed + 1]]]
+        scores = np.bincount(np.concatenate([self.docs[s] for s in spans]), np.concatenate([self.weights[s] for s in spans]), len(used))
+        docs = np.flatnonzero((scores > 0) & ~used)
+        return docs[np.argsort(-scores[docs], kind="stable")]
 
 
 def pack(texts: list[np.ndarray], window: int = WINDOW) -> np.ndarray:
