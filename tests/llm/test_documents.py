@@ -102,11 +102,12 @@ def test_bpe_equals_encoding_in_one_go(docs, empty):
     assert bpe.encode_documents(empty, vocabulary).count() == 0
 
 
-def test_packing_holds_each_token_once(docs, empty):
+@pytest.mark.parametrize("shard_tokens", [packing.SHARD_TOKENS, 600])
+def test_packing_holds_each_token_once(docs, empty, shard_tokens):
     path = bpe.tokenizer_file(packing.VOCABULARY_FILE)
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
-    pieces = packing.pack_documents(docs, bpe.read_vocabulary(path), window=64).collect()
+    pieces = packing.pack_documents(docs, bpe.read_vocabulary(path), window=64, shard_tokens=shard_tokens).collect()
     copies, by_doc, by_sequence = {7: 2}, defaultdict(list), defaultdict(list)
     for p in pieces:
         by_doc[p.doc_id].append(p)
@@ -152,6 +153,34 @@ def test_packing_index_scores_all_terms():
         assert [want[d] for d in index.neighbours(i, np.arange(len(made)) == i)[:4]] == pytest.approx(sorted(want, reverse=True)[:4])
 
 
+def test_packing_searches_all_partitions(spark):
+    """Neighbours found across partitions equal those of plain BM25 over all texts."""
+    rng = np.random.default_rng(2)
+    made = [(rng.zipf(1.3, rng.integers(20, 60)) % 300).tolist() for _ in range(150)]
+    table = spark.createDataFrame([(i, np.array(t, "<u4").tobytes()) for i, t in enumerate(made)], "row long, ids binary").repartition(3)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 500)
+    got = defaultdict(list)
+    for r in packing.neighbour_lists(table, 64).collect():
+        got[r.row] += zip(r.scores, r.near)
+    for i in range(len(made)):
+        want = plain_bm25(made, i)
+        want[i] = -1
+        assert [s for s, _ in sorted(got[i], reverse=True)[:4]] == pytest.approx(sorted(want, reverse=True)[:4], rel=1e-5)
+
+
+def test_packing_brings_related_texts_together(spark):
+    """Texts of one topic that lie in different partitions share their windows."""
+    rng = random.Random(4)
+    topics = [["river", "stone", "cloud", "rain", "lake"], ["tax", "bank", "loan", "price", "fee"]]
+    rows = [(i, " ".join(rng.choices(topics[i % 2], k=20))) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartitionByRange(8, "doc_id")
+    vocabulary = bpe.read_vocabulary(bpe.tokenizer_file(packing.VOCABULARY_FILE))
+    by_sequence = defaultdict(set)
+    for p in packing.pack_documents(docs, vocabulary, window=128, shard_tokens=1024).collect():
+        by_sequence[p.sequence_id].add(p.doc_id % 2)
+    assert len(by_sequence) > 20 and sum(len(t) > 1 for t in by_sequence.values()) <= 2
+
+
 def test_licence_places_and_expressions(spark, empty):
     rows = [(0, "Under CC-BY, cc by. All  rights\nreserved", 0.0, "", 0), (1, None, 0.0, "", 0), (2, "accc by general public licenses", 0.0, "", 0),
             (3, "SPDX-License-Identifier: (MIT OR GPL-2.0-only) AND LGPL-2.1+ WITH x\nGNU General Public License", 0.0, "", 0)]

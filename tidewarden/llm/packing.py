@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import zlib
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,15 +13,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewarden.llm.bpe import encoding, read_vocabulary, tokenizer_file
-from tidewarden.llm.common import read_table, texts_of
+from tidewarden.llm.common import read_table, stored, texts_of
 
 WINDOW = 1024
 END = 0
-SHARD_TOKENS = 4_000_000
+SHARD_TOKENS = 4_000_000  # as much is indexed and packed in one task
+BLOCK = 2048  # texts searched together, which bounds a task's memory
+SLICE = 256  # texts of a block that search at once
+LISTED = 4  # a text's list of neighbours holds the tokens of this many windows
+FREQUENT = 0.05  # terms in a larger share of the texts are multiplied as dense matrices
 K1, B = 1.2, 0.75
 VOCABULARY_FILE = "byte_bpe_50k.json"
 SCHEMA = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, "
           "offset long, ids binary")
+ROUND = 1 << 52  # sequence ids of one round
 
 
 class Bm25Index:
@@ -56,7 +62,7 @@ def pack(texts: list[np.ndarray], window: int = WINDOW) -> np.ndarray:
 
     Each text first fills whole windows of its own. What remains of the longest texts
     seeds further windows, which the seed's unused neighbours fill; the last one is cut to
-    fit and its rest stays unused. Only the last window of a shard may have room left.
+    fit and its rest stays unused. Only the last window may have room left.
     """
     lengths = np.array([len(t) for t in texts])
     full = lengths // window
@@ -94,44 +100,287 @@ def pack(texts: list[np.ndarray], window: int = WINDOW) -> np.ndarray:
     return np.concatenate([whole, np.array(pieces, int).reshape(-1, 5)])
 
 
-def pack_documents(docs: DataFrame, vocabulary: bytes, window: int = WINDOW, keep_ids: bool = True) -> DataFrame:
-    """Cut and pack all documents into sequences of at most ``window`` tokens.
+def terms_of(ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's different terms: text, term and how often it occurs there, in the order of terms."""
+    n = len(sizes)
+    pairs, counts = np.unique(ids.astype(np.int64) * n + np.repeat(np.arange(n), sizes), return_counts=True)
+    terms, texts = np.divmod(pairs, n)
+    return texts, terms, counts
 
-    A document is its text's token ids and then id 0. Each task packs what it reads in
-    shards of about four million tokens, so nothing is shuffled. Returns one row per piece:
-    ``doc_id``, ``start`` and ``length`` in its document, ``ids_crc32``, ``doc_tokens``,
-    ``sequence_id``, ``offset`` there and ``ids`` (little-endian unsigned 32-bit integers;
-    NULL without ``keep_ids``). A NULL text counts as empty; repeated rows are packed each.
+
+def document_frequencies(texts: DataFrame) -> tuple[np.ndarray, int, float]:
+    """In how many of all texts each term occurs, the number of texts and their mean length."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        df = np.zeros(0, np.int64)
+        for b in batches:
+            own = [np.unique(np.frombuffer(x, "<u4")) for x in b.column("ids").to_pylist()]
+            found = np.bincount(np.concatenate(own), minlength=len(df)) if own else df[:0]
+            found[:len(df)] += df
+            df = found
+        yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(df)), pa.array(df[df > 0])], ["term", "df"])
+
+    rows = texts.select("ids").mapInArrow(run, "term long, df long").groupBy("term").agg(F.sum("df").alias("df")).toPandas()
+    df = np.zeros(int(rows.term.max()) + 1, np.int64)  # as long as the tokenizer's vocabulary at most
+    df[rows.term] = rows.df
+    n, tokens = texts.agg(F.count(F.lit(1)), F.sum(F.octet_length("ids") / 4)).first()
+    return df, n, tokens / n
+
+
+def blocks_of(texts: DataFrame) -> DataFrame:
+    """``texts`` in blocks: their ``rows``, ``sizes`` and joined ``ids``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, ids = [], []
+
+        def block() -> pa.RecordBatch:
+            parts = [np.array(rows, "<i8").tobytes(), np.array([len(x) // 4 for x in ids], "<i8").tobytes(), b"".join(ids)]
+            return pa.RecordBatch.from_arrays([pa.array([x], pa.binary()) for x in parts], ["rows", "sizes", "ids"])
+
+        for b in batches:
+            for row, x in zip(b.column("row").to_pylist(), b.column("ids").to_pylist()):
+                rows.append(row)
+                ids.append(x)
+                if len(rows) == BLOCK:
+                    yield block()
+                    rows, ids = [], []
+        if rows:
+            yield block()
+
+    return texts.select("row", "ids").mapInArrow(run, "rows binary, sizes binary, ids binary")
+
+
+class Searcher:
+    """Finds the best BM25 neighbours of a block's texts while it is shown all blocks, one by one."""
+
+    def __init__(self, rows: np.ndarray, sizes: np.ndarray, ids: np.ndarray, df: np.ndarray, n: int, mean: float, need: int):
+        self.rows, self.sizes, self.need, self.mean = rows, sizes, need, mean
+        self.idf = np.log(1 + (n - df + 0.5) / (df + 0.5))
+        self.column = np.full(len(df), -1)
+        frequent = np.flatnonzero(df > FREQUENT * n)
+        self.column[frequent] = np.arange(len(frequent))
+        self.width = len(frequent)
+        texts, terms, _ = terms_of(ids, sizes)
+        order = np.argsort(texts, kind="stable")
+        self.texts, self.terms = texts[order], terms[order]
+        self.least = np.full(len(rows), -np.inf)  # the worst score listed, once a list is long enough
+        self.found = [tuple(np.zeros(0, t) for t in (int, float, int, int)) for _ in range(0, len(rows), SLICE)]
+
+    def show(self, rows: np.ndarray, sizes: np.ndarray, ids: np.ndarray) -> None:
+        n = len(rows)
+        texts, terms, counts = terms_of(ids, sizes)
+        weights = self.idf[terms] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * sizes[texts] / self.mean))
+        column = self.column[terms]
+        dense = np.zeros((self.width, n), np.float32)
+        dense[column[column >= 0], texts[column >= 0]] = weights[column >= 0]
+        texts, terms, weights = (x[column < 0] for x in (texts, terms, weights))
+        starts = np.searchsorted(terms, np.arange(len(self.idf) + 1))
+        for k, lo in enumerate(range(0, len(self.rows), SLICE)):
+            hi = min(lo + SLICE, len(self.rows))
+            own = slice(*np.searchsorted(self.texts, [lo, hi]))
+            who, what = self.texts[own] - lo, self.terms[own]
+            column = self.column[what]
+            asked = np.zeros((hi - lo, self.width), np.float32)
+            asked[who[column >= 0], column[column >= 0]] = 1
+            who, what = who[column < 0], what[column < 0]
+            many = starts[what + 1] - starts[what]
+            at = np.arange(many.sum()) + np.repeat(starts[what] - np.cumsum(many) + many, many)
+            rare = np.bincount(np.repeat(who * n, many) + texts[at], weights[at], (hi - lo) * n).reshape(-1, n)
+            scores = rare + asked @ dense
+            scores[self.rows[lo:hi, None] == rows] = -np.inf
+            self.keep(k, lo, hi, scores, rows, sizes)
+
+    def keep(self, k: int, lo: int, hi: int, scores: np.ndarray, rows: np.ndarray, sizes: np.ndarray) -> None:
+        """Join the lists of one slice with new scores and cut them where they hold enough tokens."""
+        least = self.least[lo:hi].copy()
+        if len(rows) > 32 and np.isinf(least).any():  # 32 are mostly enough, which saves sorting all
+            bound = np.partition(scores, -32, axis=1)[:, -32]
+            least = np.where(np.isinf(least) & ((scores >= bound[:, None]) @ sizes >= self.need), bound, least)
+        i, j = np.nonzero((scores >= least[:, None]) & (scores > 0))
+        who, score, near, size = (np.concatenate(x) for x in zip(self.found[k], (i, scores[i, j], rows[j], sizes[j])))
+        order = np.lexsort((near, -score, who))
+        who, score, near, size = (x[order] for x in (who, score, near, size))
+        before = np.cumsum(size) - size
+        first = np.searchsorted(who, np.arange(hi - lo + 1))
+        before -= np.append(before, 0)[first[who]]
+        kept = before < self.need
+        self.found[k] = who[kept], score[kept], near[kept], size[kept]
+        full = np.bincount(who[kept], size[kept], hi - lo) >= self.need
+        worst = np.full(hi - lo, np.inf)
+        np.minimum.at(worst, who[kept], score[kept])
+        self.least[lo:hi] = np.where(full, worst, -np.inf)
+
+    def lists(self) -> Iterator[pa.RecordBatch]:
+        for lo, (who, score, near, size) in zip(range(0, len(self.rows), SLICE), self.found):
+            own = slice(lo, lo + SLICE)
+            ends = pa.array(np.searchsorted(who, np.arange(len(self.rows[own]) + 1)).astype(np.int32))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(self.rows[own]), pa.array(self.sizes[own]), *(pa.ListArray.from_arrays(ends, pa.array(x)) for x in (score, near, size))],
+                ["row", "size", "scores", "near", "sizes"])
+
+
+def neighbour_lists(texts: DataFrame, window: int) -> DataFrame:
+    """Each text's best neighbours among all ``texts`` by BM25 over all its terms, up to the tokens of four windows.
+
+    Every block of texts meets every other one, read again from the work folder instead of
+    shuffled. A text has one row or, where several tasks searched for it, one from each.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    spark = texts.sparkSession
+    df, n, mean = document_frequencies(texts)
+    shared = spark.sparkContext.broadcast(df)
+    blocks = stored(blocks_of(texts), "text-blocks")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        searcher, last = None, None
+        for b in batches:
+            for r in b.to_pylist():
+                rows, sizes, near_rows, near_sizes = (np.frombuffer(r[c], "<i8") for c in ("rows", "sizes", "near_rows", "near_sizes"))
+                if searcher is None or rows[0] != last:
+                    if searcher:
+                        yield from searcher.lists()
+                    searcher, last = Searcher(rows, sizes, np.frombuffer(r["ids"], "<u4"), shared.value, n, mean, LISTED * window), rows[0]
+                searcher.show(near_rows, near_sizes, np.frombuffer(r["near_ids"], "<u4"))
+        if searcher:
+            yield from searcher.lists()
 
-    def pieces(ids: list, texts: list[np.ndarray], first: int) -> pa.RecordBatch:
-        p = pack(texts, window)
-        parts = [texts[d][s:s + n].tobytes() for d, s, n in p[:, :3]]
-        doc = p[:, 0]
-        return pa.RecordBatch.from_arrays(
-            [pa.array(ids, pa.int64()).take(pa.array(doc)), pa.array(p[:, 1]), pa.array(p[:, 2]),
-             pa.array([zlib.crc32(x) for x in parts], pa.int64()), pa.array(np.array([len(t) for t in texts])[doc]),
-             pa.array(p[:, 3] + first), pa.array(p[:, 4]), pa.array(parts if keep_ids else [None] * len(parts), pa.binary())],
-            ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"])
+    others = blocks.select(*(F.col(c).alias(f"near_{c}") for c in blocks.columns))
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    rows_before = spark.conf.get(name)
+    spark.conf.set(name, 1)  # a row holds two blocks
+    try:
+        return stored(blocks.join(others.hint("shuffle_replicate_nl")).coalesce(blocks.rdd.getNumPartitions())
+                      .mapInArrow(run, "row long, size long, scores array<double>, near array<long>, sizes array<long>"), "neighbours")
+    finally:
+        spark.conf.set(name, rows_before)
+
+
+def fill_windows(lists: DataFrame, window: int, first: int) -> DataFrame:
+    """Choose seeds, the longest text first, and fill their windows with their best neighbours still unused.
+
+    Returns ``row``, ``length``, ``sequence_id`` and ``offset`` of the texts placed, the last
+    one of each window cut to fit. A seed whose list ends before its window is full is not
+    placed. One task decides, as each choice depends on those before; it reads lists of
+    numbers, no text, and remembers a byte for each text.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        used: defaultdict[int, bytearray] = defaultdict(lambda: bytearray(BLOCK))
+        sequence = first
+
+        def place(row: int, size: int, near: list[tuple[float, int, int]]) -> list[tuple[int, int, int, int]]:
+            if used[row // BLOCK][row % BLOCK]:
+                return []
+            placed, offset = [(row, size, sequence, 0)], size
+            for _, other, n in sorted(near):
+                if offset == window:
+                    break
+                if not used[other // BLOCK][other % BLOCK]:
+                    placed.append((other, min(n, window - offset), sequence, offset))
+                    offset += placed[-1][1]
+            if offset < window:
+                return []
+            for other, *_ in placed:
+                used[other // BLOCK][other % BLOCK] = 1
+            return placed
+
+        def texts() -> Iterator[tuple[int, int, list]]:
+            last, size, near = None, 0, []
+            for b in batches:
+                for r in b.to_pylist():
+                    if r["row"] != last:
+                        if last is not None:
+                            yield last, size, near
+                        last, size, near = r["row"], r["size"], []
+                    near += zip([-s for s in r["scores"]], r["near"], r["sizes"])
+            if last is not None:
+                yield last, size, near
+
+        out = []
+        for text in texts():
+            if placed := place(*text):
+                out += placed
+                sequence += 1
+            if len(out) >= BLOCK:
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*out)], ["row", "length", "sequence_id", "offset"])
+                out = []
+        if out:
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*out)], ["row", "length", "sequence_id", "offset"])
+
+    return (lists.repartition(1).sortWithinPartitions(F.desc("size"), "row")
+            .mapInArrow(run, "row long, length long, sequence_id long, offset long"))
+
+
+def pack_rest(texts: DataFrame, window: int, first: int) -> DataFrame:
+    """Pack all ``texts`` in one task, as ``fill_windows`` but until none is left; returns ``start`` in the text, too."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, ids = [], []
+        for b in batches:
+            rows += b.column("row").to_pylist()
+            ids += [np.frombuffer(x, "<u4") for x in b.column("ids").to_pylist()]
+        if rows:
+            p = pack(ids, window)
+            yield pa.RecordBatch.from_arrays([pa.array(np.array(rows)[p[:, 0]]), pa.array(p[:, 1]), pa.array(p[:, 2]), pa.array(p[:, 3] + first), pa.array(p[:, 4])],
+                                             ["row", "at", "length", "sequence_id", "offset"])
+
+    return (texts.select("row", "ids").repartition(1).sortWithinPartitions("row")
+            .mapInArrow(run, "row long, at long, length long, sequence_id long, offset long"))
+
+
+def cut_documents(docs: DataFrame, vocabulary: bytes, window: int, keep_ids: bool) -> DataFrame:
+    """Whole windows of each document as finished pieces, and what remains of it with a ``row`` number."""
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoding(shared.value).encode_ordinary
-        first = TaskContext.get().partitionId() << 40
-        ids, texts, size = [], [], 0
+        row = sequence = TaskContext.get().partitionId() << 32
         for b in batches:
+            out = []
             for doc_id, text in zip(b.column("doc_id").to_pylist(), texts_of(b.column("text"))):
-                ids.append(doc_id)
-                texts.append(np.array([*encode(text), END], "<u4"))
-                size += len(texts[-1])
-                if size >= SHARD_TOKENS:
-                    yield (out := pieces(ids, texts, first))
-                    first = out.column("sequence_id").to_numpy().max() + 1
-                    ids, texts, size = [], [], 0
-        if ids:
-            yield pieces(ids, texts, first)
-
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, SCHEMA)
+                ids = np.array([*encode(text), END], "<u4")
+                for start in range(0, len(ids), window):
+                    part = ids[start:start + window].tobytes()
+                    whole = len(part) == 4 * window
+                    out.append((doc_id, start, len(part) // 4, zlib.crc32(part), len(ids), sequence if whole else None, 0,
+                                part if keep_ids or not whole else None, None if whole else row))
+                    sequence += whole
+                    row += not whole
+            if out:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, pa.binary() if k == 7 else pa.int64()) for k, c in enumerate(zip(*out))],
+                    ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids", "row"])
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, SCHEMA + ", row long")
+
+
+def pack_documents(docs: DataFrame, vocabulary: bytes, window: int = WINDOW, keep_ids: bool = True,
+                   shard_tokens: int = SHARD_TOKENS) -> DataFrame:
+    """Cut and pack all documents into sequences of at most ``window`` tokens.
+
+    A document is its text's token ids and then id 0. It first fills whole windows of its
+    own. What remains of all documents is packed in rounds: each text's BM25 neighbours are
+    sought among all others, and the longest texts' windows filled with them. What was cut
+    off or not placed goes into the next round, until ``shard_tokens`` or less are left for
+    one task. Returns one row per piece:
+    ``doc_id``, ``start`` and ``length`` in its document, ``ids_crc32``, ``doc_tokens``,
+    ``sequence_id``, ``offset`` there and ``ids`` (little-endian unsigned 32-bit integers;
+    NULL without ``keep_ids``). A NULL text counts as empty; repeated rows are packed each.
+    """
+    def pieces(texts: DataFrame, placed: DataFrame) -> DataFrame:
+        ids = F.expr("substring(ids, int(4 * at + 1), int(4 * length))")
+        return (texts.join(placed, "row")
+                .select("doc_id", (F.col("start") + F.col("at")).alias("start"), "length", F.crc32(ids).alias("ids_crc32"), "doc_tokens",
+                        "sequence_id", "offset", (ids if keep_ids else F.lit(None).cast("binary")).alias("ids")))
+
+    cut = stored(cut_documents(docs, vocabulary, window, keep_ids), "cut-documents")
+    done = cut.where("row IS NULL").drop("row")
+    texts = cut.where("row IS NOT NULL").select("row", "doc_id", "doc_tokens", "start", "ids")
+    first = ROUND
+    while (texts.agg(F.sum(F.octet_length("ids"))).first()[0] or 0) > 4 * max(shard_tokens, 2 * LISTED * window):
+        placed = stored(fill_windows(neighbour_lists(texts, window), window, first), "placed")
+        done = done.unionByName(pieces(texts, placed.withColumn("at", F.lit(0))))
+        left = F.coalesce("length", F.lit(0))
+        texts = stored(texts.join(placed, "row", "left").where(4 * left < F.octet_length("ids"))
+                       .select("row", "doc_id", "doc_tokens", (F.col("start") + left).alias("start"),
+                               F.expr("substring(ids, int(4 * coalesce(length, 0) + 1))").alias("ids")), "texts-left")
+        first += ROUND
+    return done.unionByName(pieces(texts, stored(pack_rest(texts, window, first), "placed")))
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
