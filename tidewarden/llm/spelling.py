@@ -8,7 +8,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewarden.llm.common import key_runs, run_bounds, stored, texts_of, tile_pairs
@@ -19,8 +19,9 @@ MIN_COUNT = 2
 RATIO = 10  # a form is written so many times as often as its variant
 HELD_WORDS = 500_000  # different words that a task counts before it hands them on
 TILE_ROWS = 2048
-CELLS = 400_000  # characters compared at once
-GROUP = ["kind", "half", "tile_a", "tile_b"]
+BLOCK = 32  # words compared with as many others at once
+CELLS = 4_000_000  # characters compared at once, which makes blocks of very long words smaller
+GROUP = ["kind", "part", "tile_a", "tile_b"]
 
 
 def lower_ascii(text: str) -> str:
@@ -49,62 +50,75 @@ def word_counts(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     return docs.select("text").mapInArrow(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def code_points(words: list[str]) -> np.ndarray:
-    """One row of code points for each word, filled up with zeros."""
-    return np.array(words).view(np.uint32).reshape(len(words), -1)
+class Letters:
+    """The code points of similarly long words, one row each and filled up with zeros, from the front and from the back."""
 
+    def __init__(self, words: list[str]):
+        self.sizes = np.array([len(w) for w in words])
+        self.ahead, self.back = (np.array(w).view(np.uint32).reshape(len(words), -1) for w in (words, [w[::-1] for w in words]))
 
-def one_edit_apart(a: list[str], b: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Compare each word of ``a`` with each of ``b``: whether one edit parts them, and the length of their common prefix.
+    def compare(self, a: slice, b: slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The lengths of the common prefix and suffix of each word of ``a`` and each of ``b``, and whether one edit parts them.
 
-    One inserted, deleted or replaced character parts two words if their common prefix and
-    suffix together reach the longer one's length less one. Words that are equal don't count.
+        One inserted, deleted or replaced letter parts two words if their common prefix and
+        suffix together reach the longer one's length less one. Words that are equal don't count.
+        """
+        prefix = (self.ahead[a, None] != self.ahead[None, b]).argmax(axis=2)
+        suffix = (self.back[a, None] != self.back[None, b]).argmax(axis=2)
+        return prefix, suffix, prefix + suffix >= np.maximum(self.sizes[a, None], self.sizes[b]) - 1
+
+
+def parts_of(word: Column, size: Column, shorter: Column) -> list[Column]:
+    """What a word of ``size`` letters shares with a near one when the shorter of both has ``shorter`` letters.
+
+    The edit lies in one of three parts, and the rest is equal: the first two thirds, the last
+    two thirds, or the first and the last third.
     """
-    ahead, back = code_points(a + b), code_points([w[::-1] for w in a + b])
-    sizes, k = np.array([len(w) for w in a + b]), len(a)
-    prefix = (ahead[:k, None] != ahead[None, k:]).argmax(axis=2)
-    suffix = (back[:k, None] != back[None, k:]).argmax(axis=2)
-    longer = np.maximum(sizes[:k, None], sizes[None, k:])
-    return prefix + suffix >= longer - 1, prefix
+    third = _third(shorter).cast("int")
+    rest = (shorter - third).cast("int")
+    return [word.substr(F.lit(1), rest), word.substr(size - rest + 1, rest),
+            F.concat(word.substr(F.lit(1), third), word.substr(size - third + 1, third))]
+
+
+def _third(size):
+    """A third of a length, rounded, of a number or a column."""
+    return (size + 1 - (size + 1) % 3) / 3
 
 
 def links_of(words: list[str], kind: int, groups: np.ndarray, tiles: np.ndarray, crossed: np.ndarray) -> Iterator[tuple[int, int]]:
     """Pairs of rows one edit apart within the runs of equal ``groups``, compared block by block.
 
-    ``kind`` is twice the shorter word's length, plus 1 for words dealt by their ends. A pair that
-    shares the first half of the shorter word counts there only. In ``crossed`` groups two tiles
+    ``kind`` is three times the shorter word's length, plus the number of the part by which words
+    were dealt (see ``parts_of``). A pair that shares several parts counts with the first only. In ``crossed`` groups two tiles
     meet, whose own pairs are found elsewhere.
     """
-    size, by_end = divmod(kind, 2)
-    sizes, last, rows = np.array([len(w) for w in words]), np.searchsorted(groups, groups, "right"), np.arange(len(words))
-    block = int(np.clip((CELLS / (size + 1)) ** 0.5, 1, 128))
+    size, part = divmod(kind, 3)
+    rest = size - int(_third(size))
+    letters, last, rows = Letters(words), np.searchsorted(groups, groups, "right"), np.arange(len(words))
+    block = int(np.clip((CELLS / (size + 1)) ** 0.5, 1, BLOCK))
     for lo in range(0, len(words), block):
-        one = slice(lo, min(lo + block, len(words)))
-        for start in range(lo, int(last[one.stop - 1]), block):
-            two = slice(start, start + block)
-            near, prefix = one_edit_apart(words[one], words[two])
-            near &= (prefix < size // 2) if by_end else (prefix >= size // 2)
-            near &= (groups[one, None] == groups[two]) & (rows[one, None] < rows[two])
-            near &= np.minimum(sizes[one, None], sizes[two]) == size
-            near &= ~crossed[one, None] | (tiles[one, None] != tiles[two])
+        a = slice(lo, min(lo + block, len(words)))
+        for start in range(lo, int(last[a.stop - 1]), block):
+            b = slice(start, start + block)
+            prefix, suffix, near = letters.compare(a, b)
+            near &= (prefix >= rest if part == 0 else (prefix < rest) & (suffix >= rest if part == 1 else suffix < rest))
+            near &= (groups[a, None] == groups[b]) & (rows[a, None] < rows[b])
             i, j = np.nonzero(near)
-            yield from zip((i + lo).tolist(), (j + start).tolist())
+            i, j = i + lo, j + start
+            own = (np.minimum(letters.sizes[i], letters.sizes[j]) == size) & (~crossed[i] | (tiles[i] != tiles[j]))
+            yield from zip(i[own].tolist(), j[own].tolist())
 
 
 def near_words(words: DataFrame, tile_rows: int = TILE_ROWS) -> DataFrame:
     """Each word's number of near words and the most frequent of them: ``word``, ``n_near``, ``near_n`` and ``near``.
 
-    ``words`` holds different words and their ``n``. Two words one edit apart share the first
-    or the second half of the shorter one, so only words with an equal half are compared;
-    none is missed. Words without near ones have no row.
+    ``words`` holds different words and their ``n``. Only words that share one of three parts
+    are compared, and no near one is missed. Words without near ones have no row.
     """
     size = F.length("word")
-    halves = F.explode(F.array(*[
-        F.struct((2 * m + end).cast("int").alias("kind"), F.xxhash64(part).alias("half"))
-        for m in (size, size - 1)
-        for end, part in ((0, F.expr("word").substr(F.lit(1), F.floor(m / 2).cast("int"))),
-                          (1, F.expr("word").substr((size - m + F.floor(m / 2)).cast("int") + 1, size)))]))
-    dealt = words.select("word", F.col("n").alias("times"), halves.alias("h")).select("word", "times", "h.kind", "h.half")
+    keys = [F.struct((3 * m + i).cast("int").alias("kind"), F.xxhash64(part).alias("part"))
+            for m in (size, size - 1) for i, part in enumerate(parts_of(F.col("word"), size, m))]
+    dealt = words.select("word", F.col("n").alias("times"), F.explode(F.array(*keys)).alias("k")).select("word", "times", "k.*")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for t in key_runs(batches, GROUP):
@@ -127,7 +141,7 @@ def near_words(words: DataFrame, tile_rows: int = TILE_ROWS) -> DataFrame:
                 ["word", "n_near", "near_n", "near"])
 
     best = F.min(F.struct((-F.col("near_n")).alias("less"), "near"))
-    return (tile_pairs(dealt, ["kind", "half"], "word", tile_rows).select(*GROUP, "tile", "word", "times")
+    return (tile_pairs(dealt, ["kind", "part"], "word", tile_rows).select(*GROUP, "tile", "word", "times")
             .mapInArrow(run, "word string, n_near long, near_n long, near string")
             .groupBy("word").agg(F.sum("n_near").alias("n_near"), best.alias("best"))
             .select("word", "n_near", (-F.col("best.less")).alias("near_n"), "best.near"))
