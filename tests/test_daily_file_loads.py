@@ -20,6 +20,6 @@ def test_per_file_loads_match_batch_replay(spark, small_dir):
         L.load_daily_file(spark, small_dir, table, when, parts[2], redelivery=name.endswith("_r1.txt"))
     again = L.load_daily_file(spark, small_dir, table, date(2024, 3, 30), "E0000")  # a rerun changes nothing
     assert again["outcome"] in ("applied", "1015")
-    got = sorted(map(tuple, L.read_sales_table(spark, table).collect()))
+    got = sorted(map(tuple, L.daily_table(spark, table).read().collect()))
     _, final = L.partition_replace_state(spark, small_dir, F.col("file_name").isin(names))
     assert got == sorted(map(tuple, final.collect()))

@@ -105,3 +105,27 @@ def test_orphans_after_backfill_match_sequential_sql(spark, small_dir):
     expected = rows(con.execute(sql).fetchall())
     got = rows(product_store.orphans_after_backfill(spark, small_dir).collect())
     assert got == expected
+
+
+def test_unique_name_load_matches_sequential_sql(spark, small_dir):
+    con = connect(small_dir)
+    refused = 0
+    for when in DATES:
+        con.execute(f"CREATE OR REPLACE TABLE tried AS {load_sql(when, 'cur')}")
+        if con.execute("SELECT count(*) - count(DISTINCT product_name) FROM tried WHERE mdm_statusreg = 1 AND product_name <> ''").fetchone()[0]:
+            refused += 1
+            continue
+        step(con, "SELECT * FROM tried")
+    assert rows(product_store.unique_name_load(spark, small_dir).collect()) == rows(con.execute("SELECT * FROM cur").fetchall())
+
+
+def test_fill_gaps_load_matches_sequential_sql(spark, small_dir):
+    con = connect(small_dir)
+    fill = ", ".join(f"CASE WHEN c.product_code IS NULL THEN f.{c} ELSE coalesce({f"nullif(f.{c}, '')" if c in products.TEXT_COLUMNS else f"f.{c}"}, c.{c}) END AS {c}"
+                     for c in products.DATA_COLUMNS)
+    for when in DATES:
+        sql = load_sql(when, "cur")
+        begin = sql.index("SELECT DISTINCT product_code, product_name, category,")
+        end = sql.index(")", sql.index("FROM conformed", begin))
+        step(con, f"{sql[:begin]}SELECT f.product_code, {fill} FROM ({sql[begin:end]}) f LEFT JOIN cur c USING (product_code){sql[end:]}")
+    assert rows(product_store.fill_gaps_load(spark, small_dir).collect()) == rows(con.execute("SELECT * FROM cur").fetchall())

@@ -4,6 +4,7 @@ import tempfile
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tidewarden.operators import quality as Q
 from tidewarden.plans import products as P
@@ -79,3 +80,34 @@ def test_retain_keeps_the_current_version_and_backups_besides(spark):
     assert table.retain(2) == [1]
     assert table.retain(0) == [2, 3]
     assert table.read().count() == 3
+
+
+def test_load_stopped_while_writing_can_be_repeated(spark, small_dir, monkeypatch):
+    whole = MasterStore.start(spark, tempfile.mkdtemp(prefix="run-"), P.master(spark, small_dir))
+    whole.load_snapshot(small_dir, date(2024, 1, 1))
+    stopped = MasterStore.start(spark, tempfile.mkdtemp(prefix="run-"), P.master(spark, small_dir))
+
+    def stop_after_writing(self, *args):
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(VersionedTable, "_append_log", stop_after_writing)
+    with pytest.raises(KeyboardInterrupt):
+        stopped.load_snapshot(small_dir, date(2024, 1, 1))
+    monkeypatch.undo()
+    assert stopped.table.current_version() == 1
+    again = MasterStore.start(spark, stopped.root, P.master(spark, small_dir))
+    assert again.backfill(small_dir, date(2024, 1, 1), 1, None) is None
+    assert sorted(map(str, again.current().collect())) == sorted(map(str, whole.current().collect()))
+
+
+def test_rules_on_the_merged_master_refuse_a_load(spark, small_dir):
+    store = MasterStore.start(spark, tempfile.mkdtemp(prefix="run-"), P.master(spark, small_dir))
+    shared = Q.unique(1, ["category"], Severity.ERROR, code=Codes.UNIQUE)  # no master has a category for each product
+    dates = [date(2024, 1, 1), date(2024, 5, 1)]
+    assert store.load_all(small_dir, dates, master_rules=[shared]) == dict(zip(dates, (Codes.UNIQUE, Codes.NO_SOURCE_FILE)))
+    assert store.table.current_version() == 1
+    violations = spark.read.parquet(f"{store.root}/rule_violations")
+    assert {r.dq_error_code for r in violations.collect()} == {Codes.UNIQUE}
+    stored_only = P.master(spark, small_dir).join(P.product_lines(spark, small_dir).select(F.trim(F.substring("line", 1, 12)).alias("product_code")), "product_code", "left_anti")
+    assert violations.join(stored_only, "product_code", "left_semi").isEmpty()  # products in no snapshot are marked as deleted
+    assert sorted(r.outcome for r in spark.read.parquet(f"{store.root}/load_log").collect()) == ["1003", "2006"]

@@ -5,8 +5,8 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from tidewarden.operators.partitions import guard_one_value, replace_prefixes, replay_keyed_merge, \
-    replay_replace_prefix
+from tidewarden.operators.partitions import guard_one_value, replay_keyed_merge, replay_replace_prefix
+from tidewarden.sinks.partitions import PartitionedTable
 
 SCHEMA = "file_name string, periodo string, empresa string, app string, idtx string, cantidad int"
 LOADS = [
@@ -24,14 +24,12 @@ def test_replace_replay_equals_sequential_loads(spark):
     ok = guard.where(F.col("error_code").isNull()).select("file_name")
     replayed = sorted(tuple(r) for r in replay_replace_prefix(kept, "file_name", ["periodo", "empresa"], ok)
                       .select("periodo", "empresa", "app", "idtx", "cantidad").collect())
-    table = os.path.join(tempfile.mkdtemp(prefix="run-"), "t")
+    table = PartitionedTable(spark, os.path.join(tempfile.mkdtemp(prefix="run-"), "t"), SCHEMA.partition(", ")[2], ["periodo", "empresa", "app"])
     good = {r.file_name for r in ok.collect()}
     for f in ["f1", "f2", "f3", "f4"]:
         if f in good:
-            replace_prefixes(spark, table, kept.where(F.col("file_name") == f).drop("file_name"),
-                             ["periodo", "empresa"], ["periodo", "empresa", "app"])
-    stored = spark.read.schema("idtx string, cantidad int, periodo string, empresa string, app string").parquet(table)
-    sequential = sorted(tuple(r) for r in stored.select("periodo", "empresa", "app", "idtx", "cantidad").collect())
+            table.replace_prefixes(kept.where(F.col("file_name") == f), ["periodo", "empresa"])
+    sequential = sorted(map(tuple, table.read().collect()))
     assert replayed == sequential
     assert ("20240101", "E1", "store", "t2", 2) not in sequential
     assert {r.file_name: r.error_code for r in guard.collect()}["f4"] == 1015

@@ -4,8 +4,6 @@ import tempfile
 
 import pytest
 
-from tidewarden.operators.partitions import write_partitioned
-from tidewarden.plans import txn as T
 from tidewarden.plans import txn_loads as L
 from tidewarden.spec import LoadFailed
 
@@ -13,14 +11,14 @@ HEADER = "periodo|empresa|app|producto|cantidad|precio|idTx"
 
 
 def sales(spark, table):
-    return {(r.periodo, r.idtx): r.cantidad for r in L.read_sales_table(spark, table).collect()}
+    return {(r.periodo, r.idtx): r.cantidad for r in L.daily_table(spark, table).read().collect()}
 
 
 def test_patch_names_its_partition_and_changes_only_listed_keys(spark):
     table = tempfile.mkdtemp(prefix="run-") + "/daily"
     rows = [("20240101", "E0001", "web", "P1", 1, 10, "a"), ("20240101", "E0001", "web", "P1", 2, 10, "b"),
             ("20240102", "E0001", "web", "P1", 3, 10, "a")]
-    write_partitioned(spark.createDataFrame(rows, L.TABLE_SCHEMA), table, T.PARTITIONS)
+    L.daily_table(spark, table).publish(spark.createDataFrame(rows, L.TABLE_SCHEMA))
     before = sales(spark, table)
 
     def patch(*rows):

@@ -1,5 +1,9 @@
 """Each job equals its reference SQL on the smallest landed tables."""
 
+import glob
+import os
+import tempfile
+
 import pytest
 
 from tests.oracle import assert_same
@@ -31,6 +35,7 @@ CASES = [
     (txn_loads.global_totals, txn_sql.GLOBAL_TOTALS_SQL),
     (txn_loads.partition_report, txn_sql.PARTITION_REPORT_SQL),
     (txn_loads.change_trace, txn_sql.CHANGE_TRACE_SQL),
+    (txn_loads.changed_partitions, txn_sql.CHANGED_PARTITIONS_SQL),
     (txn_loads.month_overwrite, txn_sql.MONTH_OVERWRITE_SQL),
     (txn_loads.fk_exclude_load, txn_sql.FK_EXCLUDE_LOAD_SQL),
     (txn_loads.selective_partition, txn_sql.SELECTIVE_PARTITION_SQL),
@@ -48,7 +53,6 @@ CASES = [
     (products.dq_summary_csv, product_sql.DQ_SUMMARY_SQL),
     (product_store.full_load, product_sql.FULL_LOAD_SQL),
     (products.load_outcomes, product_sql.LOAD_OUTCOMES_SQL),
-    (product_views.unique_names, product_sql.UNIQUE_NAMES_SQL),
     (products.insert_new, product_sql.INSERT_NEW_SQL),
     (product_store.empty_target_load, product_sql.EMPTY_TARGET_LOAD_SQL),
     (products.audit_rename, product_sql.AUDIT_RENAME_SQL),
@@ -80,3 +84,18 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__module__.split(".")[-1] + "." + c[0].__name__ for c in CASES])
 def test_job_matches_reference_sql(spark, small_dir, job, sql):
     assert assert_same(job(spark, small_dir), small_dir, sql) > 0
+
+
+def test_backfill_matches_reference_sql(spark, small_dir):
+    """The first months may all fail, which leaves no rows."""
+    assert_same(txn_loads.month_backfill(spark, small_dir), small_dir, txn_sql.MONTH_BACKFILL_SQL)
+
+
+def test_shared_names_match_reference_sql(spark):
+    """Products made up for the test, as stored ones may all have names of their own."""
+    rows = [("P1", "Lamp", 1), ("P2", "Lamp", 1), ("P3", "lamp", 1), ("P4", "Desk", 1), ("P5", "Desk", 0), ("P6", None, 1), ("P7", None, 1)]
+    folder = tempfile.mkdtemp(prefix="run-")
+    made = spark.createDataFrame([(*r[:2], *[None] * 10, r[2]) for r in rows], products.MASTER_SCHEMA).coalesce(1)
+    made.write.parquet(f"{folder}/made")
+    os.rename(glob.glob(f"{folder}/made/*.parquet")[0], f"{folder}/product_master.parquet")
+    assert assert_same(product_views.unique_names(spark, folder), folder, product_sql.UNIQUE_NAMES_SQL) == 2

@@ -11,14 +11,13 @@ depends on its own rows and its position in the sequence:
 * keyed merge: a key holds the row of the last load that kept it;
 * append: every load's kept rows.
 
-The single-load functions (``replace_prefixes``, ``overwrite_partition``)
-write one load into an existing table and are what an incremental scheduler
-calls for each new delivery.
+``tidewarden.sinks.partitions`` writes a single load into an existing table, which is
+what an incremental scheduler calls for each new delivery.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -91,25 +90,25 @@ def write_partitioned(df: DataFrame, path: str, partition_by: list[str], mode: s
     w.save(path)
 
 
-def replace_prefixes(spark: SparkSession, table_path: str, rows: DataFrame, prefix: list[str],
-                     partition_by: list[str], fmt: str = "parquet") -> list[dict]:
-    """Replace every stored prefix that ``rows`` touches with those rows.
+CHANGES = ["inserted", "updated", "moved_in", "moved_out"]
 
-    Each touched prefix directory (for example ``periodo=X/empresa=Y``) is
-    overwritten as a whole, so leaves the new rows lack (a channel that a
-    re-delivery dropped) disappear, and sibling prefixes stay. Rerunning the
-    same rows leaves the table as it was.
+
+def partition_changes(pairs: DataFrame, partition_by: list[str], by: list[str] | tuple[str, ...] = ()) -> DataFrame:
+    """Count, per partition, the rows that a merge inserts, updates in place and moves in or out.
+
+    ``pairs`` holds each key's stored row ``old`` and merged row ``new`` as structs; a missing
+    one is NULL. Equal rows count nowhere, and partitions without any change have no row.
+    ``by`` names columns of ``pairs`` to count separately, such as the load.
     """
-    rest = [c for c in partition_by if c not in prefix]
-    touched = rows.select(*prefix).distinct().collect()  # one row per prefix of a single load
-    rows = rows.persist()
-    try:
-        for t in touched:
-            sub = "/".join(f"{c}={t[c]}" for c in prefix)
-            part = rows
-            for c in prefix:
-                part = part.where(F.col(c) == F.lit(t[c]))
-            part.drop(*prefix).write.mode("overwrite").format(fmt).partitionBy(*rest).save(f"{table_path}/{sub}")
-    finally:
-        rows.unpersist()
-    return [t.asDict() for t in touched]
+    def part(side: str) -> Column:
+        return F.struct(*[F.col(f"{side}.{c}").alias(c) for c in partition_by])
+
+    def event(side: str, what: str) -> Column:
+        return F.struct(part(side).alias("part"), F.lit(what).alias("what"))
+
+    events = (F.when(F.col("old").isNull(), F.array(event("new", "inserted")))
+              .when(part("old") == part("new"), F.array(event("new", "updated")))
+              .otherwise(F.array(event("old", "moved_out"), event("new", "moved_in"))))
+    return (pairs.where(F.col("new").isNotNull() & ~F.col("old").eqNullSafe(F.col("new"))).select(*by, F.explode(events).alias("e"))
+            .groupBy(*by, "e.part").agg(*[F.count_if(F.col("e.what") == w).alias(w) for w in CHANGES])
+            .select(*by, "part.*", *CHANGES))

@@ -27,7 +27,7 @@ from tidewarden.plans.common import read_landed
 from tidewarden.session import new_work_dir
 from tidewarden.sinks.files import read_if_written
 from tidewarden.sinks.versions import VersionedTable
-from tidewarden.spec import AuditNames, Codes, LoadFailed
+from tidewarden.spec import AuditNames, Codes, LoadFailed, Severity
 
 PATCH_PROCESS = "patch_products"
 
@@ -95,13 +95,18 @@ class MasterStore:
 
     def load_snapshot(self, data_dir: str, when: date, max_new_fraction: float | None = None,
                       event: str | None = None, max_new_rows: int | None = None, rules: Sequence[Q.Rule] = (),
-                      expressions: dict[str, str] | None = None) -> str:
+                      expressions: dict[str, str] | None = None, updates: dict[str, str] | None = None,
+                      master_rules: Sequence[Q.Rule] = ()) -> str:
         """Full load of the snapshot dated ``when``; raises LoadFailed and leaves the master as it was.
 
         It fails when no file has that date, when one of ``rules`` with severity ERROR fails on
         the rows left after exclusions, once their violations are saved, and when more new
         rows come than ``max_new_rows`` or ``max_new_fraction`` of the active ones. These limits
-        don't hold for an empty master. ``expressions`` replace feed columns before all checks.
+        don't hold for an empty master. ``expressions`` replace feed columns before all checks,
+        ``updates`` compute the values of stored products from the ``new`` and the ``old`` row
+        before the rules on values (see ``products.resolved_feed``). ``master_rules`` are like
+        ``rules`` but judge all active rows that the load would leave, new and stored ones
+        together; an empty text counts as missing there.
         """
         event = event or f"snapshot:{when:%Y%m%d}"
         run = P.load_run(when)
@@ -111,11 +116,15 @@ class MasterStore:
             raise LoadFailed(Codes.NO_SOURCE_FILE, f"no product file is dated {when}", when)
         P.control_records_of(lines).withColumn("run_id", F.lit(run.run_id)).write.mode("append").parquet(
             self._path("control"))
-        checked = P.checked_feed(self.spark, data_dir, when, run.run_id, materialize=True, expressions=expressions)
+        checked = P.checked_feed(self.spark, data_dir, when, run.run_id, materialize=True, expressions=expressions,
+                                 resolve=lambda feed: P.resolved_feed(feed, stored, updates) if updates else feed)
         checked.violations.write.mode("append").parquet(self._path("violations"))
         self._stop_on_errors(checked.kept, list(rules), run.run_id)
         # the limits, the table and its history all need the merge: compute it once
         result = P.snapshot_merge(stored, checked, run, audit=self.audit, keep=lambda df: df.checkpoint(eager=True))
+        if master_rules:
+            active = result.table().where(F.col(self.audit.status) == 1)
+            self._stop_on_errors(active.replace("", None, P.TEXT_COLUMNS), list(master_rules), run.run_id)
         if max_new_fraction is not None or max_new_rows is not None:
             counts = (result.merged.agg(F.count_if(F.col("_action") == "insert").alias("new"))
                       .crossJoin(stored.agg(F.count_if(F.col(self.audit.status) == 1).alias("active"), F.count(F.lit(1)).alias("rows")))
@@ -173,6 +182,22 @@ class MasterStore:
                                            "message string").write.mode("append").parquet(self._path("backfill_log"))
         return failed[0] if failed else None
 
+    def load_all(self, data_dir: str, dates: Sequence[date], **options) -> dict[date, int | None]:
+        """Try the snapshot of each date, whatever became of those before; return the failed ones' codes.
+
+        ``options`` go to ``load_snapshot``. Each date's outcome, ``loaded`` or the code, is logged.
+        """
+        codes: dict[date, int | None] = {}
+        for when in dates:
+            try:
+                self.load_snapshot(data_dir, when, **options)
+                codes[when] = None
+            except LoadFailed as e:
+                codes[when] = e.code
+            row = [(when, str(codes[when] or "loaded"))]
+            self.spark.createDataFrame(row, "snapshot_date date, outcome string").write.mode("append").parquet(self._path("load_log"))
+        return codes
+
     def replay(self, data_dir: str, snapshots: tuple[date, ...] = P.SNAPSHOT_DATES) -> list[str]:
         """Snapshots and correction files in date order; snapshots first on a shared date.
 
@@ -275,6 +300,22 @@ def master_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.current().select(*P.MASTER_COLUMNS)
 
 
+def unique_name_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly snapshots loaded in order, refusing each load after which two active products would bear one name."""
+    store = MasterStore.start(spark, new_work_dir(spark, "product_names"), P.master(spark, data_dir))
+    names = Q.unique(1, ["product_name"], Severity.ERROR, code=Codes.UNIQUE)
+    store.load_all(data_dir, P.SNAPSHOT_DATES, master_rules=[names])
+    return store.current().select(*P.MASTER_COLUMNS)
+
+
+def fill_gaps_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly snapshots loaded in order; what a snapshot leaves out of a stored product stays as it was."""
+    store = MasterStore.start(spark, new_work_dir(spark, "product_gaps"), P.master(spark, data_dir))
+    filled = {c: f"coalesce({f"nullif(new.{c}, '')" if c in P.TEXT_COLUMNS else f"new.{c}"}, old.{c})" for c in P.DATA_COLUMNS}
+    store.load_all(data_dir, P.SNAPSHOT_DATES, updates=filled)
+    return store.current().select(*P.MASTER_COLUMNS)
+
+
 def backup_versions(spark: SparkSession, data_dir: str, keep: int = 2) -> DataFrame:
     """Each snapshot load keeps a backup version; only the newest ``keep`` stay live."""
     store = MasterStore.start(spark, new_work_dir(spark, "product_backups"), P.master(spark, data_dir))

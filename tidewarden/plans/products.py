@@ -117,17 +117,35 @@ def collapse_feed(rows: DataFrame, scope: list[str] = ()) -> DataFrame:
     return rows.select(*scope, "product_code", *DATA_COLUMNS).distinct()
 
 
+def resolved_feed(feed: DataFrame, stored: DataFrame, updates: dict[str, str], inserts: dict[str, str] | None = None) -> DataFrame:
+    """The feed with the values that a load would store.
+
+    ``updates`` holds SQL expressions for rows whose code is stored, which see the delivered row as
+    ``new`` and the stored one as ``old``; ``inserts`` hold those for new codes. Other columns stay.
+    """
+    types = dict(feed.dtypes)
+    pairs = feed.alias("new").join(stored.select(*KEY, *DATA_COLUMNS).alias("old"), F.expr("new.product_code = old.product_code"), "left")
+
+    def value(c: str) -> Column:
+        return F.when(F.col("old.product_code").isNotNull(), F.expr(updates.get(c, f"new.{c}"))).otherwise(
+            F.expr((inserts or {}).get(c, f"new.{c}"))).cast(types[c]).alias(c)
+
+    return pairs.select(*[value(c) if c in DATA_COLUMNS else F.col(f"new.{c}") for c in feed.columns])
+
+
 def checked_feed(spark: SparkSession, data_dir: str, when: date, run_id: str = "",
-                 materialize: bool = False, expressions: dict[str, str] | None = None) -> Q.QualityResult:
+                 materialize: bool = False, expressions: dict[str, str] | None = None,
+                 resolve: Callable[[DataFrame], DataFrame] = lambda feed: feed) -> Q.QualityResult:
     """The snapshot of ``when`` conformed, collapsed and checked by the feed rules.
 
-    ``expressions`` replace columns, keys included, before rows are collapsed and checked.
+    ``expressions`` replace columns, keys included, before rows are collapsed and checked;
+    ``resolve`` may change the collapsed rows' values before they are checked.
 
     With ``materialize`` the collapsed feed is checkpointed once, so the kept
     rows, the violations and the delivered keys all come from one parse.
     """
     rows = conform(product_lines(spark, data_dir, when))
-    feed = collapse_feed(rows.withColumns({c: F.expr(e) for c, e in (expressions or {}).items()}))
+    feed = resolve(collapse_feed(rows.withColumns({c: F.expr(e) for c, e in (expressions or {}).items()})))
     if materialize:
         feed = feed.checkpoint(eager=True)
     return Q.run_rules(feed, feed_rules(), run_id=run_id or None)

@@ -15,15 +15,17 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tidewarden.operators import quality as Q
-from tidewarden.operators.partitions import guard_one_value, replace_prefixes, replay_change_trace, replay_keyed_merge, \
+from tidewarden.operators.partitions import guard_one_value, partition_changes, replay_change_trace, replay_keyed_merge, \
     replay_replace_prefix, write_partitioned
 from tidewarden.plans import txn as T
 from tidewarden.plans.common import read_landed
 from tidewarden.session import broadcast_if_small, new_work_dir, written
 from tidewarden.sinks.catalog import register_table
 from tidewarden.sinks.files import store_table
+from tidewarden.sinks.partitions import PartitionedTable
 from tidewarden.sources.text import render_template
 from tidewarden.spec import Codes, LoadFailed, Severity
 
@@ -294,12 +296,12 @@ def selective_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     _, final = partition_replace_state(spark, data_dir, ~T.is_redelivery(), materialize=True)
     table = os.path.join(new_work_dir(spark, "txn_daily_patch"), "table")
-    write_partitioned(final, table, T.PARTITIONS)
+    daily_table(spark, table).publish(final)
     lines = T.txn_lines(spark, data_dir).where(T.is_redelivery())
     day = F.regexp_extract("file_name", r"^txn_(\d{8})_", 1)
     patch_quantities(spark, table, T.conform(lines).select("file_name", *T.KEY, "cantidad", day.alias("partition_value")))
     days = lines.select(day.alias("periodo")).distinct()
-    return read_sales_table(spark, table).join(days, "periodo", "left_semi")
+    return daily_table(spark, table).read(days)
 
 
 def patch_partition(spark: SparkSession, table: str, patch: DataFrame, day: str | None, name: str = "patch") -> None:
@@ -326,7 +328,8 @@ def patch_quantities(spark: SparkSession, table: str, patches: DataFrame) -> Dat
     appended to ``<table>_patches``.
     """
     patches = written(patches.distinct(), "patches")
-    target = read_sales_table(spark, table)
+    stored = daily_table(spark, table)
+    target = stored.read()
     outcomes = written(selective_checks(patches, target), "patch-outcomes")
     applied = patches.join(outcomes.where("outcome = 'applied'"), "file_name", "left_semi")
     days = broadcast_if_small(applied.select(F.col("partition_value").alias("periodo")).distinct())
@@ -335,7 +338,7 @@ def patch_quantities(spark: SparkSession, table: str, patches: DataFrame) -> Dat
     patched = (target.join(days, "periodo", "left_semi").join(last, T.KEY, "left")
                .withColumn("cantidad", F.when(F.col("_patched"), F.col("_new")).otherwise(F.col("cantidad")))
                .select(*T.FIELDS))
-    write_partitioned(written(patched, "patched-days"), table, T.PARTITIONS)
+    stored.publish(patched)
     outcomes.write.mode("append").parquet(table + "_patches")
     return outcomes
 
@@ -354,29 +357,103 @@ def selective_checks(patch: DataFrame, target: DataFrame) -> DataFrame:
             .withColumn("outcome", F.coalesce(F.col("error_code").cast("string"), F.lit("applied"))))
 
 
-def load_daily_file(spark: SparkSession, data_dir: str, table: str, when: date, company: str,
-                    redelivery: bool = False, run_id: str = "") -> dict:
-    """Load one delivered daily file, named by its date and company, into the table at ``table``.
+def daily_table(spark: SparkSession, path: str) -> PartitionedTable:
+    """The sales table at ``path`` that single files are loaded into."""
+    return PartitionedTable(spark, path, TABLE_SCHEMA, T.PARTITIONS)
 
-    This is the incremental entry point a scheduler calls for each new
-    delivery: the file is conformed, collapsed and checked; excluded rows go to
-    ``<table>_dq``; a file whose kept rows span several days fails with 1015
-    and changes nothing; otherwise each (periodo, empresa) it holds is
-    replaced. Running it twice leaves the table as it was.
-    """
+
+def check_daily_file(spark: SparkSession, data_dir: str, table: str, when: date, company: str, redelivery: bool,
+                     run_id: str) -> tuple[str, DailyLoads]:
+    """The named file's name and checked rows; its violations are appended to ``<table>_dq``. A missing file fails with 1003."""
     name = render_template(T.FILE_TEMPLATE, when, company=company)
     if redelivery:
         name = name.replace(".txt", "_r1.txt")
     lines = T.txn_lines(spark, data_dir).where(F.col("file_name") == name)
+    if lines.isEmpty():
+        raise LoadFailed(Codes.NO_SOURCE_FILE, f"{name} was not delivered")
     loads = check_daily_loads(T.conform(lines), materialize=True)
     loads.violations.withColumn("dq_control_id", F.lit(run_id or name)).write.mode("append").parquet(table + "_dq")
-    guard = loads.guard.collect()  # one row for the one file
-    outcome = {"file_name": name, "kept_rows": guard[0].kept_rows if guard else 0,
-               "error_code": guard[0].error_code if guard else None}
+    return name, loads
+
+
+def load_daily_file(spark: SparkSession, data_dir: str, table: str, when: date, company: str,
+                    redelivery: bool = False, run_id: str = "") -> dict:
+    """Load one delivered daily file, named by its date and company, into the table at ``table``.
+
+    This is the incremental entry point a scheduler calls for each new delivery: the file is
+    conformed, collapsed and checked, and each (periodo, empresa) it holds is replaced in
+    ``daily_table``. A file whose kept rows span several days fails with 1015, which is
+    returned and logged. A file that was not delivered raises ``LoadFailed`` (1003). A load that
+    fails or stops at any point leaves the table as it was, and so does running it twice.
+    """
+    name, loads = check_daily_file(spark, data_dir, table, when, company, redelivery, run_id)
+    guard = loads.guard.first()  # one row for the one file, none if it keeps no row
+    outcome = {"file_name": name, "kept_rows": guard.kept_rows if guard else 0, "error_code": guard.error_code if guard else None}
     if outcome["error_code"] is None and outcome["kept_rows"] > 0:
-        replace_prefixes(spark, table, loads.kept.select(*T.FIELDS), ["periodo", "empresa"], T.PARTITIONS)
+        daily_table(spark, table).replace_prefixes(loads.kept.select(*T.FIELDS), ["periodo", "empresa"])
     outcome["outcome"] = "applied" if outcome["error_code"] is None else str(outcome["error_code"])
     spark.createDataFrame([(name, outcome["kept_rows"], outcome["error_code"], outcome["outcome"])],
                           "file_name string, kept_rows bigint, error_code int, outcome string") \
         .write.mode("append").parquet(table + "_loads")
     return outcome
+
+
+def merge_daily_file(spark: SparkSession, data_dir: str, table: str, when: date, company: str,
+                     redelivery: bool = False, run_id: str = "") -> DataFrame:
+    """Merge one delivered daily file into the transaction master at ``table``, keyed by (periodo, idtx).
+
+    Kept rows with new keys are inserted, and stored rows of known keys replaced, even where that
+    moves them to another partition. Partitions without any of the file's keys are neither read
+    nor written. Returns the partitions changed (see ``PartitionedTable.merge``), which are also
+    appended to ``<table>_changes`` with the file's name. A missing file fails with 1003.
+    """
+    name, loads = check_daily_file(spark, data_dir, table, when, company, redelivery, run_id)
+    changes = daily_table(spark, table).merge(loads.kept.select(*T.FIELDS), T.KEY).select(F.lit(name).alias("file_name"), "*")
+    changes.write.mode("append").parquet(table + "_changes")
+    return changes
+
+
+def changed_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The partitions that each daily file changes in the transaction master, so that later jobs refresh only those.
+
+    This is what ``merge_daily_file`` reports for every file in name order, found in one pass: the
+    row stored for a key is the one that the last file before had kept.
+    """
+    kept = check_daily_loads(T.conformed(spark, data_dir)).kept
+    by_key = Window.partitionBy(*T.KEY).orderBy("file_name")
+    pairs = (kept.select("file_name", *T.KEY, F.struct(*T.FIELDS).alias("new"))
+             .select("file_name", "new", F.lag("new").over(by_key).alias("old")))
+    return partition_changes(pairs, T.PARTITIONS, ["file_name"])
+
+
+def month_backfill(spark: SparkSession, data_dir: str, first: date = date(2024, 1, 1), months: int = 3,
+                   table: str | None = None) -> DataFrame:
+    """Load several months of original sales files in one run and keep the months before the first one that fails.
+
+    A month's files are one input, which may only hold rows of that month (else 1015); a month
+    without files fails with 1003. All months are read and checked in one pass. Excluded rows of
+    every month tried are appended to ``<table>_dq`` and each month's outcome to
+    ``<table>_loads``. ``table`` gets the months that loaded, by default in a folder of its own.
+    Returns the table, which is empty if the first month fails.
+    """
+    table = table or os.path.join(new_work_dir(spark, "txn_backfill"), "table")
+    wanted = [f"{y}{m + 1:02d}" for y, m in (divmod(12 * first.year + first.month - 1 + i, 12) for i in range(months))]
+    month = F.regexp_extract("file_name", r"^txn_(\d{6})", 1)
+    lines = T.txn_lines(spark, data_dir).where(month.isin(wanted) & ~T.is_redelivery())
+    loads = check_daily_loads(T.conform(lines).withColumn("month", month).drop("file_name"), scope="month", materialize=True)
+    own = F.substring("periodo", 1, 6)
+    delivered = {r.month for r in lines.select(month.alias("month")).distinct().collect()}
+    foreign = {r.month for r in loads.kept.where(own != F.col("month")).select("month").distinct().collect()}
+    outcomes: list[tuple[str, int | None]] = []
+    for m in wanted:
+        outcomes.append((m, Codes.NO_SOURCE_FILE if m not in delivered else Codes.ONE_VALUE_PARTITION if m in foreign else None))
+        if outcomes[-1][1]:
+            break
+    loaded = [m for m, code in outcomes if code is None]
+    (loads.violations.where(F.col("month").isin([m for m, _ in outcomes])).withColumn("dq_control_id", F.concat(F.lit("backfill-"), "month"))
+     .write.mode("append").parquet(table + "_dq"))
+    store = PartitionedTable(spark, table, "load_month string, " + TABLE_SCHEMA, ["load_month"])
+    if loaded:
+        store.publish(loads.kept.where(F.col("month").isin(loaded)).select(own.alias("load_month"), *T.FIELDS))
+    spark.createDataFrame(outcomes, "month string, error_code int").write.mode("append").parquet(table + "_loads")
+    return store.read()

@@ -236,6 +236,19 @@ SELECT file_name, periodo, idtx, c AS mdm_columnname, o AS mdm_oldvalue, n AS md
 WHERE o IS DISTINCT FROM n
 """
 
+CHANGED_PARTITIONS_SQL = LOAD_CHECKS_CTE + """,
+h AS (SELECT *, lag(empresa) OVER w AS p_empresa, lag(app) OVER w AS p_app, lag(producto) OVER w AS p_producto,
+        lag(cantidad) OVER w AS p_cantidad, lag(precio) OVER w AS p_precio, row_number() OVER w AS rn
+      FROM kept WINDOW w AS (PARTITION BY periodo, idtx ORDER BY file_name)),
+events AS (
+  SELECT file_name, periodo, empresa, app, CASE WHEN rn = 1 THEN 'inserted' WHEN (empresa, app) <> (p_empresa, p_app)
+    THEN 'moved_in' WHEN (producto, cantidad, precio) <> (p_producto, p_cantidad, p_precio) THEN 'updated' END AS what FROM h
+  UNION ALL SELECT file_name, periodo, p_empresa, p_app, 'moved_out' FROM h WHERE rn > 1 AND (empresa, app) <> (p_empresa, p_app))
+SELECT file_name, periodo, empresa, app, count(*) FILTER (what = 'inserted') AS inserted, count(*) FILTER (what = 'updated') AS updated,
+  count(*) FILTER (what = 'moved_in') AS moved_in, count(*) FILTER (what = 'moved_out') AS moved_out
+FROM events WHERE what IS NOT NULL GROUP BY 1, 2, 3, 4
+"""
+
 MONTH_OVERWRITE_SQL = CONFORMED_CTE + """,
 m AS (SELECT substr(file_name, 5, 6) AS load_month, periodo, empresa, app, producto, cantidad, precio, idtx
       FROM conformed WHERE file_name NOT LIKE '%\\_r1.txt' ESCAPE '\\' AND substr(file_name, 5, 6) IN
@@ -248,6 +261,14 @@ c AS (SELECT *, NOT coalesce(regexp_full_match(periodo, '20[0-9]{6}'), true)
 SELECT load_month, periodo, empresa, app, producto, cantidad, precio, idtx FROM c WHERE NOT bad
 """
 
+# A month's load fails if it has no files or holds rows of another month; later months are not loaded.
+MONTH_BACKFILL_SQL = "WITH m AS (" + MONTH_OVERWRITE_SQL + """),
+failed AS (SELECT load_month AS month FROM m WHERE substr(periodo, 1, 6) <> load_month
+  UNION SELECT month FROM (VALUES ('202401'), ('202402'), ('202403')) v(month)
+  WHERE month NOT IN (SELECT substr(file_name, 5, 6) FROM txn_lines WHERE file_name NOT LIKE '%\\_r1.txt' ESCAPE '\\'))
+SELECT * FROM m WHERE load_month < coalesce((SELECT min(month) FROM failed), '999999')
+"""
+
 FK_EXCLUDE_LOAD_SQL = CONFORMED_CTE + """,
 collapsed AS (
   SELECT file_name, periodo, empresa, app, producto, cantidad, precio, idtx FROM conformed

@@ -1,14 +1,16 @@
 """Versioned storage of a master table.
 
-Each load writes the whole new state to a fresh version folder and only then
-appends a row to the version log, so readers never see a half-written load
-and a failed load leaves the current version in place. Older versions stay
+Each load writes the whole new state to a folder of its own and only then
+appends a row to the version log, which names the folder. So readers never see
+a half-written load, and a load that failed while writing leaves the current
+version in place and can be repeated at once. Older versions stay
 readable as backups; ``retain`` keeps the newest N besides the current one.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
@@ -50,16 +52,16 @@ class VersionedTable:
         version = self.current_version() if version is None else version
         if version is None:
             return None
-        return self.spark.read.format(self.fmt).load(self._path(version))
+        return self.spark.read.format(self.fmt).load(self._paths()[version])
 
-    def _path(self, version: int) -> str:
-        return os.path.join(self.root, f"v{version:05d}")
+    def _paths(self) -> dict[int, str]:
+        return {r.version: r.path for r in self._entries() if r.status == "committed"}
 
     def commit(self, df: DataFrame, event: str, process: str, run_time: datetime) -> int:
         """Write ``df`` as the next version, then record it as current."""
         entries = self._entries()
         version = (max(r.version for r in entries) + 1) if entries else 1
-        path = self._path(version)
+        path = os.path.join(self.root, f"v{version:05d}-{uuid.uuid4().hex[:12]}")
         df.write.mode("errorifexists").format(self.fmt).save(path)
         self._made.add(path)
         rows = self.spark.read.format(self.fmt).load(path).count()
@@ -82,9 +84,9 @@ class VersionedTable:
         live = sorted({r.version for r in entries if r.status == "committed"} - expired)
         backups = live[:-1]
         drop = backups[:max(0, len(backups) - keep)]
-        now = datetime.now(timezone.utc).replace(tzinfo=None)
+        now, paths = datetime.now(timezone.utc).replace(tzinfo=None), self._paths()
         for v in drop:
-            path = self._path(v)
+            path = paths[v]
             self._append_log(v, path, "retain", now, "retain", "expired", 0)
             if path in self._made:
                 jvm = self.spark._jvm
