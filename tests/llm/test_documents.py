@@ -106,8 +106,9 @@ def test_bpe_equals_encoding_in_one_go(docs, empty):
 def test_packing_holds_each_token_once(docs, empty, shard_tokens):
     path = bpe.tokenizer_file(packing.VOCABULARY_FILE)
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    pieces = packing.pack_documents(docs, bpe.read_vocabulary(path), window=64, shard_tokens=shard_tokens).collect()
+    special = packing.special_tokens(path)
+    pieces = packing.pack_documents(docs, bpe.read_vocabulary(path), special, window=64, shard_tokens=shard_tokens).collect()
+    assert 50256 in np.frombuffer(b"".join(p.ids for p in pieces), "<u4")  # a text holds the special token
     copies, by_doc, by_sequence = {7: 2}, defaultdict(list), defaultdict(list)
     for p in pieces:
         by_doc[p.doc_id].append(p)
@@ -128,7 +129,7 @@ def test_packing_holds_each_token_once(docs, empty, shard_tokens):
 def test_packing_prefers_similar_texts():
     rng = np.random.default_rng(0)
     topics = [rng.integers(k * 1000, k * 1000 + 50, 40).astype("<u4") for k in (1, 2) for _ in range(12)]
-    pieces = packing.pack(topics, window=480)
+    pieces = packing.pack(topics, 480, np.ones(3000), 40)
     by_sequence = defaultdict(set)
     for doc, _, _, sequence, _ in pieces:
         by_sequence[sequence].add(doc // 12)
@@ -146,26 +147,30 @@ def plain_bm25(texts: list[list[int]], seed: int) -> list[float]:
 def test_packing_index_scores_all_terms():
     rng = np.random.default_rng(2)
     made = [(rng.zipf(1.3, rng.integers(20, 60)) % 300).tolist() for _ in range(150)]
-    index = packing.Bm25Index([np.array(t, "<u4") for t in made])
-    for i in range(len(made)):
+    df = np.bincount(np.concatenate([np.unique(t) for t in made]), minlength=300)
+    index = packing.Bm25Index([np.array(t, "<u4") for t in made], np.log(1 + (150 - df + 0.5) / (df + 0.5)), sum(map(len, made)) / 150)
+    for i, scores in enumerate(index.scores(np.arange(150))):
         want = plain_bm25(made, i)
-        want[i] = -1
-        assert [want[d] for d in index.neighbours(i, np.arange(len(made)) == i)[:4]] == pytest.approx(sorted(want, reverse=True)[:4])
+        assert scores == pytest.approx(want, rel=1e-4)
+        assert [want[d] for d in packing.best_first(scores)] == pytest.approx(sorted((w for w in want if w > 0), reverse=True), rel=1e-4)
 
 
-def test_packing_searches_all_partitions(spark):
-    """Neighbours found across partitions equal those of plain BM25 over all texts."""
-    rng = np.random.default_rng(2)
-    made = [(rng.zipf(1.3, rng.integers(20, 60)) % 300).tolist() for _ in range(150)]
-    table = spark.createDataFrame([(i, np.array(t, "<u4").tobytes()) for i, t in enumerate(made)], "row long, ids binary").repartition(3)
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 500)
-    got = defaultdict(list)
-    for r in packing.neighbour_lists(table, 64).collect():
-        got[r.row] += zip(r.scores, r.near)
-    for i in range(len(made)):
-        want = plain_bm25(made, i)
-        want[i] = -1
-        assert [s for s, _ in sorted(got[i], reverse=True)[:4]] == pytest.approx(sorted(want, reverse=True)[:4], rel=1e-5)
+def test_packing_router_spreads_equal_texts():
+    rng = np.random.default_rng(1)
+    vectors = rng.standard_normal((2000, packing.DIMENSIONS))
+    vectors[:1200] = vectors[0]
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    counts = np.bincount(packing.Router(vectors, 10).shards(vectors, np.arange(2000)), minlength=10)
+    assert counts.min() > 100 and counts.max() < 350
+
+
+def test_packing_many_equal_texts(spark):
+    docs = spark.createDataFrame([(i, "the same few words " * 20) for i in range(600)], "doc_id long, text string")
+    path = bpe.tokenizer_file(packing.VOCABULARY_FILE)
+    filled = defaultdict(int)
+    for p in packing.pack_documents(docs, bpe.read_vocabulary(path), shard_tokens=10_000).collect():
+        filled[p.sequence_id] += p.length
+    assert sum(n < packing.WINDOW for n in filled.values()) <= 6  # one window of each shard may have room
 
 
 def test_packing_brings_related_texts_together(spark):
@@ -176,7 +181,7 @@ def test_packing_brings_related_texts_together(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartitionByRange(8, "doc_id")
     vocabulary = bpe.read_vocabulary(bpe.tokenizer_file(packing.VOCABULARY_FILE))
     by_sequence = defaultdict(set)
-    for p in packing.pack_documents(docs, vocabulary, window=128, shard_tokens=1024).collect():
+    for p in packing.pack_documents(docs, vocabulary, window=128, shard_tokens=2500).collect():
         by_sequence[p.sequence_id].add(p.doc_id % 2)
     assert len(by_sequence) > 20 and sum(len(t) > 1 for t in by_sequence.values()) <= 2
 

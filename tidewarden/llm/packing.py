@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import json
+import re
 import zlib
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,99 +14,108 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewarden.llm.bpe import encoding, read_vocabulary, tokenizer_file
-from tidewarden.llm.common import read_table, stored, texts_of
+from tidewarden.llm.common import key_runs, read_table, stored, texts_of
 
 WINDOW = 1024
 END = 0
-SHARD_TOKENS = 4_000_000  # as much is indexed and packed in one task
-BLOCK = 2048  # texts searched together, which bounds a task's memory
-SLICE = 256  # texts of a block that search at once
-LISTED = 4  # a text's list of neighbours holds the tokens of this many windows
-FREQUENT = 0.05  # terms in a larger share of the texts are multiplied as dense matrices
+SHARD_TOKENS = 5_000_000  # what one shard of the index holds on average
+SAMPLE_TEXTS = 20_000  # texts from which the shards' places are found
+CENTRES = 64
+DIMENSIONS = 64  # of the vectors that tell which texts are alike
+SEEDS = 64  # texts that search together
+FREQUENT = 0.03  # terms in a larger share of a shard's texts are multiplied as a dense matrix
 K1, B = 1.2, 0.75
 VOCABULARY_FILE = "byte_bpe_50k.json"
 SCHEMA = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, "
           "offset long, ids binary")
-ROUND = 1 << 52  # sequence ids of one round
+OUT_ROWS = 5000
+FIRST_PACKED = 1 << 62  # sequence ids from here on belong to windows of several documents
 
 
 class Bm25Index:
-    """Inverted index over the token ids of one shard's texts."""
-
-    def __init__(self, texts: list[np.ndarray]):
-        n = len(texts)
-        lengths = np.array([len(t) for t in texts])
-        of = np.repeat(np.arange(n), lengths)
-        terms = np.concatenate(texts).astype(np.int64) if n else np.zeros(0, np.int64)
-        pairs, counts = np.unique(terms * n + of, return_counts=True)
-        terms, self.docs = np.divmod(pairs, max(n, 1))
-        self.terms, self.starts, df = np.unique(terms, return_index=True, return_counts=True)
-        self.ends = self.starts + df
-        idf = np.log(1 + (n - df + 0.5) / (df + 0.5))
-        norm = K1 * (1 - B + B * lengths[self.docs] / max(lengths.mean(), 1)) if n else 0
-        self.weights = np.repeat(idf, df) * counts * (K1 + 1) / (counts + norm)
-        row = np.repeat(np.arange(len(df)), df)
+    """One shard of an inverted index over token ids, with term weights of the whole corpus."""
+
+    def __init__(self, texts: list[np.ndarray], idf: np.ndarray, mean: float):
+        n = self.n = len(texts)
+        sizes = np.array([len(t) for t in texts])
+        pairs = np.concatenate(texts).astype(np.int64) * n + np.repeat(np.arange(n), sizes)
+        pairs, counts = np.unique(pairs, return_counts=True)
+        terms, docs = np.divmod(pairs, n)
+        weights = (idf[terms] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * sizes[docs] / mean))).astype(np.float32)
+        df = np.bincount(terms, minlength=len(idf))
+        frequent = np.flatnonzero(df > FREQUENT * n)
+        column = np.full(len(idf), -1)
+        column[frequent] = np.arange(len(frequent))
+        often = column[terms] >= 0
+        self.dense = np.zeros((len(frequent), n), np.float32)
+        self.dense[column[terms[often]], docs[often]] = weights[often]
+        self.asks = np.zeros((n, len(frequent)), bool)
+        self.asks[docs[often], column[terms[often]]] = True
+        terms, self.docs, self.weights = terms[~often], docs[~often], weights[~often]
+        self.starts = np.searchsorted(terms, np.arange(len(idf) + 1))
         order = np.argsort(self.docs, kind="stable")
-        self.queries = row[order]  # the terms of each text, as rows of self.terms
-        self.bounds = np.searchsorted(self.docs[order], np.arange(n + 1))
-
-    def neighbours(self, seed: int, used: np.ndarray) -> np.ndarray:
-        """Texts not ``used`` yet that share any of the seed's terms, the best score first, ties in text order."""
-        spans = [slice(self.starts[t], self.ends[t]) for t in self.queries[self.bounds[seed]:self.bounds[seed + 1]]]
-        scores = np.bincount(np.concatenate([self.docs[s] for s in spans]), np.concatenate([self.weights[s] for s in spans]), len(used))
-        docs = np.flatnonzero((scores > 0) & ~used)
-        return docs[np.argsort(-scores[docs], kind="stable")]
-
-
-def pack(texts: list[np.ndarray], window: int = WINDOW) -> np.ndarray:
-    """Pieces (text, start, length, sequence, offset) that hold each token once.
-
-    Each text first fills whole windows of its own. What remains of the longest texts
-    seeds further windows, which the seed's unused neighbours fill; the last one is cut to
-    fit and its rest stays unused. Only the last window may have room left.
+        self.terms, self.bounds = terms[order], np.searchsorted(self.docs[order], np.arange(n + 1))
+
+    def scores(self, seeds: np.ndarray) -> np.ndarray:
+        """The BM25 score of every text of the shard, one row for each seed, over all terms of the seed."""
+        found = self.asks[seeds].astype(np.float32) @ self.dense
+        for row, seed in zip(found, seeds.tolist()):
+            terms = self.terms[self.bounds[seed]:self.bounds[seed + 1]]
+            if len(terms):
+                lo, many = self.starts[terms], self.starts[terms + 1] - self.starts[terms]
+                at = np.arange(many.sum()) + np.repeat(lo - np.cumsum(many) + many, many)
+                row += np.bincount(self.docs[at], self.weights[at], self.n)
+        return found
+
+
+def best_first(scores: np.ndarray) -> Iterator[int]:
+    """Places of the positive scores, the best first and ties in order; most callers need just a few."""
+    done, k = 0, 32
+    while done < len(scores):
+        k = min(k, len(scores))
+        bound = np.partition(scores, -k)[-k]
+        near = np.flatnonzero((scores >= bound) & (scores > 0))
+        near = near[np.argsort(-scores[near], kind="stable")]
+        yield from near[done:].tolist()
+        if bound <= 0:
+            return
+        done, k = len(near), 4 * max(k, len(near))
+
+
+def pack(texts: list[np.ndarray], window: int, idf: np.ndarray, mean: float) -> np.ndarray:
+    """Pieces (text, start, length, sequence, offset) that hold each token of one shard's texts once.
+
+    The longest unused text seeds a window, which its best unused neighbours fill; the last one is
+    cut to fit, and its rest stays unused. Only the last window may have room left.
     """
-    lengths = np.array([len(t) for t in texts])
-    full = lengths // window
-    owner = np.repeat(np.arange(len(texts)), full)
-    start = (np.arange(len(owner)) - np.repeat(np.cumsum(full) - full, full)) * window
-    whole = np.stack([owner, start, np.full(len(owner), window), np.arange(len(owner)), np.zeros(len(owner), int)], axis=1)
-    at = full * window
-    left = lengths - at
-    index = Bm25Index([t[a:] for t, a in zip(texts, at)])
-    used = left == 0
-    order, turn, sequence, pieces = np.argsort(-left, kind="stable"), 0, len(owner), []
-
-    def unused() -> int:
-        nonlocal turn
-        while turn < len(order) and used[order[turn]]:
-            turn += 1
-        return int(order[turn]) if turn < len(order) else -1
-
-    while (seed := unused()) >= 0:
-        offset, queue = 0, iter(())
-        doc = seed
-        while doc >= 0 and offset < window:
-            n = int(min(left[doc], window - offset))
-            pieces.append((doc, at[doc], n, sequence, offset))
-            at[doc] += n
-            left[doc] -= n
-            used[doc] = left[doc] == 0
-            offset += n
-            if doc == seed and offset < window:
-                queue = iter(index.neighbours(seed, used))
-            doc = int(next(queue, -1))
-            if doc < 0:
-                doc = unused()
-        sequence += 1
-    return np.concatenate([whole, np.array(pieces, int).reshape(-1, 5)])
-
-
-def terms_of(ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each text's different terms: text, term and how often it occurs there, in the order of terms."""
-    n = len(sizes)
-    pairs, counts = np.unique(ids.astype(np.int64) * n + np.repeat(np.arange(n), sizes), return_counts=True)
-    terms, texts = np.divmod(pairs, n)
-    return texts, terms, counts
+    left = np.array([len(t) for t in texts])
+    at, order, pieces, sequence = np.zeros(len(texts), int), np.argsort(-left, kind="stable"), [], 0
+    index = Bm25Index(texts, idf, mean)
+
+    def place(doc: int, offset: int) -> int:
+        n = int(min(left[doc], window - offset))
+        pieces.append((doc, at[doc], n, sequence, offset))
+        at[doc] += n
+        left[doc] -= n
+        return offset + n
+
+    while len(order := order[left[order] > 0]):
+        seeds = order[:SEEDS]
+        for seed, scores in zip(seeds.tolist(), index.scores(seeds)):
+            if not left[seed]:
+                continue
+            offset = place(seed, 0)
+            if offset < window:
+                scores[left == 0] = 0
+                for doc in best_first(scores):
+                    if (offset := place(doc, offset)) == window:
+                        break
+            if offset < window:  # no unused text shares a term with the seed
+                for doc in order.tolist():
+                    if left[doc] and (offset := place(doc, offset)) == window:
+                        break
+            sequence += 1
+    return np.array(pieces, int).reshape(-1, 5)
 
 
 def document_frequencies(texts: DataFrame) -> tuple[np.ndarray, int, float]:
@@ -126,209 +136,106 @@ def document_frequencies(texts: DataFrame) -> tuple[np.ndarray, int, float]:
     return df, n, tokens / n
 
 
-def blocks_of(texts: DataFrame) -> DataFrame:
-    """``texts`` in blocks: their ``rows``, ``sizes`` and joined ``ids``."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, ids = [], []
+def directions(terms: int) -> np.ndarray:
+    """A fixed random direction for each term."""
+    return np.random.default_rng(0).standard_normal((terms, DIMENSIONS), np.float32)
 
-        def block() -> pa.RecordBatch:
-            parts = [np.array(rows, "<i8").tobytes(), np.array([len(x) // 4 for x in ids], "<i8").tobytes(), b"".join(ids)]
-            return pa.RecordBatch.from_arrays([pa.array([x], pa.binary()) for x in parts], ["rows", "sizes", "ids"])
 
-        for b in batches:
-            for row, x in zip(b.column("row").to_pylist(), b.column("ids").to_pylist()):
-                rows.append(row)
-                ids.append(x)
-                if len(rows) == BLOCK:
-                    yield block()
-                    rows, ids = [], []
-        if rows:
-            yield block()
+def text_vectors(texts: list[np.ndarray], weighted: np.ndarray) -> np.ndarray:
+    """Unit vectors in which texts with the same rare terms are close; ``weighted`` has one row for each term."""
+    sums = np.stack([weighted[t].sum(axis=0) for t in texts])
+    return sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
 
-    return texts.select("row", "ids").mapInArrow(run, "rows binary, sizes binary, ids binary")
 
+class Router:
+    """Deals texts into shards so that similar ones mostly share a shard.
 
-class Searcher:
-    """Finds the best BM25 neighbours of a block's texts while it is shown all blocks, one by one."""
-
-    def __init__(self, rows: np.ndarray, sizes: np.ndarray, ids: np.ndarray, df: np.ndarray, n: int, mean: float, need: int):
-        self.rows, self.sizes, self.need, self.mean = rows, sizes, need, mean
-        self.idf = np.log(1 + (n - df + 0.5) / (df + 0.5))
-        self.column = np.full(len(df), -1)
-        frequent = np.flatnonzero(df > FREQUENT * n)
-        self.column[frequent] = np.arange(len(frequent))
-        self.width = len(frequent)
-        texts, terms, _ = terms_of(ids, sizes)
-        order = np.argsort(texts, kind="stable")
-        self.texts, self.terms = texts[order], terms[order]
-        self.least = np.full(len(rows), -np.inf)  # the worst score listed, once a list is long enough
-        self.found = [tuple(np.zeros(0, t) for t in (int, float, int, int)) for _ in range(0, len(rows), SLICE)]
-
-    def show(self, rows: np.ndarray, sizes: np.ndarray, ids: np.ndarray) -> None:
-        n = len(rows)
-        texts, terms, counts = terms_of(ids, sizes)
-        weights = self.idf[terms] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * sizes[texts] / self.mean))
-        column = self.column[terms]
-        dense = np.zeros((self.width, n), np.float32)
-        dense[column[column >= 0], texts[column >= 0]] = weights[column >= 0]
-        texts, terms, weights = (x[column < 0] for x in (texts, terms, weights))
-        starts = np.searchsorted(terms, np.arange(len(self.idf) + 1))
-        for k, lo in enumerate(range(0, len(self.rows), SLICE)):
-            hi = min(lo + SLICE, len(self.rows))
-            own = slice(*np.searchsorted(self.texts, [lo, hi]))
-            who, what = self.texts[own] - lo, self.terms[own]
-            column = self.column[what]
-            asked = np.zeros((hi - lo, self.width), np.float32)
-            asked[who[column >= 0], column[column >= 0]] = 1
-            who, what = who[column < 0], what[column < 0]
-            many = starts[what + 1] - starts[what]
-            at = np.arange(many.sum()) + np.repeat(starts[what] - np.cumsum(many) + many, many)
-            rare = np.bincount(np.repeat(who * n, many) + texts[at], weights[at], (hi - lo) * n).reshape(-1, n)
-            scores = rare + asked @ dense
-            scores[self.rows[lo:hi, None] == rows] = -np.inf
-            self.keep(k, lo, hi, scores, rows, sizes)
-
-    def keep(self, k: int, lo: int, hi: int, scores: np.ndarray, rows: np.ndarray, sizes: np.ndarray) -> None:
-        """Join the lists of one slice with new scores and cut them where they hold enough tokens."""
-        least = self.least[lo:hi].copy()
-        if len(rows) > 32 and np.isinf(least).any():  # 32 are mostly enough, which saves sorting all
-            bound = np.partition(scores, -32, axis=1)[:, -32]
-            least = np.where(np.isinf(least) & ((scores >= bound[:, None]) @ sizes >= self.need), bound, least)
-        i, j = np.nonzero((scores >= least[:, None]) & (scores > 0))
-        who, score, near, size = (np.concatenate(x) for x in zip(self.found[k], (i, scores[i, j], rows[j], sizes[j])))
-        order = np.lexsort((near, -score, who))
-        who, score, near, size = (x[order] for x in (who, score, near, size))
-        before = np.cumsum(size) - size
-        first = np.searchsorted(who, np.arange(hi - lo + 1))
-        before -= np.append(before, 0)[first[who]]
-        kept = before < self.need
-        self.found[k] = who[kept], score[kept], near[kept], size[kept]
-        full = np.bincount(who[kept], size[kept], hi - lo) >= self.need
-        worst = np.full(hi - lo, np.inf)
-        np.minimum.at(worst, who[kept], score[kept])
-        self.least[lo:hi] = np.where(full, worst, -np.inf)
-
-    def lists(self) -> Iterator[pa.RecordBatch]:
-        for lo, (who, score, near, size) in zip(range(0, len(self.rows), SLICE), self.found):
-            own = slice(lo, lo + SLICE)
-            ends = pa.array(np.searchsorted(who, np.arange(len(self.rows[own]) + 1)).astype(np.int32))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(self.rows[own]), pa.array(self.sizes[own]), *(pa.ListArray.from_arrays(ends, pa.array(x)) for x in (score, near, size))],
-                ["row", "size", "scores", "near", "sizes"])
-
-
-def neighbour_lists(texts: DataFrame, window: int) -> DataFrame:
-    """Each text's best neighbours among all ``texts`` by BM25 over all its terms, up to the tokens of four windows.
-
-    Every block of texts meets every other one, read again from the work folder instead of
-    shuffled. A text has one row or, where several tasks searched for it, one from each.
+    The centres of a sample are put in a row in which neighbours are alike. Each text has a place
+    on that row, by its nearest centre, and the sample's quantiles cut the row into shards of
+    about equal size. Where many texts have one place, chance deals them to the shards that meet there.
     """
-    spark = texts.sparkSession
-    df, n, mean = document_frequencies(texts)
-    shared = spark.sparkContext.broadcast(df)
-    blocks = stored(blocks_of(texts), "text-blocks")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        searcher, last = None, None
+    def __init__(self, sample: np.ndarray, shards: int):
+        self.centres = chained(find_centres(sample, CENTRES))
+        self.cuts = np.quantile(self.places(sample), np.arange(1, shards) / shards)
+
+    def places(self, vectors: np.ndarray) -> np.ndarray:
+        return (vectors @ self.centres.T).argmax(axis=1) + 0.4 * (vectors @ self.centres[0])
+
+    def shards(self, vectors: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        places = self.places(vectors)
+        first, last = (np.searchsorted(self.cuts, places, side) for side in ("left", "right"))
+        chance = (rows.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)).astype(np.int64)
+        return first + chance % (last - first + 1)
+
+
+def find_centres(vectors: np.ndarray, k: int, rounds: int = 8) -> np.ndarray:
+    """Up to ``k`` centres of unit vectors, by spherical k-means."""
+    centres = vectors[:k]
+    for _ in range(rounds):
+        nearest = (vectors @ centres.T).argmax(axis=1)
+        sums = np.zeros_like(centres)
+        np.add.at(sums, nearest, vectors)
+        lengths = np.linalg.norm(sums, axis=1, keepdims=True)
+        centres = (sums / np.maximum(lengths, 1e-9))[lengths[:, 0] > 0]
+    return centres if len(centres) else vectors[:1]
+
+
+def chained(centres: np.ndarray) -> np.ndarray:
+    """The centres in an order in which each is followed by the nearest one left."""
+    path, left = [0], list(range(1, len(centres)))
+    while left:
+        path.append(left.pop(int((centres[left] @ centres[path[-1]]).argmax())))
+    return centres[path]
+
+
+def into_shards(texts: DataFrame, idf: np.ndarray, shards: int, n: int) -> DataFrame:
+    """``texts`` with the number of their ``shard``."""
+    context = texts.sparkSession.sparkContext
+    weighted = context.broadcast(directions(len(idf)) * idf[:, None].astype(np.float32))
+
+    def vectors(b: pa.RecordBatch) -> np.ndarray:
+        return text_vectors([np.frombuffer(x, "<u4") for x in b.column("ids").to_pylist()], weighted.value)
+
+    def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            for r in b.to_pylist():
-                rows, sizes, near_rows, near_sizes = (np.frombuffer(r[c], "<i8") for c in ("rows", "sizes", "near_rows", "near_sizes"))
-                if searcher is None or rows[0] != last:
-                    if searcher:
-                        yield from searcher.lists()
-                    searcher, last = Searcher(rows, sizes, np.frombuffer(r["ids"], "<u4"), shared.value, n, mean, LISTED * window), rows[0]
-                searcher.show(near_rows, near_sizes, np.frombuffer(r["near_ids"], "<u4"))
-        if searcher:
-            yield from searcher.lists()
-
-    others = blocks.select(*(F.col(c).alias(f"near_{c}") for c in blocks.columns))
-    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    rows_before = spark.conf.get(name)
-    spark.conf.set(name, 1)  # a row holds two blocks
-    try:
-        return stored(blocks.join(others.hint("shuffle_replicate_nl")).coalesce(blocks.rdd.getNumPartitions())
-                      .mapInArrow(run, "row long, size long, scores array<double>, near array<long>, sizes array<long>"), "neighbours")
-    finally:
-        spark.conf.set(name, rows_before)
-
-
-def fill_windows(lists: DataFrame, window: int, first: int) -> DataFrame:
-    """Choose seeds, the longest text first, and fill their windows with their best neighbours still unused.
-
-    Returns ``row``, ``length``, ``sequence_id`` and ``offset`` of the texts placed, the last
-    one of each window cut to fit. A seed whose list ends before its window is full is not
-    placed. One task decides, as each choice depends on those before; it reads lists of
-    numbers, no text, and remembers a byte for each text.
-    """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        used: defaultdict[int, bytearray] = defaultdict(lambda: bytearray(BLOCK))
-        sequence = first
-
-        def place(row: int, size: int, near: list[tuple[float, int, int]]) -> list[tuple[int, int, int, int]]:
-            if used[row // BLOCK][row % BLOCK]:
-                return []
-            placed, offset = [(row, size, sequence, 0)], size
-            for _, other, n in sorted(near):
-                if offset == window:
-                    break
-                if not used[other // BLOCK][other % BLOCK]:
-                    placed.append((other, min(n, window - offset), sequence, offset))
-                    offset += placed[-1][1]
-            if offset < window:
-                return []
-            for other, *_ in placed:
-                used[other // BLOCK][other % BLOCK] = 1
-            return placed
-
-        def texts() -> Iterator[tuple[int, int, list]]:
-            last, size, near = None, 0, []
-            for b in batches:
-                for r in b.to_pylist():
-                    if r["row"] != last:
-                        if last is not None:
-                            yield last, size, near
-                        last, size, near = r["row"], r["size"], []
-                    near += zip([-s for s in r["scores"]], r["near"], r["sizes"])
-            if last is not None:
-                yield last, size, near
-
-        out = []
-        for text in texts():
-            if placed := place(*text):
-                out += placed
-                sequence += 1
-            if len(out) >= BLOCK:
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*out)], ["row", "length", "sequence_id", "offset"])
-                out = []
-        if out:
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*out)], ["row", "length", "sequence_id", "offset"])
-
-    return (lists.repartition(1).sortWithinPartitions(F.desc("size"), "row")
-            .mapInArrow(run, "row long, length long, sequence_id long, offset long"))
-
-
-def pack_rest(texts: DataFrame, window: int, first: int) -> DataFrame:
-    """Pack all ``texts`` in one task, as ``fill_windows`` but until none is left; returns ``start`` in the text, too."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, ids = [], []
+            if b.num_rows:
+                yield pa.RecordBatch.from_arrays([pa.array([v.tobytes() for v in vectors(b)], pa.binary())], ["vector"])
+
+    some = texts.where(F.pmod(F.xxhash64("row"), F.lit(max(n // SAMPLE_TEXTS, 1))) == 0)
+    found = some.select("ids").mapInArrow(sampled, "vector binary").toPandas().vector  # 256 bytes for each sampled text
+    router = context.broadcast(Router(np.stack([np.frombuffer(v, np.float32) for v in sorted(found)]), shards) if len(found) else None)
+
+    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            rows += b.column("row").to_pylist()
-            ids += [np.frombuffer(x, "<u4") for x in b.column("ids").to_pylist()]
-        if rows:
-            p = pack(ids, window)
-            yield pa.RecordBatch.from_arrays([pa.array(np.array(rows)[p[:, 0]]), pa.array(p[:, 1]), pa.array(p[:, 2]), pa.array(p[:, 3] + first), pa.array(p[:, 4])],
-                                             ["row", "at", "length", "sequence_id", "offset"])
+            if b.num_rows:
+                rows = b.column("row").to_numpy()
+                own = router.value.shards(vectors(b), rows) if router.value and shards > 1 else np.zeros(len(rows), int)
+                yield pa.RecordBatch.from_arrays([*b.columns, pa.array(own.astype(np.int32))], [*b.schema.names, "shard"])
+
+    kinds = ", ".join(f"{c} {t}" for c, t in texts.dtypes)
+    return texts.mapInArrow(dealt, f"{kinds}, shard int")
 
-    return (texts.select("row", "ids").repartition(1).sortWithinPartitions("row")
-            .mapInArrow(run, "row long, at long, length long, sequence_id long, offset long"))
 
+def special_tokens(path: str) -> dict[str, int]:
+    """The special tokens of a tokenizer's JSON file, which stand for themselves wherever a text holds them."""
+    with open(path, "rb") as f:
+        return {t["content"]: t["id"] for t in json.load(f).get("added_tokens", [])}
 
-def cut_documents(docs: DataFrame, vocabulary: bytes, window: int, keep_ids: bool) -> DataFrame:
+
+def cut_documents(docs: DataFrame, vocabulary: bytes, special: dict[str, int], window: int, keep_ids: bool) -> DataFrame:
     """Whole windows of each document as finished pieces, and what remains of it with a ``row`` number."""
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoding(shared.value).encode_ordinary
+        ordinary = encoding(shared.value).encode_ordinary
+        marks = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
+
+        def encode(text: str) -> list[int]:
+            if not marks or not marks.search(text):
+                return ordinary(text)
+            return [i for part in marks.split(text) for i in ([special[part]] if part in special else ordinary(part))]
+
         row = sequence = TaskContext.get().partitionId() << 32
         for b in batches:
             out = []
@@ -349,41 +256,53 @@ def cut_documents(docs: DataFrame, vocabulary: bytes, window: int, keep_ids: boo
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, SCHEMA + ", row long")
 
 
-def pack_documents(docs: DataFrame, vocabulary: bytes, window: int = WINDOW, keep_ids: bool = True,
-                   shard_tokens: int = SHARD_TOKENS) -> DataFrame:
+def pack_documents(docs: DataFrame, vocabulary: bytes, special: dict[str, int] | None = None, window: int = WINDOW,
+                   keep_ids: bool = True, shard_tokens: int = SHARD_TOKENS) -> DataFrame:
     """Cut and pack all documents into sequences of at most ``window`` tokens.
 
-    A document is its text's token ids and then id 0. It first fills whole windows of its
-    own. What remains of all documents is packed in rounds: each text's BM25 neighbours are
-    sought among all others, and the longest texts' windows filled with them. What was cut
-    off or not placed goes into the next round, until ``shard_tokens`` or less are left for
-    one task. Returns one row per piece:
-    ``doc_id``, ``start`` and ``length`` in its document, ``ids_crc32``, ``doc_tokens``,
-    ``sequence_id``, ``offset`` there and ``ids`` (little-endian unsigned 32-bit integers;
-    NULL without ``keep_ids``). A NULL text counts as empty; repeated rows are packed each.
+    A document is its text's token ids and then id 0; ``special`` tokens keep their ids. It first
+    fills whole windows of its own. What remains of all documents is dealt into shards of similar
+    texts, about ``shard_tokens`` each. Every shard has a BM25 index, with term weights of the
+    whole corpus, from which each seed document's unused neighbours fill its window. So only the
+    last window of a shard may have room left.
+
+    Returns one row per piece: ``doc_id``, ``start`` and ``length`` in its document, ``ids_crc32``,
+    ``doc_tokens``, ``sequence_id``, ``offset`` there and ``ids`` (little-endian unsigned 32-bit
+    integers; NULL without ``keep_ids``). A NULL text counts as empty, repeated rows are packed
+    each, other columns are ignored, and an empty input gives an empty result.
     """
-    def pieces(texts: DataFrame, placed: DataFrame) -> DataFrame:
-        ids = F.expr("substring(ids, int(4 * at + 1), int(4 * length))")
-        return (texts.join(placed, "row")
-                .select("doc_id", (F.col("start") + F.col("at")).alias("start"), "length", F.crc32(ids).alias("ids_crc32"), "doc_tokens",
-                        "sequence_id", "offset", (ids if keep_ids else F.lit(None).cast("binary")).alias("ids")))
-
-    cut = stored(cut_documents(docs, vocabulary, window, keep_ids), "cut-documents")
-    done = cut.where("row IS NULL").drop("row")
+    cut = stored(cut_documents(docs, vocabulary, special or {}, window, keep_ids), "cut-documents")
+    whole = cut.where("row IS NULL").drop("row")
     texts = cut.where("row IS NOT NULL").select("row", "doc_id", "doc_tokens", "start", "ids")
-    first = ROUND
-    while (texts.agg(F.sum(F.octet_length("ids"))).first()[0] or 0) > 4 * max(shard_tokens, 2 * LISTED * window):
-        placed = stored(fill_windows(neighbour_lists(texts, window), window, first), "placed")
-        done = done.unionByName(pieces(texts, placed.withColumn("at", F.lit(0))))
-        left = F.coalesce("length", F.lit(0))
-        texts = stored(texts.join(placed, "row", "left").where(4 * left < F.octet_length("ids"))
-                       .select("row", "doc_id", "doc_tokens", (F.col("start") + left).alias("start"),
-                               F.expr("substring(ids, int(4 * coalesce(length, 0) + 1))").alias("ids")), "texts-left")
-        first += ROUND
-    return done.unionByName(pieces(texts, stored(pack_rest(texts, window, first), "placed")))
+    if texts.isEmpty():
+        return whole
+    df, n, mean = document_frequencies(texts)
+    idf = np.log(1 + (n - df + 0.5) / (df + 0.5))
+    shards = max(-int(-n * mean // shard_tokens), 1)
+    shared = docs.sparkSession.sparkContext.broadcast(idf)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in key_runs(batches, ["shard"]):
+            number = shard.column("shard")[0].as_py()
+            ids = [np.frombuffer(x, "<u4") for x in shard.column("ids").to_pylist()]
+            pieces = pack(ids, window, shared.value, mean)
+            tokens, starts, doc_ids = shard.column("doc_tokens").to_numpy(), shard.column("start").to_numpy(), shard.column("doc_id")
+            for lo in range(0, len(pieces), OUT_ROWS):
+                text, at, length, sequence, offset = pieces[lo:lo + OUT_ROWS].T
+                parts = [ids[t][a:a + k].tobytes() for t, a, k in zip(text.tolist(), at.tolist(), length.tolist())]
+                yield pa.RecordBatch.from_arrays(
+                    [doc_ids.take(pa.array(text)).combine_chunks(), pa.array(starts[text] + at), pa.array(length),
+                     pa.array([zlib.crc32(x) for x in parts], pa.int64()), pa.array(tokens[text]),
+                     pa.array(FIRST_PACKED + (number << 32) + sequence), pa.array(offset),
+                     pa.array(parts, pa.binary()) if keep_ids else pa.nulls(len(parts), pa.binary())],
+                    [c.split()[0] for c in SCHEMA.split(", ")])
+
+    dealt = into_shards(texts, idf, shards, n).repartitionById(shards, F.col("shard")).sortWithinPartitions("shard", "row")
+    return whole.unionByName(dealt.mapInArrow(run, SCHEMA))
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of every document lies in the packed sequences, with a checksum of its tokens."""
-    vocabulary = read_vocabulary(tokenizer_file(VOCABULARY_FILE))
-    return pack_documents(read_table(spark, data_dir, "documents"), vocabulary, keep_ids=False).drop("ids")
+    path = tokenizer_file(VOCABULARY_FILE)
+    docs = read_table(spark, data_dir, "documents")
+    return pack_documents(docs, read_vocabulary(path), special_tokens(path), keep_ids=False).drop("ids")
