@@ -26,7 +26,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut the documents into pieces and pack similar ones into training sequences."""
-    return packing.pack_documents(docs, read_vocabulary(tokenizer_file(packing.VOCABULARY_FILE)))
+    path = tokenizer_file(packing.VOCABULARY_FILE)
+    return packing.pack_documents(docs, read_vocabulary(path), packing.special_tokens(path))
 
 
 STAGES = [
