@@ -195,6 +195,10 @@ def test_licence_places_and_expressions(spark, empty):
     assert got[3].tagged == ["gpl", "lgpl", "mit"] and got[3].freedom == licences.FREEDOM["gpl"]
     assert licences.evaluate("MIT AND GPL-3.0 OR Apache-2.0")[0] == 1.0
     assert all(licences.evaluate(e) is None for e in ("", "MIT OR", "(MIT", "MIT)", "MIT GPL", "AND MIT", "()"))
+    for line, found in (("<!-- SPDX-License-Identifier: MIT -->", ["mit"]), ("SPDX-License-Identifier: MIT Copyright 2020", ["mit"]),
+                        ("SPDX-License-Identifier: (MIT OR ISC) see more", ["isc", "mit"]), ("SPDX-License-Identifier: -", ["-"]),
+                        ("SPDX-License-Identifier: ) MIT", []), ("SPDX-License-Identifier: MIT AND (ISC", ["mit"])):
+        assert licences.scan(line, licences.automaton())["tagged"] == found, line
     assert licences.find_notices(empty).count() == 0
 
 

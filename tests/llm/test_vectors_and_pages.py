@@ -37,6 +37,39 @@ def test_top_k_equals_full_search(spark, vectors):
     assert topk.top_k(few, few).count() == 6 and topk.top_k(few.where("false"), few).count() == 0
 
 
+def test_top_k_with_repeated_queries_and_mixed_lengths(spark):
+    rng = np.random.default_rng(4)
+    whole = rng.integers(-900, 900, (400, 12))
+    rows = [(i, v.tolist()) for i, v in enumerate(whole)] + [(0, whole[0].tolist())] * 29 + [(1000 + i, [i, 1, 2]) for i in range(5)]
+    frame = spark.createDataFrame(rows, "vec_id long, vector array<long>").repartition(3)
+    got = topk.top_k(frame, frame.where("vec_id IN (0, 7, 1000)").dropDuplicates(["vec_id"]), k=5).collect()
+    for q in (0, 7):
+        want = sorted([(-int(whole[i] @ whole[q]), i) for i in range(400) if i != q] + [(-int(whole[0] @ whole[q]), 0)] * 29 * (q > 0))[:5]
+        assert [(-r.score, r.vec_id) for r in sorted((r for r in got if r.query_id == q), key=lambda r: r.rank)] == want
+    assert sorted(r.vec_id for r in got if r.query_id == 1000) == [1001, 1002, 1003, 1004]
+
+
+def test_top_k_bounds_leave_few_rows():
+    """Evenly spread vectors, made up for the test: the bounds exclude most rows before the lists end."""
+    rng = np.random.default_rng(0)
+    matrix = rng.normal(size=(4000, 64))
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    found = topk.no_random_access(matrix, matrix[:20], np.full(20, 11))
+    assert np.median([len(f) for f in found]) < 4000 / 10
+    for q, rows in enumerate(found):
+        assert set(np.argsort(-matrix @ matrix[q])[:11]) <= set(rows)
+
+
+def test_near_vectors_among_longer_ones(spark):
+    rng = np.random.default_rng(6)
+    base = rng.normal(size=(600, 16))
+    rows = [(i, v.tolist(), 1) for i, v in enumerate(np.concatenate([base, base + rng.normal(size=base.shape) * 0.02]))]
+    longer = [(5000 + i, rng.normal(size=40).tolist(), 1) for i in range(6)]
+    frame = spark.createDataFrame(rows + longer, "vec_id long, embedding array<double>, label int").repartition(6)
+    got = {r.vec_id: r.component_id for r in embeddings.near_duplicates(frame, window=16).collect()}
+    assert sum(got[600 + i] == i for i in range(600)) >= 594
+
+
 def test_near_duplicate_vectors_equal_all_pairs(spark, vectors):
     labels = np.arange(len(vectors)) % 2
     rows = [(i, v.tolist(), int(x)) for i, (v, x) in enumerate(zip(vectors, labels))] + ODD + [(905, vectors[0].tolist(), None)]
@@ -80,6 +113,18 @@ def test_archives_round_trip(spark):
     assert warc.read_archives(spark, none).count() == 0
 
 
+def test_records_of_other_archives():
+    info = b"software: made up for this test\r\n"
+    head = b"WARC/1.0\r\nWARC-Type: warcinfo\r\nWARC-Record-ID: <urn:uuid:0d5a9fd0-1111-4222-8333-123456789abc>\r\n" \
+           b"WARC-Date: 2020-01-01T00:00:00Z\r\nContent-Type: application/warc-fields\r\nContent-Length: %d\r\n\r\n" % len(info)
+    got = warc.parse(head + info + b"\r\n\r\n")
+    assert (got["record_type"], got["page_id"], got["payload"], got["payload_bytes"]) == ("warcinfo", None, info, len(info))
+    page = b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\ntext"
+    other = head.replace(b"warcinfo", b"response").replace(b"application/warc-fields", b"application/http; msgtype=response").replace(
+        b"Length: %d" % len(info), b"Length: %d\r\nWARC-Payload-Digest: sha1:ABC" % len(page))
+    assert warc.parse(other + page + b"\r\n\r\n")["payload"] == b"text"
+
+
 def test_broken_archives_are_refused():
     import zstandard
 

@@ -56,9 +56,10 @@ def sorted_passes(classes: DataFrame, passes: int, seed: int = 5) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             x, rng = matrix_of(b.column("vector")), np.random.default_rng(seed)
-            directions = rng.normal(size=(passes, BITS, x.shape[1]))
+            # drawn component by component, so that batches with longer vectors get the same ones for shorter vectors
+            directions = rng.normal(size=(x.shape[1], passes, BITS))
             for p in range(passes):
-                code = (x @ directions[p].T > 0).astype(np.int64) @ (1 << np.arange(BITS)[::-1])
+                code = (x @ directions[:, p] > 0).astype(np.int64) @ (1 << np.arange(BITS)[::-1])
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(x), p, np.int32)), pa.array(code), *b.columns],
                                                  ["pass", "code", *b.schema.names])
 

@@ -89,6 +89,23 @@ def postfix(expression: str) -> list[str] | None:
     return out + stack[::-1]
 
 
+def leading_expression(line: str) -> str:
+    """The longest well-formed expression that ``line`` begins with, or the line itself if it begins with none."""
+    depth, want_name, end = 0, True, 0
+    for m in EXPRESSION_PART.finditer(line):
+        part = m[0].lower()
+        if want_name != (part == "(" or part not in PRECEDENCE and part != ")"):
+            break
+        depth += (part == "(") - (part == ")")
+        if depth < 0:
+            break
+        if part != "(":
+            want_name = part in PRECEDENCE
+        if not want_name and not depth:
+            end = m.end()
+    return line[:end] or line
+
+
 def evaluate(expression: str) -> tuple[float, list[str]] | None:
     """Freedom an expression grants and the labels of its licences; None if it is malformed.
 
@@ -137,7 +154,7 @@ def scan(text: str, matcher: ahocorasick.Automaton) -> dict:
     at = np.searchsorted(spaces, [h[0] for h in hits])
     places = sorted(({"label": PHRASES[p], "phrase": p, "word": int(i)} for i, (_, p) in zip(at, hits) if p != TAG),
                     key=lambda x: (x["word"], x["phrase"]))
-    expressions = [m.strip() for m in TAG_LINE.findall(text)] if any(p == TAG for _, p in hits) else []
+    expressions = [leading_expression(m.strip()) for m in TAG_LINE.findall(text)] if any(p == TAG for _, p in hits) else []
     values = [evaluate(e) or (UNKNOWN, []) for e in expressions]
     levels = [FREEDOM[x["label"]] for x in places] + [v for v, _ in values]
     return {"n_words": len(words), "places": places, "expressions": expressions,
@@ -148,8 +165,9 @@ def find_notices(docs: DataFrame) -> DataFrame:
     """Scan every whole text: ``doc_id``, ``n_words``, ``places``, ``expressions``, ``tagged`` and ``freedom``.
 
     ``places`` lists each phrase found with its label and first word, counted from 0;
-    ``tagged`` the licences named by identifier tags. A NULL text counts as empty; other
-    columns of ``docs`` are ignored.
+    ``tagged`` the licences named by identifier tags. What follows an expression on a tag's line
+    doesn't matter. A NULL text counts as empty, repeated rows are scanned each, other columns of
+    ``docs`` are ignored, and an empty input gives an empty result.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matcher = automaton()

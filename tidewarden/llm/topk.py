@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,15 +25,18 @@ def no_random_access(matrix: np.ndarray, queries: np.ndarray, need: np.ndarray,
     Each column is one list sorted by value, read from the top where a query's weight is
     positive and from the bottom where it is negative. A value not read yet lies between
     the last one read and the list's far end, which bounds each row's score from below and
-    above. Reading goes on, twice as far each time, until no row outside the answer can
-    reach the lower bound of the query's last answer, or the lists end. The rows left are
-    a superset of the answer, as ties at that bound stay in; their scores are then resolved.
+    above. Reading goes on, at first twice as far each time and then by half of what is left,
+    until few rows outside the answer can reach the lower bound of the query's last answer, or
+    all but a sixty-fourth of the lists is read. The rows left are a superset of the answer, as
+    ties at that bound stay in; their scores are then resolved. Vectors that spread their
+    weight evenly over many components need most of each list: of 64 such lists about nine
+    tenths are read before the bounds leave few rows.
     """
     n = len(matrix)
     lists = np.sort(matrix, axis=0)
     up, down = np.maximum(queries, 0), np.minimum(queries, 0)
     left, found, depth = np.arange(len(queries)), [np.arange(n)] * len(queries), min(first, n)
-    while len(left) and depth < n:
+    while len(left) and n - depth > n // 64:
         top, bottom = lists[n - depth], lists[depth - 1]
         high, low = matrix >= top, matrix <= bottom  # values read from each end so far
         # each value's known range, for lists read downwards and upwards
@@ -45,29 +49,26 @@ def no_random_access(matrix: np.ndarray, queries: np.ndarray, need: np.ndarray,
         few = can.sum(axis=1) <= np.maximum(2 * k, n // 16)
         for q, row in zip(left[few], can[few]):
             found[q] = np.flatnonzero(row)
-        left, depth = left[~few], 2 * depth
+        left, depth = left[~few], min(2 * depth, (depth + n + 1) // 2)
     return found
 
 
 def _pack(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Join batches of ``vec_id`` and ``vector`` into blocks of ``rows`` ids and their matrix."""
-    held: list[pa.RecordBatch] = []
-    size = 0
+    """Join batches of ``vec_id`` and ``vector`` into blocks of up to ``rows`` ids and their matrix, vectors of one length each."""
+    held: dict[int, pa.Table] = {}
     for b in batches:
-        while b.num_rows:
-            part = b.slice(0, rows - size)
-            b = b.slice(part.num_rows)
-            held.append(part)
-            size += part.num_rows
-            if size == rows:
-                yield _matrix(held)
-                held, size = [], 0
-    if held:
-        yield _matrix(held)
-
-
-def _matrix(batches: list[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
-    t = pa.Table.from_batches(batches)
+        lengths = pc.list_value_length(b.column("vector"))
+        for length in pc.unique(lengths).to_pylist():
+            own = pa.Table.from_batches([b.filter(pc.equal(lengths, length))])
+            own = pa.concat_tables([held[length], own]) if length in held else own
+            while own.num_rows >= rows:
+                yield _matrix(own.slice(0, rows))
+                own = own.slice(rows)
+            held[length] = own
+    yield from (_matrix(t) for t in held.values() if t.num_rows)
+
+
+def _matrix(t: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     flat = pa.concat_arrays([c.flatten() for c in t.column("vector").chunks]).to_numpy(zero_copy_only=False)
     return t.column("vec_id").to_numpy(), flat.reshape(t.num_rows, -1)
 
@@ -86,10 +87,11 @@ def _blocks(vectors: DataFrame, rows: int) -> DataFrame:
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = TOP) -> DataFrame:
     """Each query's ``k`` best vectors by inner product, ties to the smaller ``vec_id``, never the query itself.
 
-    Both inputs hold ``vec_id`` and ``vector``, an array of long; all arrays have one
-    length, and rows with a NULL in either are left out. Blocks of queries meet blocks of
+    Both inputs hold ``vec_id`` and ``vector``, an array of long; only vectors of one length
+    are compared, and rows with a NULL in either are left out. Blocks of queries meet blocks of
     vectors, and every pair of blocks gives at most ``k`` rows for a query. Repeated rows
-    count as several vectors. Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
+    count as several vectors, but those with the query's own id never answer it. An empty input
+    gives an empty result. Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
     """
     whole = "vec_id IS NOT NULL AND vector IS NOT NULL AND NOT exists(vector, x -> x IS NULL)"
     asked = _blocks(queries.where(whole).select("vec_id", "vector"), QUERY_ROWS).toDF("asked", "query_ids", "query_matrix")
@@ -109,7 +111,10 @@ def _best(ids: np.ndarray, flat: np.ndarray, query_ids: np.ndarray, query_flat:
     """The best rows of one block for one block of queries."""
     # as doubles, in which products and sums of these integers are exact, for fast matrix products
     matrix, queries = flat.reshape(len(ids), -1).astype(float), query_flat.reshape(len(query_ids), -1).astype(float)
-    own = np.isin(query_ids, ids).astype(int)  # leave room for the query's own row
+    if matrix.shape[1] != queries.shape[1]:
+        return pa.RecordBatch.from_arrays([pa.array([], pa.int64())] * 3, ["query_id", "vec_id", "score"])
+    ordered = np.sort(ids)
+    own = np.searchsorted(ordered, query_ids, "right") - np.searchsorted(ordered, query_ids)  # leave room for the query's own rows
     out = []
     for q, rows in enumerate(no_random_access(matrix, queries, np.full(len(queries), k) + own)):
         rows = rows[ids[rows] != query_ids[q]]

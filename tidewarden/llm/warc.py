@@ -52,8 +52,12 @@ def record_id(page_id: int | None) -> str:
 
 
 def page_of(urn: str) -> int | None:
-    value = uuid.UUID(urn.strip("<>")).int
-    return None if value == NO_ID else value - NO_ID if value >= NO_ID // 2 else value
+    """The page that ``record_id`` made the id for; None for the ids of other archives."""
+    try:
+        value = uuid.UUID(urn.strip("<>")).int
+    except ValueError:
+        return None
+    return None if value >= NO_ID else value - NO_ID if value >= NO_ID // 2 else value
 
 
 def record(page_id: int | None, url: str | None, payload: bytes, digest: str, size: int, refers_to: int | None) -> bytes:
@@ -111,7 +115,10 @@ def headers(lines: bytes) -> dict[str, str]:
 
 
 def parse(data: bytes) -> dict:
-    """Fields of one record, after checking its version, required headers, lengths and payload digest."""
+    """Fields of one record of any type, after checking its version, required headers, lengths and SHA-256 digest if it has one.
+
+    The payload is what follows the HTTP headers, or the whole block where there are none.
+    """
     head, gap, rest = data.partition(b"\r\n\r\n")
     version, _, lines = head.partition(b"\r\n")
     fields = headers(lines)
@@ -121,14 +128,21 @@ def parse(data: bytes) -> dict:
     size = int(fields["content-length"])
     if len(rest) != size + 4 or rest[size:] != b"\r\n\r\n":
         raise ValueError(f"{fields['warc-record-id']}: the block has {len(rest) - 4} bytes, not {size}")
-    http, _, payload = rest[:size].partition(b"\r\n\r\n")
-    said = int(headers(http.partition(b"\r\n")[2])["content-length"])
-    digest = fields["warc-payload-digest"].removeprefix("sha256:")
+    payload, said = rest[:size], size
+    if fields.get("content-type", "").startswith("application/http"):
+        http, _, payload = payload.partition(b"\r\n\r\n")
+        said = int(headers(http.partition(b"\r\n")[2]).get("content-length", len(payload)))
+    method, _, digest = fields.get("warc-payload-digest", "").rpartition(":")
+    revisit = fields["warc-type"] == "revisit"
+    if not revisit:
+        own = hashlib.sha256(payload).hexdigest()
+        # other methods are known by their name and checked by whoever uses them
+        if len(payload) != said or method == "sha256" and digest != own:
+            raise ValueError(f"{fields['warc-record-id']}: the payload doesn't match its length or digest")
+        digest = own
     refers_to = fields.get("warc-refers-to")
-    if refers_to is None and (len(payload) != said or hashlib.sha256(payload).hexdigest() != digest):
-        raise ValueError(f"{fields['warc-record-id']}: the payload doesn't match its length or digest")
     return {"page_id": page_of(fields["warc-record-id"]), "url": fields.get("warc-target-uri"),
-            "payload": payload if refers_to is None else None, "payload_bytes": said, "payload_digest": digest,
+            "payload": None if revisit else payload, "payload_bytes": said, "payload_digest": digest or None,
             "record_type": fields["warc-type"], "refers_to": refers_to and page_of(refers_to)}
 
 
@@ -137,7 +151,8 @@ def write_archives(pages: DataFrame, path: str) -> None:
 
     Of equal payloads of ``SHARED_BYTES`` bytes or more, the one with the smallest
     ``page_id`` is written whole and the others refer to it. A NULL html is an empty
-    payload. Rows without an id are written whole, repeated rows are written each. Spark's own writer puts the
+    payload. Rows without an id are written whole, repeated rows are written each, and an empty
+    input gives archives without records. Spark's own writer puts the
     records into files, so any shared file system will do and lost tasks are repeated; the
     files are Zstandard streams although their names end in ``.txt``.
     """
