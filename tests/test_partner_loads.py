@@ -62,3 +62,30 @@ def test_batch_load_stores_the_same_rows(spark, landed):
     assert days["F0001", 8] == ("error", 2, 2, 0)
     assert days["F0001", 9] == ("rows", 0, None, 0)
     assert days["F0002", 9] == ("missing", None, None, 0)
+
+
+def test_any_layout_load_finds_columns_by_name(spark):
+    folder = tempfile.mkdtemp(prefix="run-")
+    files = {
+        "partner_20240105_F0001.txt": [HEADER, "20240105|F0001|web|P1|2|10|a", HEADER],
+        "partner_20240105_F0002.txt": ["folio; Socio ;PERIODO;unidades;precio;producto;moneda", "c;F0002;20240105;3;10;P1;EUR", "d;F0002;20240105;3;10;P1;null"],
+        "partner_20240105_F0003.txt": ["20240105|F0003|web|P1|1|10|e", "20240105|F0003|web|P1|1|10|f"],
+        "partner_20240105_F0004.txt": [HEADER + "|color", "20240105|F0004|web|P1|1|10|g|red"],
+        "partner_20240105_F0005.txt": [HEADER + "|folio", "20240105|F0005|web|P1|1|10|g|g"],
+        "partner_20240105_F0006.txt": [HEADER.replace("precio|", ""), "20240105|F0006|web|P1|1|g"],
+        "partner_20240105_F0007.txt": [HEADER, "20240105|F0007||P1|1|10|h", "20240105|F0007|null|P1|1|10|i"],
+    }
+    rows = [(name, i, line) for name, lines in files.items() for i, line in enumerate(lines)]
+    spark.createDataFrame(rows, "file_name string, line_no bigint, line string").write.parquet(f"{folder}/partner_lines.parquet")
+    got = sorted((r.file_name[17:22], r.idtx, r.app, r.cantidad, r.moneda) for r in P.any_layout_load(spark, folder).collect())
+    assert got == [("F0001", "a", "web", 2, None), ("F0002", "c", None, 3, "EUR"), ("F0002", "d", None, 3, None),
+                   ("F0003", "e", "web", 1, None), ("F0003", "f", "web", 1, None)]
+    outcomes = {r.file_name[17:22]: (r.outcome, r.layout) for r in P.check_files_by_name(spark.read.parquet(f"{folder}/partner_lines.parquet")).outcomes.collect()}
+    assert [outcomes[f"F000{i}"][0] for i in range(1, 8)] == ["loaded", "loaded", "loaded", "layout", "layout", "layout", "error"]
+    assert outcomes["F0002"][1] == "idtx,empresa,periodo,cantidad,precio,producto,moneda" and outcomes["F0004"][1].endswith("idtx,?")
+
+
+def test_any_layout_load_holds_all_rows_of_the_agreed_layout(spark, small_dir):
+    agreed = P.sales_load(spark, small_dir)
+    whole = P.any_layout_load(spark, small_dir)
+    assert agreed.exceptAll(whole.where("moneda IS NULL").drop("moneda")).isEmpty() and whole.count() > agreed.count()

@@ -7,7 +7,7 @@ import tempfile
 import pytest
 
 from tests.oracle import assert_same
-from tidewarden.plans import catalog_docs, docs_sql, partners, partners_sql, posts, product_sql, product_store, \
+from tidewarden.plans import catalog_docs, docs_sql, partners, partners_sql, posts, product_reports, product_sql, product_store, \
     product_views, products, txn, txn_audit, txn_loads, txn_quality, txn_sql
 
 CASES = [
@@ -45,6 +45,7 @@ CASES = [
     (txn_audit.quality_scorecard, txn_sql.QUALITY_SCORECARD_SQL),
     (txn_audit.field_profile, txn_sql.FIELD_PROFILE_SQL),
     (partners.sales_load, partners_sql.SALES_LOAD_SQL),
+    (partners.any_layout_load, partners_sql.ANY_LAYOUT_LOAD_SQL),
     (partners.delivery_calendar, partners_sql.DELIVERY_CALENDAR_SQL),
     (products.severity_levels, product_sql.SEVERITY_LEVELS_SQL),
     (products.conform_job, product_sql.CONFORM_SQL),
@@ -76,6 +77,8 @@ CASES = [
     (catalog_docs.line_lengths, docs_sql.LINE_LENGTHS_SQL),
     (catalog_docs.sections, docs_sql.SECTIONS_SQL),
     (catalog_docs.extract_codes, docs_sql.EXTRACT_SQL),
+    (catalog_docs.group_changes, docs_sql.GROUP_CHANGES_SQL),
+    (product_reports.issue_tracking, product_reports.ISSUE_TRACKING_SQL),
     (posts.post_hashtags, docs_sql.HASHTAGS_SQL),
     (posts.flatten_landing, docs_sql.FLATTEN_SQL),
 ]

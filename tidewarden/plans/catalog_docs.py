@@ -6,6 +6,8 @@ import os
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tidewarden.operators.merge import FULL, merge
 from tidewarden.plans.common import read_landed
@@ -55,3 +57,23 @@ def extract_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     result = merge(empty, codes, ["doc_path", "line_no"], mappings, run, FULL, present=codes)
     result.table().write.parquet(os.path.join(root, "code_table"))
     return spark.read.parquet(os.path.join(root, "code_table")).select("doc_path", "line_no", "codigo", "grupo")
+
+
+def group_changes_of(codes: DataFrame) -> DataFrame:
+    """What changed from each document to the next of its folder that has codes: added, removed or relabelled ones."""
+    first = codes.groupBy("doc_path", "codigo").agg(F.min_by("grupo", "line_no").alias("grupo"))
+    in_folder = Window.partitionBy(F.regexp_extract("doc_path", "(?s)^(.*)/", 1)).orderBy("doc_path")
+    steps = (codes.select("doc_path").distinct().select("doc_path", F.lag("doc_path").over(in_folder).alias("previous_doc"))
+             .where("previous_doc IS NOT NULL"))
+    before = (first.withColumnsRenamed({"doc_path": "previous_doc", "grupo": "old_grupo"}).join(steps, "previous_doc")
+              .select("doc_path", "codigo", "old_grupo", F.lit(True).alias("was")))
+    now = first.join(steps, "doc_path", "left_semi").withColumnRenamed("grupo", "new_grupo").withColumn("is", F.lit(True))
+    change = (F.when(F.col("was").isNull(), "added").when(F.col("is").isNull(), "removed")
+              .when(~F.col("old_grupo").eqNullSafe(F.col("new_grupo")), "relabelled"))
+    return (before.join(now, ["doc_path", "codigo"], "full_outer").withColumn("change", change).where("change IS NOT NULL")
+            .join(steps, "doc_path").select("doc_path", "codigo", "previous_doc", "change", "old_grupo", "new_grupo"))
+
+
+def group_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group codes added, removed or relabelled from one catalogue document to the next; missing headings are reported."""
+    return group_changes_of(extract_codes(spark, data_dir))

@@ -46,3 +46,15 @@ SELECT file_name, line_no, json_extract_string(line, '$.user.screen_name') AS us
   TRY_CAST(json_extract_string(line, '$.created_at') AS TIMESTAMPTZ) AS created_at
 FROM p WHERE json_extract(line, '$.retweeted_status') IS NULL OR json_type(json_extract(line, '$.retweeted_status')) = 'NULL'
 """
+
+GROUP_CHANGES_SQL = "WITH codes AS (" + EXTRACT_SQL + """),
+firsts AS (SELECT doc_path, codigo, arg_min(grupo, line_no) AS grupo FROM codes GROUP BY 1, 2),
+steps AS (SELECT * FROM (SELECT doc_path, lag(doc_path) OVER (PARTITION BY regexp_extract(doc_path, '^(.*)/', 1) ORDER BY doc_path) AS previous_doc
+  FROM (SELECT DISTINCT doc_path FROM codes)) WHERE previous_doc IS NOT NULL),
+old AS (SELECT s.doc_path, f.codigo, f.grupo FROM steps s JOIN firsts f ON f.doc_path = s.previous_doc),
+new AS (SELECT f.* FROM firsts f JOIN steps USING (doc_path)),
+both_sides AS (SELECT coalesce(o.doc_path, n.doc_path) AS doc_path, coalesce(o.codigo, n.codigo) AS codigo, o.grupo AS old_grupo, n.grupo AS new_grupo,
+  CASE WHEN o.codigo IS NULL THEN 'added' WHEN n.codigo IS NULL THEN 'removed' WHEN o.grupo IS DISTINCT FROM n.grupo THEN 'relabelled' END AS change
+  FROM old o FULL JOIN new n ON o.doc_path = n.doc_path AND o.codigo = n.codigo)
+SELECT doc_path, codigo, previous_doc, change, old_grupo, new_grupo FROM both_sides JOIN steps USING (doc_path) WHERE change IS NOT NULL
+"""

@@ -7,12 +7,15 @@ the failing rows go to the violations table and every file's outcome to the load
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewarden.functions.parse import clean_text, parse_int32
 from tidewarden.operators import quality as Q
 from tidewarden.operators.partitions import write_partitioned
 from tidewarden.plans import txn as T
@@ -42,6 +45,52 @@ class PartnerLoads:
     outcomes: DataFrame  # per file: outcome, data rows, failed rows and stored rows
 
 
+@dataclass(frozen=True)
+class NamedLayouts:
+    """Every layout made of known columns: fields are found by the names in a file's first line.
+
+    ``names`` gives each column's names, all in lower case; ``optional`` columns may be missing
+    and are then NULL. Files are cut at the first of ``separators`` that their first line holds,
+    or at the last one. A file whose first line has no known name has no header: it holds the
+    ``agreed`` columns in their order.
+    """
+
+    names: tuple[tuple[str, tuple[str, ...]], ...]
+    optional: tuple[str, ...]
+    agreed: tuple[str, ...]
+    separators: tuple[str, ...] = ("|", ";")
+
+    @property
+    def columns(self) -> list[str]:
+        return [c for c, _ in self.names]
+
+    def split(self, line: Column, by: Column) -> Column:
+        """``line`` cut where the separator of the line ``by`` stands."""
+        parts = F.split(line, re.escape(self.separators[-1]), -1)
+        for x in self.separators[-2::-1]:
+            parts = F.when(by.contains(x), F.split(line, re.escape(x), -1)).otherwise(parts)
+        return parts
+
+    def header(self, first_line: Column) -> Column:
+        """The columns that a first line names, NULL for unknown names; NULL if it names none."""
+        known = F.create_map(*[F.lit(x) for column, names in self.names for name in names for x in (name, column)])
+        found = F.transform(self.split(first_line, first_line), lambda x: F.get(F.array(known[F.lower(F.trim(x))]), F.lit(0)))
+        return F.when(F.exists(found, lambda x: x.isNotNull()), found)
+
+    def fits(self, header: Column) -> Column:
+        """Whether a header names known columns only, none twice and all that aren't optional."""
+        needed = F.array(*[F.lit(c) for c in self.columns if c not in self.optional])
+        right = (~F.exists(header, lambda x: x.isNull()) & (F.size(F.array_distinct(header)) == F.size(header))
+                 & (F.size(F.array_except(needed, header)) == 0))
+        return F.coalesce(right, F.lit(True))
+
+
+KNOWN_LAYOUTS = NamedLayouts(
+    names=(("periodo", ("periodo",)), ("empresa", ("empresa", "socio")), ("app", ("app",)), ("producto", ("producto",)),
+           ("cantidad", ("cantidad", "unidades")), ("precio", ("precio",)), ("idtx", ("idtx", "folio")), ("moneda", ("moneda",))),
+    optional=("app", "moneda"), agreed=tuple(T.FIELDS))
+
+
 def load_rules() -> list[Q.Rule]:
     """Every field is filled and no transaction of a file is repeated; a failure stops the file's load."""
     return [Q.not_null(i, c) for i, c in enumerate(T.FIELDS, 1)] + [Q.unique(8, T.KEY)]
@@ -54,15 +103,40 @@ def declares_fields(header: str | Column) -> Column:
 
 
 def check_files(lines: DataFrame) -> PartnerLoads:
-    """Check every file in ``lines`` by itself: layout, number of rows, then the rules."""
-    rules = load_rules()
+    """Check every file in ``lines`` by itself: the agreed layout, number of rows, then the rules."""
     files = written(lines.groupBy("file_name").agg(F.max(F.when(F.col("line_no") == 0, F.col("line"))).alias("header"))
                     .withColumn("layout_ok", declares_fields("header")), "partner-files")
     agreed = broadcast_if_small(files.where("layout_ok").select("file_name", "header"))
     data = lines.join(agreed, "file_name").where("line <> header")
     rows = T.typed_fields(split_delimited(data, T.TXN_LAYOUT, keep=["file_name", "line_no"]))
-    flagged = Q.flag(written(T.collapse(rows, ["file_name"]), "partner-rows"), rules, ["file_name"], settle_keys=True)
+    return judge_files(files, T.collapse(rows, ["file_name"]), load_rules(), T.FIELDS)
+
 
+def check_files_by_name(lines: DataFrame, layouts: NamedLayouts = KNOWN_LAYOUTS) -> PartnerLoads:
+    """Check every file in ``lines`` like ``check_files``, with the columns found by name in any known layout.
+
+    A column that a file doesn't have is NULL in its rows and isn't checked. ``outcomes`` also tell each file's ``layout``.
+    """
+    first = F.max(F.when(F.col("line_no") == 0, F.col("line"))).alias("first_line")
+    files = written(lines.groupBy("file_name").agg(first).withColumn("header", layouts.header(F.col("first_line")))
+                    .withColumn("layout_ok", layouts.fits(F.col("header")))
+                    .withColumn("fields", F.coalesce("header", F.array(*[F.lit(c) for c in layouts.agreed])))
+                    .withColumn("layout", F.array_join("fields", ",", "?")), "partner-files")
+    known = broadcast_if_small(files.where("layout_ok").select("file_name", "first_line", "header", "fields"))
+    data = (lines.join(known, "file_name").where("header IS NULL OR line <> first_line")
+            .withColumn("parts", layouts.split(F.col("line"), F.coalesce("first_line", F.lit("")))))
+    text = {c: clean_text(F.get("parts", F.array_position("fields", F.lit(c)).cast("int") - 1)) for c in layouts.columns}
+    numbers = {c: parse_int32(c) for c in ("cantidad", "precio")}
+    has_app = F.array_contains("fields", "app").alias("has_app")
+    rows = (data.select("file_name", "line_no", has_app, *[v.alias(c) for c, v in text.items()]).withColumns(numbers)
+            .groupBy("file_name", "has_app", *layouts.columns).agg(F.min("line_no").alias("line_no"), F.count(F.lit(1)).alias("copies")))
+    rules = [Q.row_rule(r.dq_id, "app IS NOT NULL OR NOT has_app", r.code, column="app") if r.column == "app" else r for r in load_rules()]
+    return judge_files(files, rows, rules, layouts.columns, ["layout"])
+
+
+def judge_files(files: DataFrame, collapsed: DataFrame, rules: list[Q.Rule], columns: list[str], keep: list[str] = []) -> PartnerLoads:
+    """What becomes of each file: its ``layout_ok``, then the number of its rows, then ``rules`` decide."""
+    flagged = Q.flag(written(collapsed, "partner-rows"), rules, ["file_name"], settle_keys=True)
     counts = flagged.groupBy("file_name").agg(
         F.sum("copies").alias("data_rows"), F.count(F.lit(1)).alias("distinct_rows"),
         F.count_if(Q.any_failed(rules)).alias("failed_rows"))
@@ -71,7 +145,7 @@ def check_files(lines: DataFrame) -> PartnerLoads:
     outcomes = written(
         files.join(counts, "file_name", "left").fillna(0, ["data_rows", "distinct_rows", "failed_rows"])
         .withColumn("outcome", outcome)
-        .select("file_name", "outcome", F.when(F.col("layout_ok"), F.col("data_rows")).alias("data_rows"),
+        .select("file_name", *keep, "outcome", F.when(F.col("layout_ok"), F.col("data_rows")).alias("data_rows"),
                 F.when(F.col("outcome").isin("error", "loaded"), F.col("failed_rows")).alias("failed_rows"),
                 F.when(F.col("outcome") == "loaded", F.col("distinct_rows")).otherwise(0).alias("stored_rows")),
         "partner-outcomes")
@@ -81,24 +155,25 @@ def check_files(lines: DataFrame) -> PartnerLoads:
         return flagged.join(broadcast_if_small(chosen), "file_name", "left_semi")
 
     return PartnerLoads(
-        stored=rows_with("loaded").select("file_name", *T.FIELDS),
-        violations=Q.violations(rows_with("error"), rules, ["file_name", "line_no", *T.FIELDS]),
+        stored=rows_with("loaded").select("file_name", *columns),
+        violations=Q.violations(rows_with("error"), rules, ["file_name", "line_no", *columns]),
         outcomes=outcomes)
 
 
-def store_files(lines: DataFrame, table: str, run_id: str) -> PartnerLoads:
+def store_files(lines: DataFrame, table: str, run_id: str, check: Callable[[DataFrame], PartnerLoads] = check_files,
+                schema: str = TABLE_SCHEMA) -> PartnerLoads:
     """Load the files in ``lines`` into the table at ``table``, next to those of earlier files.
 
     The table has one folder per delivery day. Rows that a file stored earlier are replaced, so
     loading it again leaves the table as it was. Violations are appended to ``<table>_dq``
     before the table changes, and outcomes to ``<table>_loads`` after it has.
     """
-    loads = check_files(lines)
+    loads = check(lines)
     loads.violations.withColumn("dq_control_id", F.lit(run_id)).write.mode("append").parquet(table + "_dq")
     in_name = F.regexp_extract("file_name", FILE_PATTERN, 1)
     day = F.when(in_name == "", "undated").otherwise(in_name).alias("day")
     rows = loads.stored.select("*", day)
-    earlier = read_if_written(lines.sparkSession, table, TABLE_SCHEMA)
+    earlier = read_if_written(lines.sparkSession, table, schema)
     if earlier is not None:
         loaded = loads.outcomes.where("outcome = 'loaded'").select("file_name")
         others = (earlier.join(loaded.select(day).distinct(), "day", "left_semi")
@@ -139,6 +214,13 @@ def sales_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMA).parquet(table).select("file_name", *T.FIELDS)
 
 
+def any_layout_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Partners' files of every known layout loaded into one table, so that moved, renamed or missing columns lose no file."""
+    table, schema = new_work_dir(spark, "partner-layouts") + "/table", TABLE_SCHEMA + ", moneda string"
+    store_files(read_landed(spark, data_dir, "partner_lines"), table, "partner-layouts", check_files_by_name, schema)
+    return spark.read.schema(schema).parquet(table).select("file_name", *KNOWN_LAYOUTS.columns)
+
+
 def delivery_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every partner and day, whether the sales file arrived and what its load made of it."""
     loads = check_files(read_landed(spark, data_dir, "partner_lines"))

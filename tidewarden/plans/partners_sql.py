@@ -40,3 +40,29 @@ SELECT p.partner, d.day, coalesce(n.outcome, 'missing') AS outcome,
 FROM (SELECT DISTINCT partner FROM named) p CROSS JOIN days d
 LEFT JOIN named n ON n.partner = p.partner AND n.day = d.day
 """
+
+# The same checks with columns found by the names in a file's first line.
+ANY_LAYOUT_LOAD_SQL = """
+WITH firsts AS (SELECT file_name, max(CASE WHEN line_no = 0 THEN line END) AS h FROM partner_lines GROUP BY 1),
+named AS (SELECT *, CASE WHEN contains(h, '|') THEN '|' ELSE ';' END AS sep FROM firsts),
+found AS (SELECT *, [CASE WHEN lower(trim(x)) IN ('periodo', 'empresa', 'app', 'producto', 'cantidad', 'precio', 'idtx', 'moneda') THEN lower(trim(x))
+  WHEN lower(trim(x)) = 'socio' THEN 'empresa' WHEN lower(trim(x)) = 'unidades' THEN 'cantidad' WHEN lower(trim(x)) = 'folio' THEN 'idtx' END
+  for x in string_split(h, sep)] AS names FROM named),
+layouts AS (SELECT *, coalesce(list_aggregate(names, 'count'), 0) > 0 AS has_header, coalesce(list_aggregate(names, 'count'), 0) = 0
+  OR (list_aggregate(names, 'count') = len(names) AND len(list_distinct(names)) = len(names)
+    AND list_has_all(names, ['periodo', 'empresa', 'producto', 'cantidad', 'precio', 'idtx'])) AS ok FROM found),
+fields AS (SELECT *, CASE WHEN has_header THEN names ELSE ['periodo', 'empresa', 'app', 'producto', 'cantidad', 'precio', 'idtx'] END AS f
+  FROM layouts WHERE ok),
+parts AS (SELECT l.file_name, f, string_split(l.line, sep) AS p FROM partner_lines l JOIN fields USING (file_name) WHERE NOT has_header OR l.line <> h),
+texts AS (SELECT file_name, list_contains(f, 'app') AS has_app, """ + ", ".join(
+    f"trim(p[nullif(list_position(f, '{c}'), 0)]) AS {c}_text" for c in ("periodo", "empresa", "app", "producto", "cantidad", "precio", "idtx", "moneda")) + """ FROM parts),
+typed AS (SELECT file_name, has_app, """ + ", ".join(
+    f"CASE WHEN lower({c}_text) <> 'null' THEN {c}_text END AS {c}" if c not in ("cantidad", "precio")
+    else f"CASE WHEN regexp_full_match({c}_text, '[+-]?[0-9]+') THEN TRY_CAST({c}_text AS INTEGER) END AS {c}"
+    for c in ("periodo", "empresa", "app", "producto", "cantidad", "precio", "idtx", "moneda")) + """ FROM texts),
+collapsed AS (SELECT *, count(*) AS copies FROM typed GROUP BY ALL),
+checked AS (SELECT *, periodo IS NULL OR empresa IS NULL OR (app IS NULL AND has_app) OR producto IS NULL OR cantidad IS NULL
+  OR precio IS NULL OR idtx IS NULL OR count(*) OVER (PARTITION BY file_name, periodo, idtx) > 1 AS bad FROM collapsed),
+good AS (SELECT file_name FROM checked GROUP BY 1 HAVING sum(copies) BETWEEN 1 AND 6000 AND NOT bool_or(bad))
+SELECT file_name, periodo, empresa, app, producto, cantidad, precio, idtx, moneda FROM checked JOIN good USING (file_name)
+"""

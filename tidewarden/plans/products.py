@@ -187,7 +187,7 @@ def control_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return control_records_of(product_lines(spark, data_dir))
 
 
-def quality_rules() -> list[Q.Rule]:
+def quality_rules(launched_by: str = "2024-02-01 00:00:00") -> list[Q.Rule]:
     """Built-in checks of a snapshot run outside any load."""
     err, warn = Severity.ERROR, Severity.WARNING
     return [
@@ -196,7 +196,7 @@ def quality_rules() -> list[Q.Rule]:
         Q.unique(3, ["product_code"], err),
         Q.length_between(4, "product_name", 3, 40, warn),
         Q.between(5, "unit_price", "0.0100", "99999.9999", warn, cast="decimal(10,4)"),
-        Q.between(6, "launch_ts", "2015-01-01 00:00:00", "2024-02-01 00:00:00", warn, cast="timestamp"),
+        Q.between(6, "launch_ts", "2015-01-01 00:00:00", launched_by, warn, cast="timestamp"),
         Q.not_null(7, "category", warn),
         Q.not_null(8, "stock", warn),
     ]
