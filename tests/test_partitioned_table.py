@@ -6,6 +6,7 @@ from datetime import date
 
 import pytest
 
+from tidewarden.plans import txn as T
 from tidewarden.plans import txn_loads as L
 from tidewarden.sinks import partitions
 from tidewarden.sinks.partitions import PartitionedTable
@@ -97,3 +98,11 @@ def test_backfill_stops_at_the_first_failed_month(spark, landed):
     assert rows(spark.read.parquet(path + "_dq").select("month", "dq_dq_id")) == [("202401", 5), ("202403", 5)]
     assert L.month_backfill(spark, landed, date(2023, 12, 1), 2).count() == 0  # no files
     assert L.month_backfill(spark, landed, date(2024, 3, 1), 1).count() == 0
+
+
+def test_redelivery_with_a_header_only_still_shows_its_original(spark):
+    folder = tempfile.mkdtemp(prefix="run-")
+    rows = [("txn_20240105_E0001.txt", 0, HEADER), ("txn_20240105_E0001.txt", 1, "20240105|E0001|web|P1|1|10|a"),
+            ("txn_20240105_E0001_r1.txt", 0, HEADER), ("txn_20240105_E0002.txt", 0, HEADER), ("txn_20240105_E0002.txt", 1, "20240105|E0002|web|P1|1|10|b")]
+    spark.createDataFrame(rows, "file_name string, line_no bigint, line string").write.parquet(f"{folder}/txn_lines.parquet")
+    assert [(r.idtx, r.delivery) for r in T.union_deliveries(spark, folder).collect()] == [("a", "original")]

@@ -178,8 +178,9 @@ def filter_predicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def union_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Original and re-delivered lines of re-delivered days, stacked and marked."""
-    rows = conformed(spark, data_dir)
-    redelivered = (rows.where(is_redelivery()).select("file_name").distinct()
+    lines = txn_lines(spark, data_dir)
+    rows = conform(lines)
+    redelivered = (lines.where(is_redelivery()).select("file_name").distinct()  # also those that hold a header only
                    .select(F.regexp_replace("file_name", "_r1\\.txt$", ".txt").alias("original")))
     originals = (rows.join(redelivered, rows.file_name == redelivered.original, "left_semi")
                  .withColumn("delivery", F.lit("original")))

@@ -197,7 +197,7 @@ SELECT * FROM conformed WHERE periodo BETWEEN '20240301' AND '20240307' AND app
 """
 
 UNION_DELIVERIES_SQL = CONFORMED_CTE + """,
-r AS (SELECT DISTINCT file_name FROM conformed WHERE file_name LIKE '%\\_r1.txt' ESCAPE '\\')
+r AS (SELECT DISTINCT file_name FROM txn_lines WHERE file_name LIKE '%\\_r1.txt' ESCAPE '\\')
 SELECT c.file_name, c.line_no, CASE WHEN c.file_name LIKE '%\\_r1.txt' ESCAPE '\\' THEN 'redelivery' ELSE 'original' END
   AS delivery, periodo, empresa, app, producto, cantidad, precio, idtx
 FROM conformed c WHERE c.file_name IN (SELECT file_name FROM r)
