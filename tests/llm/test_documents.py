@@ -202,19 +202,32 @@ def test_licence_places_and_expressions(spark, empty):
     assert licences.find_notices(empty).count() == 0
 
 
-def plain_lm_score(own: list[str], one: Counter, two: Counter) -> float:
-    pairs = sum(log(two[p] / one[p[0]] if two[p] > 1 else 0.4 * one[p[1]] / one.total()) for p in zip(own, own[1:]))
-    return pairs + log(one[own[0]] / one.total()) if own else 0
+def ngram_counts(words: list[list[str]]) -> Counter:
+    return Counter(tuple(ws[i:i + k]) for ws in words for k in (1, 2, 3) for i in range(len(ws) - k + 1))
 
 
-def test_lm_scores_equal_plain_counts(docs, empty):
+def plain_lm_score(own: list[str], n: Counter, total: int, order: int) -> float:
+    def share(gram):
+        if len(gram) == 1:
+            return n[gram] / total
+        return n[gram] / n[gram[:-1]] if n[gram] > 1 else 0.4 * share(gram[1:])
+
+    return sum(log(share(tuple(own[max(0, i + 1 - order):i + 1]))) for i in range(len(own)))
+
+
+@pytest.mark.parametrize("order, block, part", [(2, 4_000_000, 8_000_000), (3, 4_000_000, 8_000_000), (3, 50, 700), (1, 1, 5000)])
+def test_lm_scores_equal_plain_counts(docs, empty, monkeypatch, order, block, part):
+    monkeypatch.setattr(lm_score, "PART_WORDS", part)
     made = [t or "" for t in texts()] + [texts()[7], "no id"]
     words = [t.lower().split() for t in made]
-    one, two = Counter(w for ws in words for w in ws), Counter(p for ws in words for p in zip(ws, ws[1:]))
-    for r in lm_score.score_documents(docs).collect():
+    n, total = ngram_counts(words), sum(map(len, words))
+    rows = lm_score.score_documents(docs, order, block_words=block).collect()
+    assert len(rows) == len(texts()) + 1
+    for r in rows:
         own = words[-1] if r.doc_id is None else words[r.doc_id]
-        want = plain_lm_score(own, one, two) * (2 if r.doc_id == 7 else 1)
-        assert r.log_score == pytest.approx(want) and (r.mean_log_score is None) == (not own)
+        times = 2 if r.doc_id == 7 else 1
+        assert r.n_words == len(own) * times and (r.mean_log_score is None) == (not own)
+        assert r.log_score == pytest.approx(plain_lm_score(own, n, total, order) * times)
     assert lm_score.score_documents(empty).count() == 0
 
 
@@ -222,9 +235,9 @@ def test_lm_counts_words_however_rare(spark):
     """Two words seen twice among 2.5 million still count as themselves."""
     made = ["rare pair"] * 2 + ["other thing", *["common words " * 50_000] * 25]
     words = [t.split() for t in made]
-    one, two = Counter(w for ws in words for w in ws), Counter(p for ws in words for p in zip(ws, ws[1:]))
+    n, total = ngram_counts(words), sum(map(len, words))
     got = lm_score.score_documents(spark.createDataFrame(list(enumerate(made)), "doc_id long, text string")).collect()
-    assert {r.doc_id: r.log_score for r in got} == pytest.approx({i: plain_lm_score(ws, one, two) for i, ws in enumerate(words)})
+    assert {r.doc_id: r.log_score for r in got} == pytest.approx({i: plain_lm_score(ws, n, total, 3) for i, ws in enumerate(words)})
 
 
 # About one text in seven labelled toxic there holds no abusive word at all, so no classifier can tell it.

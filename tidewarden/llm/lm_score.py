@@ -2,19 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewarden.llm.common import read_table, stored, texts_of
 
+ORDER = 3  # words in the longest n-gram
 BACKOFF = 0.4
-LEAST_COUNT = 2  # a pair seen less often counts as not seen, so that no text vouches for itself
-HELD_WORDS = 4_000_000  # words that a task gathers before it counts them and hands them on
+LEAST_COUNT = 2  # an n-gram seen less often counts as not seen, so that no text vouches for itself
+BLOCK_WORDS = 4_000_000  # words of neighbouring documents that are counted together before they are shuffled
+PART_WORDS = 8_000_000  # words of the corpus for each part of the count tables
+MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+
+BLOCKS = "doc_ids array<long>, sizes array<int>, vocabulary binary, words binary"
+NGRAMS = "length int, part int, block long, ngrams binary, n binary"
+COUNTS = "block long, length int, part int, n binary"
 
 
 def words_of(text: str) -> list[str]:
@@ -25,99 +33,142 @@ def words_of(text: str) -> list[str]:
 def hashes_of(text: str) -> np.ndarray:
     """A 64-bit hash of each word of the text, which stands for the word from here on."""
     words = words_of(text)
-    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)).view(np.int64)
-
+    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
 
-def pair_key(before: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """One hash for each pair: that of the first word, turned by a bit so that order matters, and that of the second."""
-    v = before.view(np.uint64)
-    return (v << np.uint64(1) | v >> np.uint64(63)).view(np.int64) ^ word
 
+def packed(values: np.ndarray) -> bytes:
+    """Compressed integers: first the lowest byte of each, then the next ones, which are mostly zero."""
+    return zstandard.compress(values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
 
-def word_counts(docs: DataFrame) -> DataFrame:
-    """``word`` and ``n`` for every word of the corpus."""
-    return _counts(docs, ["word"], lambda h: [h])
 
+def unpacked(data: bytes) -> np.ndarray:
+    """The integers that went into ``packed``."""
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view("<u8").ravel()
 
-def pair_counts(docs: DataFrame) -> DataFrame:
-    """``before``, ``word`` and ``n`` for every pair of neighbouring words of the corpus."""
-    return _counts(docs, ["before", "word"], lambda h: [h[:-1], h[1:]])
 
+def corpus_blocks(docs: DataFrame, block_words: int) -> DataFrame:
+    """Blocks of whole documents: ``doc_ids``, their ``sizes`` in words, and the hashes of their words.
 
-def _counts(docs: DataFrame, names: list[str], columns_of: Callable[[np.ndarray], list[np.ndarray]]) -> DataFrame:
-    def counted(held: list[list[np.ndarray]]) -> pa.RecordBatch:
-        columns = [np.concatenate(c) for c in zip(*held)]
-        order = np.lexsort(columns[::-1])  # equal words side by side compress better in the shuffle
-        columns = [c[order] for c in columns]
-        new = np.ones(len(order), bool)
-        new[1:] = np.logical_or.reduce([c[1:] != c[:-1] for c in columns])
-        starts = np.flatnonzero(new)
-        return pa.RecordBatch.from_arrays([*(pa.array(c[starts]) for c in columns), pa.array(np.diff(starts, append=len(order)))],
-                                          [*names, "n"])
+    ``vocabulary`` holds each different hash once, the most frequent first, and ``words`` their
+    places in it, which takes less than two bytes a word. A document longer than a block has its own.
+    """
+    def block(ids: list[int | None], held: list[np.ndarray]) -> pa.RecordBatch:
+        different, place, n = np.unique(np.concatenate(held), return_inverse=True, return_counts=True)
+        order = np.argsort(-n, kind="stable")
+        rank = np.empty(len(order), np.int64)
+        rank[order] = np.arange(len(order))
+        return pa.RecordBatch.from_arrays(
+            [pa.array([ids], pa.list_(pa.int64())), pa.array([[len(h) for h in held]], pa.list_(pa.int32())),
+             pa.array([packed(different[order])]), pa.array([packed(rank[place])])], ["doc_ids", "sizes", "vocabulary", "words"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
+        ids, held, size = [], [], 0
         for b in batches:
-            for t in texts_of(b.column("text")):
-                held.append(columns_of(hashes_of(t)))
-                size += len(held[-1][0])
-                if size >= HELD_WORDS:
-                    yield counted(held)
-                    held, size = [], 0
+            for i, text in zip(b.column("doc_id").to_pylist(), texts_of(b.column("text"))):
+                ids.append(i)
+                held.append(hashes_of(text))
+                size += len(held[-1])
+                if size >= block_words:
+                    yield block(ids, held)
+                    ids, held, size = [], [], 0
         if held:
-            yield counted(held)
+            yield block(ids, held)
 
-    return (docs.select("text").mapInArrow(run, ", ".join(f"{c} long" for c in [*names, "n"]))
-            .groupBy(*names).agg(F.sum("n").alias("n")))
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, BLOCKS)
 
 
-def document_ngrams(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``ngram`` and ``n`` for the pairs of every document.
+def block_ngrams(row: dict, order: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each length from 1 to ``order``: the length, the places where such an n-gram ends, and the hashes there."""
+    words = unpacked(row["vocabulary"])[unpacked(row["words"])]
+    sizes = np.array(row["sizes"], np.int64)
+    before = np.arange(len(words)) - np.repeat(np.cumsum(sizes) - sizes, sizes)  # words before it in its document
+    grams = words
+    for length in range(1, order + 1):
+        if length > 1:
+            grams = np.concatenate([words[:1], grams[:-1] * MULTIPLIER + words[1:]])
+        ends = np.flatnonzero(before >= length - 1)
+        yield length, ends, grams[ends]
+
+
+def ngram_lists(blocks: DataFrame, order: int, parts: int) -> DataFrame:
+    """Every different n-gram of each block with its count there, in ``parts`` ranges of hashes."""
+    bounds = np.array([(p << 64) // parts for p in range(1, parts)], np.uint64)
 
-    A document's first word, which has no word before it, stands as its own hash; a document
-    without words has one row with a NULL.
-    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            found = [hashes_of(t) for t in texts_of(b.column("text"))]
-            own = [np.unique(np.concatenate([h[:1], pair_key(h[:-1], h[1:])]), return_counts=True) for h in found]
-            rows = np.repeat(np.arange(len(own)), [max(len(g), 1) for g, _ in own])
-            empty = np.repeat([not len(g) for g, _ in own], [max(len(g), 1) for g, _ in own])
-            grams = np.concatenate([g if len(g) else np.zeros(1, np.int64) for g, _ in own])
-            n = np.concatenate([n if len(n) else np.zeros(1, np.int64) for _, n in own])
-            order = np.argsort(grams, kind="stable")  # equal n-grams side by side compress better in the shuffle
-            yield pa.RecordBatch.from_arrays(
-                [b.column("doc_id").take(pa.array(rows[order])), pa.array(grams[order], mask=empty[order]),
-                 pa.array(n[order].astype(np.int32))], ["doc_id", "ngram", "n"])
-
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, ngram long, n int")
-
-
-def score_documents(docs: DataFrame, backoff: float = BACKOFF) -> DataFrame:
-    """How likely each whole text is under the corpus's own word pairs.
-
-    A word scores count(v w) / count(v) after v, or ``backoff`` * count(w) / all words when
-    the pair occurs less than twice in the corpus; the first word scores its own share. All
-    words of all documents count, however rare: words and pairs are known by 64-bit hashes,
-    and their counts stay in tables partitioned by hash.
+            for row in (r for i in range(b.num_rows) for r in b.slice(i, 1).to_pylist()):
+                for length, _, grams in block_ngrams(row, order):
+                    different, n = np.unique(grams, return_counts=True)
+                    cuts = [0, *np.searchsorted(different, bounds), len(different)]
+                    rows = [(length, p, row["block"], packed(np.diff(different[s:e], prepend=np.uint64(0))), packed(n[s:e]))
+                            for p, (s, e) in enumerate(zip(cuts, cuts[1:])) if e > s]
+                    if rows:
+                        yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["length", "part", "block", "ngrams", "n"]).cast(
+                            pa.schema([("length", pa.int32()), ("part", pa.int32()), ("block", pa.int64()), ("ngrams", pa.binary()), ("n", pa.binary())]))
+
+    return blocks.mapInArrow(run, NGRAMS)
+
+
+def corpus_counts(ngrams: DataFrame) -> DataFrame:
+    """The corpus's count of every n-gram in ``ngrams``, in the same order for each block, length and part."""
+    def count(table: pa.Table) -> pa.Table:
+        lists = [np.cumsum(unpacked(x), dtype=np.uint64) for x in table.column("ngrams").to_pylist()]
+        own = np.concatenate([unpacked(x) for x in table.column("n").to_pylist()])
+        _, place = np.unique(np.concatenate(lists), return_inverse=True)
+        total = np.bincount(place, own)[place].astype(np.int64)  # doubles are exact up to 2^53
+        cuts = np.cumsum([len(x) for x in lists])[:-1]
+        return table.select(["block", "length", "part"]).append_column("n", pa.array(map(packed, np.split(total, cuts)), pa.binary()))
+
+    return ngrams.groupBy("length", "part").applyInArrow(count, COUNTS)
+
+
+def block_scores(blocks: DataFrame, order: int, backoff: float, total: int) -> DataFrame:
+    """``doc_id``, ``n_words`` and ``log_score`` for the documents of blocks that carry their n-grams' ``counts``."""
+    def scored(row: dict) -> pa.RecordBatch:
+        counts = {(c["length"], c["part"]): c["n"] for c in row["counts"] or []}
+        sizes = np.array(row["sizes"], np.int64)
+        share, shorter = np.zeros(sizes.sum()), None
+        for length, ends, grams in block_ngrams(row, order):
+            n = np.zeros(len(share))
+            if len(ends):
+                found = np.concatenate([unpacked(counts[k]) for k in sorted(counts) if k[0] == length])
+                n[ends] = found[np.unique(grams, return_inverse=True)[1]]
+            if length == 1:
+                share = n / total
+            else:
+                share[ends] = np.where(n[ends] >= LEAST_COUNT, n[ends] / shorter[ends - 1], backoff * share[ends])
+            shorter = n
+        sums = np.bincount(np.repeat(np.arange(len(sizes)), sizes), np.log(share), len(sizes))
+        return pa.RecordBatch.from_arrays([pa.array(row["doc_ids"], pa.int64()), pa.array(sizes), pa.array(sums)],
+                                          ["doc_id", "n_words", "log_score"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            for i in range(b.num_rows):
+                yield scored(b.slice(i, 1).to_pylist()[0])
+
+    return blocks.mapInArrow(run, "doc_id long, n_words long, log_score double")
+
+
+def score_documents(docs: DataFrame, order: int = ORDER, backoff: float = BACKOFF, block_words: int = BLOCK_WORDS) -> DataFrame:
+    """How likely each whole text is under the corpus's own n-grams of up to ``order`` words.
+
+    A word w after the words v scores count(v w) / count(v); if v w occurs less than twice in
+    the corpus, it scores ``backoff`` times what it scores after one word less. Without words
+    before it, it scores its share of all words. All n-grams of all documents count, however
+    rare: they are known by 64-bit hashes, and their counts stay in tables partitioned by hash.
+    Each block of documents joins the counts of its own n-grams.
     Returns ``doc_id``, ``n_words``, ``log_score`` (natural logarithm, summed) and
     ``mean_log_score``. Rows with one ``doc_id`` are scored together; a text that is NULL or
-    without words has 0 words, a sum of 0 and no mean.
+    without words has 0 words, a sum of 0 and no mean. An empty table gives an empty result.
     """
-    words = stored(word_counts(docs), "word-counts")
-    total = words.agg(F.coalesce(F.sum("n"), F.lit(1))).first()[0]
-    often = F.col("n") >= LEAST_COUNT
-    turned = F.shiftleft("before", 1).bitwiseOR(F.shiftrightunsigned("before", 63))  # as in pair_key
-    # a pair needs the count of its first word if it is seen often enough, else that of its second
-    pairs = (pair_counts(docs)
-             .select(turned.bitwiseXOR(F.col("word")).alias("ngram"), F.when(often, F.col("before")).otherwise(F.col("word")).alias("word"),
-                     F.when(often, F.col("n")).alias("seen"))
-             .join(words, "word")
-             .select("ngram", F.coalesce(F.col("seen") / F.col("n"), backoff * F.col("n") / total).alias("share")))
-    firsts = words.select(F.col("word").alias("ngram"), (F.col("n") / total).alias("share"))
-    scores = pairs.unionByName(firsts).select("ngram", F.log("share").alias("log"))
-    return (document_ngrams(docs).join(scores, "ngram", "left")
-            .groupBy("doc_id").agg(F.sum("n").alias("n_words"), F.sum(F.coalesce(F.col("n") * F.col("log"), F.lit(0.0))).alias("log_score"))
+    blocks = stored(corpus_blocks(docs, block_words).withColumn("block", F.monotonically_increasing_id()), "word-blocks")
+    total = blocks.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, x: a + x))).first()[0] or 0
+    counts = corpus_counts(ngram_lists(blocks, order, total // PART_WORDS + 1))
+    known = counts.groupBy("block").agg(F.collect_list(F.struct("length", "part", "n")).alias("counts"))  # no more than the block's n-grams
+    return (block_scores(blocks.join(known, "block", "left"), order, backoff, total)
+            .groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.sum("log_score").alias("log_score"))
             .withColumn("mean_log_score", F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words"))))
 
 
