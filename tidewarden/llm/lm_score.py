@@ -17,7 +17,8 @@ ORDER = 3  # words in the longest n-gram
 BACKOFF = 0.4
 LEAST_COUNT = 2  # an n-gram seen less often counts as not seen, so that no text vouches for itself
 BLOCK_WORDS = 4_000_000  # words of neighbouring documents that are counted together before they are shuffled
-PART_WORDS = 8_000_000  # words of the corpus for each part of the count tables
+PART_WORDS = 4_000_000  # words of the corpus for each part of the count tables
+SPARE_BITS = 24  # of a hash, beyond those that number the corpus's words: one n-gram in 16 million shares its hash with another
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 BLOCKS = "doc_ids array<long>, sizes array<int>, vocabulary binary, words binary"
@@ -51,7 +52,7 @@ def corpus_blocks(docs: DataFrame, block_words: int) -> DataFrame:
     """Blocks of whole documents: ``doc_ids``, their ``sizes`` in words, and the hashes of their words.
 
     ``vocabulary`` holds each different hash once, the most frequent first, and ``words`` their
-    places in it, which takes less than two bytes a word. A document longer than a block has its own.
+    places in it, which takes some two and a half bytes a word. A document longer than a block has its own.
     """
     def block(ids: list[int | None], held: list[np.ndarray]) -> pa.RecordBatch:
         different, place, n = np.unique(np.concatenate(held), return_inverse=True, return_counts=True)
@@ -78,8 +79,8 @@ def corpus_blocks(docs: DataFrame, block_words: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, BLOCKS)
 
 
-def block_ngrams(row: dict, order: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each length from 1 to ``order``: the length, the places where such an n-gram ends, and the hashes there."""
+def block_ngrams(row: dict, order: int, bits: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each length from 1 to ``order``: the length, the places where such an n-gram ends, and their hashes of ``bits`` bits."""
     words = unpacked(row["vocabulary"])[unpacked(row["words"])]
     sizes = np.array(row["sizes"], np.int64)
     before = np.arange(len(words)) - np.repeat(np.cumsum(sizes) - sizes, sizes)  # words before it in its document
@@ -88,17 +89,17 @@ def block_ngrams(row: dict, order: int) -> Iterator[tuple[int, np.ndarray, np.nd
         if length > 1:
             grams = np.concatenate([words[:1], grams[:-1] * MULTIPLIER + words[1:]])
         ends = np.flatnonzero(before >= length - 1)
-        yield length, ends, grams[ends]
+        yield length, ends, grams[ends] >> np.uint64(64 - bits)
 
 
-def ngram_lists(blocks: DataFrame, order: int, parts: int) -> DataFrame:
+def ngram_lists(blocks: DataFrame, order: int, bits: int, parts: int) -> DataFrame:
     """Every different n-gram of each block with its count there, in ``parts`` ranges of hashes."""
-    bounds = np.array([(p << 64) // parts for p in range(1, parts)], np.uint64)
+    bounds = np.array([(p << bits) // parts for p in range(1, parts)], np.uint64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             for row in (r for i in range(b.num_rows) for r in b.slice(i, 1).to_pylist()):
-                for length, _, grams in block_ngrams(row, order):
+                for length, _, grams in block_ngrams(row, order, bits):
                     different, n = np.unique(grams, return_counts=True)
                     cuts = [0, *np.searchsorted(different, bounds), len(different)]
                     rows = [(length, p, row["block"], packed(np.diff(different[s:e], prepend=np.uint64(0))), packed(n[s:e]))
@@ -123,13 +124,13 @@ def corpus_counts(ngrams: DataFrame) -> DataFrame:
     return ngrams.groupBy("length", "part").applyInArrow(count, COUNTS)
 
 
-def block_scores(blocks: DataFrame, order: int, backoff: float, total: int) -> DataFrame:
+def block_scores(blocks: DataFrame, order: int, bits: int, backoff: float, total: int) -> DataFrame:
     """``doc_id``, ``n_words`` and ``log_score`` for the documents of blocks that carry their n-grams' ``counts``."""
     def scored(row: dict) -> pa.RecordBatch:
         counts = {(c["length"], c["part"]): c["n"] for c in row["counts"] or []}
         sizes = np.array(row["sizes"], np.int64)
         share, shorter = np.zeros(sizes.sum()), None
-        for length, ends, grams in block_ngrams(row, order):
+        for length, ends, grams in block_ngrams(row, order, bits):
             n = np.zeros(len(share))
             if len(ends):
                 found = np.concatenate([unpacked(counts[k]) for k in sorted(counts) if k[0] == length])
@@ -157,7 +158,7 @@ def score_documents(docs: DataFrame, order: int = ORDER, backoff: float = BACKOF
     A word w after the words v scores count(v w) / count(v); if v w occurs less than twice in
     the corpus, it scores ``backoff`` times what it scores after one word less. Without words
     before it, it scores its share of all words. All n-grams of all documents count, however
-    rare: they are known by 64-bit hashes, and their counts stay in tables partitioned by hash.
+    rare: they are known by hashes that grow with the corpus, up to 64 bits, and their counts stay in tables partitioned by hash.
     Each block of documents joins the counts of its own n-grams.
     Returns ``doc_id``, ``n_words``, ``log_score`` (natural logarithm, summed) and
     ``mean_log_score``. Rows with one ``doc_id`` are scored together; a text that is NULL or
@@ -165,9 +166,10 @@ def score_documents(docs: DataFrame, order: int = ORDER, backoff: float = BACKOF
     """
     blocks = stored(corpus_blocks(docs, block_words).withColumn("block", F.monotonically_increasing_id()), "word-blocks")
     total = blocks.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, x: a + x))).first()[0] or 0
-    counts = corpus_counts(ngram_lists(blocks, order, total // PART_WORDS + 1))
+    bits = min(64, total.bit_length() + SPARE_BITS)
+    counts = corpus_counts(ngram_lists(blocks, order, bits, total // PART_WORDS + 1))
     known = counts.groupBy("block").agg(F.collect_list(F.struct("length", "part", "n")).alias("counts"))  # no more than the block's n-grams
-    return (block_scores(blocks.join(known, "block", "left"), order, backoff, total)
+    return (block_scores(blocks.join(known, "block", "left"), order, bits, backoff, total)
             .groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.sum("log_score").alias("log_score"))
             .withColumn("mean_log_score", F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words"))))
 
