@@ -16,7 +16,7 @@ from tidewarden.llm.common import read_table, stored, texts_of
 ORDER = 3  # words in the longest n-gram
 BACKOFF = 0.4
 LEAST_COUNT = 2  # an n-gram seen less often counts as not seen, so that no text vouches for itself
-BLOCK_WORDS = 4_000_000  # words of neighbouring documents that are counted together before they are shuffled
+BLOCK_WORDS = 2_000_000  # words of neighbouring documents that are counted together before they are shuffled
 PART_WORDS = 4_000_000  # words of the corpus for each part of the count tables
 SPARE_BITS = 24  # of a hash, beyond those that number the corpus's words: one n-gram in 16 million shares its hash with another
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
