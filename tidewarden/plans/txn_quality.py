@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from tidewarden.operators import quality as Q
 from tidewarden.plans import txn as T
-from tidewarden.session import new_work_dir
+from tidewarden.plans.txn_loads import TABLE_SCHEMA
+from tidewarden.session import new_work_dir, written
+from tidewarden.sinks.partitions import PartitionedTable
 from tidewarden.spec import Codes, Severity
 
 
@@ -48,20 +50,36 @@ def two_phase_rules() -> list[Q.Rule]:
     ]
 
 
-def severity_two_phase(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each rule saw when exclusion rules run before warning and error rules.
+def load_month_rows(rows: DataFrame, month: str, table: str) -> DataFrame:
+    """Check one month's rows by ``two_phase_rules`` and, if no ERROR rule fails, make the kept rows that month in ``table``.
 
-    Violations are saved first; a failed ERROR rule then stops the load,
-    which is recorded in the load log instead of writing any table.
+    Violations are appended to ``<table>_dq`` before anything else. A failed ERROR rule then stops
+    the load, which leaves the table as it was. ``<table>_loads`` gets the month with the failed
+    rule's code, or NULL for a month that loaded. Returns the summary, one row per rule.
     """
-    rows = february_originals(spark, data_dir)
-    collapsed = T.collapse(rows, ["file_name"]).select("file_name", "line_no", *T.FIELDS)
-    res = Q.run_rules(collapsed, two_phase_rules(), run_id="txn_quality-202402")
-    root = new_work_dir(spark, "txn_quality")
-    res.violations.write.mode("append").parquet(os.path.join(root, "violations"))
-    summary = res.summary.select("dq_id", "dq_error_code", "dq_notification", "rows_total", "rows_ok",
-                                 "rows_error", "is_error").persist()
-    stopped = summary.where(F.col("is_error")).count() > 0
-    spark.createDataFrame([("stopped" if stopped else "loaded",)], "outcome string").write.mode("append").parquet(
-        os.path.join(root, "load_log"))
-    return summary.drop("is_error")
+    spark = rows.sparkSession
+    res = Q.run_rules(written(rows, "month-rows"), two_phase_rules(), run_id=f"sales-{month}")
+    res.violations.write.mode("append").parquet(table + "_dq")
+    summary = written(res.summary, "month-summary")
+    failed = summary.where("is_error").orderBy("dq_id").first()
+    if failed is None:
+        month_table(spark, table).publish(res.kept.select(F.lit(month).alias("load_month"), *T.FIELDS), spark.createDataFrame([(month,)], "load_month string"))
+    spark.createDataFrame([(month, failed.dq_error_code if failed else None)], "month string, error_code int") \
+        .write.mode("append").parquet(table + "_loads")
+    return summary
+
+
+def month_table(spark: SparkSession, path: str) -> PartitionedTable:
+    """The sales table at ``path`` that whole months are loaded into."""
+    return PartitionedTable(spark, path, "load_month string, " + TABLE_SCHEMA, ["load_month"])
+
+
+def severity_two_phase(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Load February's original sales and report what each rule saw, exclusion rules before warning and error rules.
+
+    ``table`` gets the month if it loads, by default in a folder of its own.
+    """
+    rows = T.collapse(february_originals(spark, data_dir), ["file_name"]).select("file_name", "line_no", *T.FIELDS)
+    table = table or os.path.join(new_work_dir(spark, "txn_quality"), "table")
+    return load_month_rows(rows, "202402", table).select(
+        "dq_id", "dq_error_code", "dq_notification", "rows_total", "rows_ok", "rows_error")
