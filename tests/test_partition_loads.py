@@ -3,9 +3,11 @@
 import os
 import tempfile
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from tidewarden.operators.partitions import guard_one_value, replay_keyed_merge, replay_replace_prefix
+from tidewarden.operators.partitions import guard_one_value, replay_keyed_merge, replay_replace_prefix, write_partitioned
 from tidewarden.sinks.partitions import PartitionedTable
 
 SCHEMA = "file_name string, periodo string, empresa string, app string, idtx string, cantidad int"
@@ -39,3 +41,12 @@ def test_keyed_merge_keeps_last_load(spark):
     kept = spark.createDataFrame(LOADS, SCHEMA)
     out = {(r.periodo, r.idtx): r.cantidad for r in replay_keyed_merge(kept, ["periodo", "idtx"], "file_name").collect()}
     assert out[("20240101", "t1")] == 5 and out[("20240101", "t2")] == 2 and len(out) == 6
+
+
+def test_a_new_table_never_replaces_another(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="run-"), "t")
+    rows = spark.createDataFrame(LOADS, SCHEMA)
+    write_partitioned(rows, path, ["periodo", "empresa"], mode="errorifexists")
+    with pytest.raises(AnalysisException):
+        write_partitioned(rows, path, ["periodo", "empresa"], mode="errorifexists")
+    assert spark.read.parquet(path).count() == len(LOADS)
