@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tidewarden.operators import quality as Q
 from tidewarden.plans import txn as T
 from tidewarden.plans.txn_loads import TABLE_SCHEMA
-from tidewarden.session import new_work_dir, written
+from tidewarden.session import ROWS_PER_FILE, new_work_dir, written
 from tidewarden.sinks.partitions import PartitionedTable
 from tidewarden.spec import Codes, Severity
 
@@ -58,7 +58,7 @@ def load_month_rows(rows: DataFrame, month: str, table: str) -> DataFrame:
     rule's code, or NULL for a month that loaded. Returns the summary, one row per rule.
     """
     spark = rows.sparkSession
-    res = Q.run_rules(written(rows, "month-rows"), two_phase_rules(), run_id=f"sales-{month}")
+    res = Q.run_rules(written(rows, "month-rows", ROWS_PER_FILE), two_phase_rules(), run_id=f"sales-{month}", settle_keys=True)
     res.violations.write.mode("append").parquet(table + "_dq")
     summary = written(res.summary, "month-summary")
     failed = summary.where("is_error").orderBy("dq_id").first()
