@@ -26,3 +26,10 @@ def test_repeated_keys_are_found_without_moving_the_stored_rows(spark):
     assert "Exchange hashpartitioning" not in settled.violations._jdf.queryExecution().executedPlan().toString()
     assert sorted(settled.violations.collect()) == sorted(plain.violations.collect())
     assert settled.violations.count() == 1000
+
+
+def test_rows_are_dealt_out_before_they_are_collapsed(spark):
+    found = T.collapse(sales(spark, 1000), ["file_name"])
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "RepartitionByExpression [line_no" in plan
+    assert found.agg(F.count("*"), F.sum("copies"), F.min("copies"), F.sum("line_no")).first()[:] == (500, 1000, 2, 249500)
