@@ -179,7 +179,7 @@ def store_files(lines: DataFrame, table: str, run_id: str, check: Callable[[Data
         others = (earlier.join(loaded.select(day).distinct(), "day", "left_semi")
                   .join(loaded, "file_name", "left_anti"))
         rows = written(others.unionByName(rows), "partner-days")
-    write_partitioned(rows, table, ["day"])
+    write_partitioned(rows, table, ["day"], mode="overwrite")
     loads.outcomes.withColumn("run_id", F.lit(run_id)).write.mode("append").parquet(table + "_loads")
     return loads
 
