@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from tidewarden.operators import partitions
 from tidewarden.operators.partitions import guard_one_value, replay_keyed_merge, replay_replace_prefix, write_partitioned
 from tidewarden.sinks.partitions import PartitionedTable
 
@@ -50,3 +51,31 @@ def test_a_new_table_never_replaces_another(spark):
     with pytest.raises(AnalysisException):
         write_partitioned(rows, path, ["periodo", "empresa"], mode="errorifexists")
     assert spark.read.parquet(path).count() == len(LOADS)
+
+
+def files_of(path):
+    return sorted(str(f.parent.relative_to(path)) for f in path.rglob("*.parquet"))
+
+
+def test_each_partition_folder_gets_one_file_however_the_shuffle_is_split(spark, tmp_path):
+    rows = spark.range(0, 40_000, 1, 8).select("id", F.sha2(F.col("id").cast("string"), 256).alias("text"), (F.col("id") % 7).alias("part"))
+    name = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "64k")
+    try:
+        write_partitioned(rows, str(tmp_path / "table"), ["part"])
+    finally:
+        spark.conf.set(name, before)
+    assert files_of(tmp_path / "table") == [f"part={i}" for i in range(7)]
+    assert sorted(spark.read.parquet(str(tmp_path / "table")).select(*rows.columns).collect()) == sorted(rows.collect())
+
+
+def test_a_large_partition_folder_is_written_in_even_pieces(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(partitions, "ROWS_PER_PIECE", 100)
+    part = F.when(F.col("id") >= 1000, F.lit("small")).otherwise(F.lit(None))
+    rows = spark.range(0, 1050, 1, 1).select("id", part.alias("part"))
+    write_partitioned(rows, str(tmp_path / "table"), ["part"])
+    files = [(str(f), spark.read.parquet(str(f)).count()) for f in (tmp_path / "table").rglob("*.parquet")]
+    assert sum(n for _, n in files) == 1050 and spark.read.parquet(str(tmp_path / "table")).distinct().count() == 1050
+    assert [n for f, n in files if "part=small" in f] == [50]
+    assert 1 < len([n for f, n in files if "part=small" not in f]) <= 10
