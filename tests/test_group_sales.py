@@ -2,6 +2,8 @@
 
 import tempfile
 
+from pyspark.sql import functions as F
+
 from tests.oracle import assert_same
 from tidewarden.plans import group_sales as G
 from tidewarden.sources.queries import from_query
@@ -34,3 +36,15 @@ def test_query_values_are_bound(spark):
     query = "SELECT name FROM {people} WHERE name = :name"
     assert [r.name for r in from_query(spark, query, {"name": "O'Hara \"x\""}, people=names).collect()] == ["O'Hara \"x\""]
     assert from_query(spark, query, {"name": "' OR '1'='1"}, people=names).count() == 0
+
+
+def test_daily_sums_meet_their_categories_in_tasks_of_limited_size(spark, monkeypatch):
+    monkeypatch.setattr(G, "SUMS_PER_TASK", 10)
+    sales = spark.range(2000).selectExpr("if(id % 2 = 0, '20240110', '20240220') periodo", "'E1' empresa", "concat('P', id) producto",
+                                         "1 cantidad", "2 precio")
+    held = spark.range(1999).selectExpr("concat('P', id) product_code", "explode(array(struct('old' category, date(null) since), "
+                                        "struct('new' category, date'2024-02-01' since))) c").select("product_code", "c.*")
+    found = G.categorised_sales(sales, held).withColumn("task", F.spark_partition_id())
+    assert found.groupBy("task").count().agg(F.max("count")).first()[0] <= 40
+    assert {(r.month, r.category): r["count"] for r in found.groupBy("month", "category").count().collect()} == {
+        ("202401", "old"): 1000, ("202402", "new"): 999, ("202402", "unknown"): 1}

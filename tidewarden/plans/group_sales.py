@@ -18,6 +18,8 @@ from tidewarden.sources.queries import from_query
 REPORT_SCHEMA = ("month string, empresa string, category string, lines bigint, units bigint, amount bigint, "
                  "amount_share double")
 
+SUMS_PER_TASK = 200_000
+
 # The report over daily sales with their category; without a month it covers all of them.
 CATEGORY_REPORT = """
 SELECT month, empresa, category, sum(lines) AS lines, sum(units) AS units, sum(amount) AS amount,
@@ -43,16 +45,19 @@ def categorised_sales(sales: DataFrame, categories: DataFrame) -> DataFrame:
     """Sales per day, seller and category; ``unknown`` where the product wasn't stored by the end of a real day.
 
     Sales are summed per product before they meet the categories, so a product sold very often
-    costs no more than another.
+    costs no more than another. Each sum then meets one row with all categories that its product
+    had, in tasks of about ``SUMS_PER_TASK`` sums.
     """
-    keys = ["periodo", "empresa", "producto"]
-    daily = sales.groupBy(*keys).agg(
+    daily = written(sales.groupBy("periodo", "empresa", "producto").agg(
         F.count(F.lit(1)).alias("lines"), F.sum(F.col("cantidad").cast("bigint")).alias("units"),
-        F.sum(F.col("cantidad").cast("bigint") * F.col("precio")).alias("amount")).withColumn("day", parse_date("periodo"))
-    held = (F.col("producto") == F.col("product_code")) & F.col("day").isNotNull() & (F.col("since").isNull() | (F.col("since") <= F.col("day")))
-    last = F.max_by(F.struct("category"), F.coalesce("since", F.lit("0001-01-01").cast("date")))["category"]
-    return (daily.join(categories, held, "left").groupBy(*keys, "lines", "units", "amount").agg(last.alias("category"))
-            .select(F.substring("periodo", 1, 6).alias("month"), "empresa", F.coalesce("category", F.lit("unknown")).alias("category"),
+        F.sum(F.col("cantidad").cast("bigint") * F.col("precio")).alias("amount")), "daily-sales")
+    first = F.lit("0001-01-01").cast("date")
+    held = (categories.groupBy(F.col("product_code").alias("producto"), F.coalesce("since", first).alias("since"))
+            .agg(F.max("category").alias("category"))
+            .groupBy("producto").agg(F.array_sort(F.collect_list(F.struct("since", "category"))).alias("held")))
+    last = F.try_element_at(F.filter("held", lambda h: h["since"] <= F.col("day")), F.lit(-1))["category"]
+    return (daily.withColumn("day", parse_date("periodo")).repartition(1 + daily.count() // SUMS_PER_TASK, "producto").join(held, "producto", "left")
+            .select(F.substring("periodo", 1, 6).alias("month"), "empresa", F.coalesce(last, F.lit("unknown")).alias("category"),
                     "lines", "units", "amount"))
 
 
