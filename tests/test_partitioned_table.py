@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+import uuid
 from datetime import date
 
 import pytest
@@ -40,6 +41,30 @@ def load(name):
     return date(int(day[:4]), int(day[4:6]), int(day[6:])), company, bool(again)
 
 
+def most_tasks(spark, job):
+    """What ``job`` returns, and the number of tasks in its largest stage."""
+    sc, group = spark.sparkContext, uuid.uuid4().hex
+    sc.setJobGroup(group, "")
+    try:
+        result = job()
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    sc._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = sc.statusTracker()
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(j).stageIds]
+    return result, max(s.numTasks for s in stages if s)
+
+
+def test_partitions_are_not_looked_up_in_a_task_each(spark):
+    folder = tempfile.mkdtemp(prefix="run-")
+    parts = [("20240105", f"E{i // 3:04d}", f"web{i % 3}") for i in range(60)]
+    lines = [f"{'|'.join(p)}|P1|1|10|{i}" for i, p in enumerate(parts)]
+    made = [("txn_20240105_E0001.txt", i, line) for i, line in enumerate([HEADER, *lines])]
+    spark.createDataFrame(made, "file_name string, line_no bigint, line string").write.parquet(f"{folder}/txn_lines.parquet")
+    report, tasks = most_tasks(spark, lambda: rows(L.partition_report(spark, folder)))
+    assert report == [(*p, 1) for p in parts] and tasks < 60
+
+
 def test_merging_files_one_by_one_gives_the_batch_results(spark, landed):
     path = tempfile.mkdtemp(prefix="run-") + "/master"
     table, changes, before = L.daily_table(spark, path), [], {}
