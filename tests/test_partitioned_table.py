@@ -59,10 +59,25 @@ def test_partitions_are_not_looked_up_in_a_task_each(spark):
     folder = tempfile.mkdtemp(prefix="run-")
     parts = [("20240105", f"E{i // 3:04d}", f"web{i % 3}") for i in range(60)]
     lines = [f"{'|'.join(p)}|P1|1|10|{i}" for i, p in enumerate(parts)]
-    made = [("txn_20240105_E0001.txt", i, line) for i, line in enumerate([HEADER, *lines])]
-    spark.createDataFrame(made, "file_name string, line_no bigint, line string").write.parquet(f"{folder}/txn_lines.parquet")
+    again = [f"{'|'.join(p)}|P1|7|10|{i}" for i, p in enumerate(parts[:20])]
+    made = [(name, i, line) for name, found in (("txn_20240105_E0001.txt", lines), ("txn_20240105_E0001_r1.txt", again))
+            for i, line in enumerate([HEADER, *found])]
+    landed = spark.createDataFrame(made, "file_name string, line_no bigint, line string")
+    landed.write.parquet(f"{folder}/patched/txn_lines.parquet")
+    landed.where("file_name NOT LIKE '%r1.txt'").write.parquet(f"{folder}/txn_lines.parquet")
     report, tasks = most_tasks(spark, lambda: rows(L.partition_report(spark, folder)))
     assert report == [(*p, 1) for p in parts] and tasks < 60
+    patched, tasks = most_tasks(spark, lambda: L.selective_partition(spark, f"{folder}/patched").collect())
+    assert sorted(r.cantidad for r in patched) == [1] * 40 + [7] * 20 and tasks < 60
+
+
+def test_only_current_partitions_are_read_from_shared_folders(spark):
+    table = PartitionedTable(spark, tempfile.mkdtemp(prefix="run-") + "/t", "x int, a string, b string", ["a", "b"])
+    table.publish(spark.createDataFrame([(1, "p/%", "x"), (2, "p/%", ""), (3, "p/%", "y z"), (4, "", "x"), (5, "", "y")], table.schema))
+    table.publish(spark.createDataFrame([(6, "p/%", "x")], table.schema))
+    assert [r[0] for r in rows(table.read().select("x", "a", "b"))] == [2, 3, 4, 5, 6]
+    assert rows(table.read(spark.createDataFrame([("y",), ("x",)], "b string")).select("x")) == [(4,), (5,), (6,)]
+    assert table._paths(table.partitions()).count() == 4  # two of the first load's, its other day as a whole, and the second load's
 
 
 def test_merging_files_one_by_one_gives_the_batch_results(spark, landed):
