@@ -79,3 +79,13 @@ def test_a_large_partition_folder_is_written_in_even_pieces(spark, tmp_path, mon
     assert sum(n for _, n in files) == 1050 and spark.read.parquet(str(tmp_path / "table")).distinct().count() == 1050
     assert [n for f, n in files if "part=small" in f] == [50]
     assert 1 < len([n for f, n in files if "part=small" not in f]) <= 10
+
+
+def test_replaced_rows_are_found_without_moving_the_others(spark):
+    rows = [("f1", None, "E1", 1), ("f1", "d1", "E1", 2), ("f2", "d1", "E1", 3), ("f2", "d1", "E2", 4), ("f3", "d1", "E2", 5),
+            ("f4", None, "E1", 6), ("f4", None, "E1", 6)]
+    kept = spark.createDataFrame(rows, "file_name string, periodo string, empresa string, n int")
+    ok = spark.createDataFrame([("f1",), ("f2",), ("f4",)], "file_name string")
+    left = replay_replace_prefix(kept, "file_name", ["periodo", "empresa"], ok)
+    assert "Exchange hashpartitioning" not in left._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.n for r in left.collect()) == [3, 4, 6, 6]

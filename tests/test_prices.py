@@ -32,3 +32,8 @@ def test_charged_amounts_cover_the_sales_table(spark, small_dir):
     assert (sum(r.lines for r in rows), sum(r.amount for r in rows)) == (total.rows, total.amount)
     assert any(r.list_amount > 0 for r in rows) and any(r.unpriced_lines for r in rows)
     assert all(r.difference == r.amount - r.list_amount for r in rows if not r.unpriced_lines)
+
+
+def test_prices_come_from_the_stored_versions(spark, small_dir):
+    """The replayed loads have parsed and checked the snapshots already."""
+    assert not [f for f in prices.price_history(spark, small_dir).inputFiles() if "product_lines" in f]

@@ -32,8 +32,8 @@ def price_periods(prices: DataFrame) -> DataFrame:
 def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which each product had one price while the quarter's snapshots and corrections were applied.
 
-    A snapshot sets the price of every product it keeps. The replayed loads decide which
-    correction files are applied.
+    A snapshot's prices are those of the products that its replayed load inserted or updated. The
+    replayed loads also decide which correction files are applied.
     """
     store = MasterStore.start(spark, new_work_dir(spark, "product_prices"), P.master(spark, data_dir))
     store.replay(data_dir)
@@ -45,8 +45,7 @@ def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     prices = given.unionByName(corrections)
     for when in P.SNAPSHOT_DATES:
         since = F.lit(P.load_run(when).ts_literal).cast("timestamp").alias("since")
-        kept = P.checked_feed(spark, data_dir, when).kept
-        prices = prices.unionByName(kept.select("product_code", since, "unit_price", F.lit("").alias("source")))
+        prices = prices.unionByName(store.snapshot_rows(when).select("product_code", since, "unit_price", F.lit("").alias("source")))
     return price_periods(prices)
 
 

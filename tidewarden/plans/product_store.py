@@ -219,6 +219,12 @@ class MasterStore:
             before = when
         return applied
 
+    def snapshot_rows(self, when: date) -> DataFrame:
+        """The products that the replayed snapshot of ``when`` inserted or updated, as it left them."""
+        loaded_at = F.lit(P.load_run(when).ts_literal).cast("timestamp")
+        stamped = (F.col(self.audit.fh_new) == loaded_at) | (F.col(self.audit.fh_change) == loaded_at)
+        return self.table.read_event(f"snapshot:{when:%Y%m%d}").where((F.col(self.audit.status) == 1) & stamped)
+
     def applied_patch_files(self) -> DataFrame:
         """Names of the correction files that committed events have applied."""
         committed = self.table.log().where("status = 'committed'").select("event")

@@ -54,6 +54,10 @@ class VersionedTable:
             return None
         return self.spark.read.format(self.fmt).load(self._paths()[version])
 
+    def read_event(self, event: str) -> DataFrame:
+        """The version that ``event`` committed."""
+        return self.read(max(r.version for r in self._entries() if r.status == "committed" and r.event == event))
+
     def _paths(self) -> dict[int, str]:
         return {r.version: r.path for r in self._entries() if r.status == "committed"}
 
